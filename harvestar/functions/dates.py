@@ -19,6 +19,6 @@ def parse_day(c: str | Column) -> Column:
     """
     text = strip_ws(F.col(c) if isinstance(c, str) else c)
     return (
-        F.when(text.rlike(ISO_DAY), F.try_to_date(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")))
-        .when(text.rlike(US_DAY), F.try_to_date(text, F.lit("MM/dd/yyyy")))
+        F.when(text.rlike(ISO_DAY), F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"))
+        .when(text.rlike(US_DAY), F.try_to_date(text, "MM/dd/yyyy"))
     )

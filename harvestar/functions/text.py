@@ -51,6 +51,7 @@ def plain_number(c: str | Column, decimals: int = 10) -> Column:
 
     Rounds to ``decimals`` places. NULL stays NULL.
     """
-    text = F.format_string(f"%.{decimals}f", _col(c).cast("double"))
+    value = _col(c).cast("double")
+    text = F.format_string(f"%.{decimals}f", value)
     text = F.regexp_replace(text, r"(\.[0-9]*[1-9])0+$|\.0+$", "$1")
-    return F.when(text == "-0", F.lit("0")).otherwise(text)
+    return F.when(value.isNull(), F.lit(None).cast("string")).when(text == "-0", F.lit("0")).otherwise(text)

@@ -15,20 +15,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def with_source_row_id(df: DataFrame, col: str = "row_id") -> DataFrame:
+def source_files(df: DataFrame) -> DataFrame:
+    """Distinct input file paths of a file scan, as ``file_path``."""
+    return df.select(F.col("_metadata.file_path").alias("file_path")).distinct()
+
+
+def with_source_row_id(df: DataFrame, col: str = "row_id", file_numbers: DataFrame | None = None) -> DataFrame:
     """Adds a BIGINT id that names each row by its file and its position in that file.
 
     ``df`` must be a file scan (it reads the hidden ``_metadata`` column). The id does not
     depend on how the files are split into tasks or on the cluster size, so a job that is
     re-run or resumed gives every row the same id again, and two tables derived from one
-    scan never share an id. Files are numbered by path; the file list is bounded by the
-    number of input files, which the driver already holds, so it is broadcast.
+    scan never share an id. Files are numbered by path, or by ``file_numbers`` (columns
+    file_path, file_id) when a job keeps a registry of the files it has loaded, so that new
+    files never reuse a number. The file list is bounded by the number of input files,
+    which the driver already holds, so it is broadcast.
     """
     file_count = len(df.inputFiles())
-    files = (
-        df.select(F.col("_metadata.file_path").alias("_file")).distinct()
-        .withColumn("_file_no", F.dense_rank().over(_file_order()) - 1)
-    )
+    if file_numbers is None:
+        files = (
+            source_files(df).withColumnRenamed("file_path", "_file")
+            .withColumn("_file_no", F.dense_rank().over(_file_order()) - 1)
+        )
+    else:
+        files = file_numbers.select(F.col("file_path").alias("_file"), F.col("file_id").alias("_file_no"))
     if file_count <= 100_000:
         files = F.broadcast(files)
     return (

@@ -66,9 +66,11 @@ class TableStore:
         base = f"{self.root}/{name}"
         return base if version is None else f"{base}/v={version:06d}"
 
-    def replace(self, df: DataFrame, name: str) -> DataFrame:
-        """Writes ``df`` as the next version of ``name`` and returns the stored rows."""
-        version = (self.version(name) or 0) + 1
+    def replace(self, df: DataFrame, name: str, version: int | None = None) -> DataFrame:
+        """Writes ``df`` as the next version of ``name`` (or as ``version``, e.g. one derived
+        from a stream's batch number, so that a repeated batch rewrites the same folder)
+        and returns the stored rows."""
+        version = version if version is not None else (self.version(name) or 0) + 1
         df.write.mode("overwrite").parquet(self.path(name, version))
         self._log(name, version, "table")
         return self.read(name)

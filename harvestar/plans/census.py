@@ -155,17 +155,49 @@ def kept_rows(dump: DataFrame, level: str, counties: DataFrame | None = None) ->
     return rows
 
 
+def kept_rows_all_levels(dump: DataFrame, counties: DataFrame) -> DataFrame:
+    """The rows that the national, state and county loads keep, from one pass over the
+    dump, with ``level``. Same rules as :func:`kept_rows`; the county check is a left join
+    to the broadcast county list, so rows of other levels pass through it unmatched."""
+    known = counties.select(F.col("state_fips_code").alias("_state"), F.col("county_code").alias("_county"),
+                            F.lit(True).alias("_known")).distinct()
+    is_county = F.col("agg_level_desc") == COUNTY
+    rows = (
+        dump.where(F.col("agg_level_desc").isin(*LEVELS))
+        .where(starts_with_digit("value") & starts_with_digit("cv_percent"))
+        .withColumns({
+            "_value": parse_decimal(strip_thousands("value")),
+            "_cv": parse_decimal("cv_percent"),
+            "_year": parse_int("year"),
+            "_state": parse_int("state_fips_code"),
+            "_county": F.when(is_county & starts_with_digit("county_code"), parse_int("county_code")),
+        })
+        .where(F.col("_value").isNotNull() & F.col("_cv").isNotNull())
+        .join(sized_broadcast(known), ["_state", "_county"], "left")
+        .where(~is_county | F.col("_known").isNotNull())
+    )
+    return rows.withColumn("level", F.col("agg_level_desc"))
+
+
+def encode_all_levels(rows: DataFrame, dims: DataFrame) -> DataFrame:
+    """Facts of all levels in one table: ``level``, state code only above national level,
+    county code only at county level."""
+    facts = encode_facts(rows, dims, COUNTY, keep=["level"])
+    return facts.withColumn("state_fips_code", F.when(F.col("level") != NATIONAL, F.col("state_fips_code")))
+
+
 def fact_columns(level: str) -> list[str]:
     place = {NATIONAL: [], STATE: ["state_fips_code"], COUNTY: ["state_fips_code", "county_code"]}[level]
     return ["id", "domain_id", "domaincat_id", "statistic_id", "practice_id", "year", *place,
             "coefficient_of_variance", "value"]
 
 
-def encode_facts(rows: DataFrame, dims: DataFrame, level: str) -> DataFrame:
+def encode_facts(rows: DataFrame, dims: DataFrame, level: str, keep=()) -> DataFrame:
     """Fact rows holding lookup ids instead of text; rows whose text has no lookup row drop.
 
     ``rows`` come from :func:`kept_rows` over a dump read with
     :func:`harvestar.sources.tables.with_source_row_id`; that row id is the fact id.
+    Columns named in ``keep`` are carried along.
     """
     dims = sized_broadcast(dims)
     out = rows
@@ -182,7 +214,7 @@ def encode_facts(rows: DataFrame, dims: DataFrame, level: str) -> DataFrame:
     }
     return out.select(*[
         (cols[c].alias(c) if c in cols else F.col(c)) for c in fact_columns(level)
-    ])
+    ], *keep)
 
 
 def decode_facts(facts: DataFrame, dims: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commits seen by this object; a store has one writer at a time, so after the first
+        # read of the log only this object's own commits can change it.
+        self._seen: list[tuple[str, int, str]] | None = None
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> "TableStore":
@@ -38,15 +41,18 @@ class TableStore:
     # -- commit log -------------------------------------------------------------------
 
     def _commits(self) -> list[tuple[str, int, str]]:
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/{_LOG}").collect()
-        except AnalysisException:
-            return []
-        return [(r["name"], r["version"], r["kind"]) for r in rows]
+        if self._seen is None:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/{_LOG}").collect()
+            except AnalysisException:
+                rows = []
+            self._seen = [(r["name"], r["version"], r["kind"]) for r in rows]
+        return self._seen
 
     def _log(self, name: str, version: int, kind: str) -> None:
         row = self.spark.createDataFrame([(name, version, kind)], _LOG_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/{_LOG}")
+        self._commits().append((name, version, kind))
 
     def version(self, name: str) -> int | None:
         """Latest committed version of a replaced table, or None."""
@@ -72,9 +78,13 @@ class TableStore:
         and returns the stored rows."""
         version = version if version is not None else (self.version(name) or 0) + 1
         df.write.mode("overwrite").parquet(self.path(name, version))
-        self._log(name, version, "table")
+        self.commit(name, version)
         return self.read(name)
 
+    def commit(self, name: str, version: int) -> None:
+        """Makes a version folder that a caller wrote itself the current one."""
+        self._log(name, version, "table")
+
     def append(self, df: DataFrame, name: str, partition: str | None = None) -> None:
         """Appends rows to an append-only table. ``partition`` names a sub-folder that is
         overwritten instead, so that writing one batch twice stores it once."""

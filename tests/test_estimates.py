@@ -24,6 +24,7 @@ def _weekdays(start: datetime.date, n: int):
 
 
 def test_forecast_follows_an_exact_trend(spark):
+    # A made-up series on an exact straight line.
     days = _weekdays(datetime.date(2016, 1, 4), 80)
     rows = [("s", d, 50.0 + 0.5 * i) for i, d in enumerate(days)]
     series = spark.createDataFrame(rows, "series STRING, day DATE, price DOUBLE")
@@ -36,6 +37,7 @@ def test_forecast_follows_an_exact_trend(spark):
 
 
 def test_forecast_beats_last_value_on_held_out_trending_days(spark):
+    # A made-up noisy trending series.
     rng = random.Random(7)
     days = _weekdays(datetime.date(2010, 1, 4), 400)
     rows = [("s", d, 20.0 + 0.3 * i + rng.gauss(0, 0.5)) for i, d in enumerate(days)]
@@ -79,6 +81,7 @@ def _brute_force_match(categories, industries):
 
 
 def test_industry_match_equals_brute_force(spark):
+    # Industry titles and categories made up for the test.
     industries = [(111110, "Soybean Farming"), (111120, "Oilseed (except Soybean) Farming"),
                   (111211, "Potato Farming"), (111219, "Other Vegetable (except Potato) and Melon Farming"),
                   (111310, "Orange Groves"), (111335, "Tree Nut Farming"), (111421, "Nursery and Tree Production")]

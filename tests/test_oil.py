@@ -36,6 +36,7 @@ def test_latest_delivery_wins_and_reload_changes_nothing(spark):
     t1, t2 = datetime.datetime(2010, 1, 1), datetime.datetime(2011, 1, 1)
     history = spark.createDataFrame([("crude", datetime.date(2009, 1, 2), 40.0),
                                      ("crude", datetime.date(2009, 1, 5), 41.0)], oil.SERIES_SCHEMA)
+    # Deliveries made up for the test.
     batches = _batches(spark, [
         (1, 1, "crude", "2009-01-02", "50", t1),
         (1, 2, "crude", "2009-01-02", "51", t1),        # same day twice: the later line wins

@@ -27,6 +27,7 @@ def test_matches_reference_sql(spark, request, which, job, sql):
 
 
 def test_state_totals_rules(spark):
+    # Sheet lines made up for the test.
     raw = spark.createDataFrame([
         ("a", 1, "2012", " 5", " (D)", ""),
         ("a", 2, "2012", "6", "5", ""),
@@ -47,6 +48,7 @@ def test_report_order_and_first_rows(spark, medium):
 
 
 def test_export_prints_plain_numbers(spark):
+    # Report rows made up for the test.
     df = spark.createDataFrame([(2012, "A,\"B", 123456789012, 12.0), (2007, "C", 5, None), (2002, "D", 7, 2.6)],
                                "year INT, state_alpha STRING, price BIGINT, cv DOUBLE")
     out = {r.year: r for r in state_totals.formatted(df).collect()}
@@ -55,6 +57,7 @@ def test_export_prints_plain_numbers(spark):
 
 
 def test_backfill_with_a_resolver_function(spark):
+    # Counties and states made up for the test.
     counties = spark.createDataFrame([
         (1, 1, "Ash County", None, None), (1, 3, "Ash County", 1.0, 2.0), (1, 5, "Elm Parish", 3.0, 4.0),
         (9, 1, "Lost County", None, None),

@@ -16,11 +16,21 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 2_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
+    """True when a count shows ``df`` has at most ``max_rows`` rows. Call it on stored or
+    checkpointed lookups, where the count is cheap."""
+    return df.count() <= max_rows
+
+
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """Marks ``df`` for broadcast when ``small``; otherwise the planner keeps a shuffle join."""
+    return F.broadcast(df) if small else df
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Marks ``df`` for broadcast when a count shows it has at most ``max_rows`` rows;
-    otherwise the planner keeps a shuffle join. Call it on stored or checkpointed lookups,
-    where the count is cheap."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    otherwise the planner keeps a shuffle join."""
+    return broadcast_if(df, fits_broadcast(df, max_rows))
 
 
 def assign_ids(df: DataFrame, order_by: Sequence[str], id_col: str = "id", start: int = 1,

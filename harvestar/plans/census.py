@@ -25,7 +25,7 @@ from harvestar.functions import (
     strip_thousands,
     strip_ws,
 )
-from harvestar.operators.keys import get_or_create_keys, last_per_key, sized_broadcast
+from harvestar.operators.keys import broadcast_if, fits_broadcast, get_or_create_keys, last_per_key, sized_broadcast
 from harvestar.operators.reshape import sort_keys
 from harvestar.sources.store import TableStore
 from harvestar.sources.tables import read_table, with_source_row_id
@@ -199,11 +199,11 @@ def encode_facts(rows: DataFrame, dims: DataFrame, level: str, keep=()) -> DataF
     :func:`harvestar.sources.tables.with_source_row_id`; that row id is the fact id.
     Columns named in ``keep`` are carried along.
     """
-    dims = sized_broadcast(dims)
+    small = fits_broadcast(dims)
     out = rows
     for name, cat, desc in DIMENSIONS:
         keys = [cat, desc] if cat else [desc]
-        out = out.join(F.broadcast(lookup(dims, name)), keys, "inner")
+        out = out.join(broadcast_if(lookup(dims, name), small), keys, "inner")
     cols = {
         "id": F.col("row_id"),
         "year": F.col("_year"),
@@ -219,10 +219,10 @@ def encode_facts(rows: DataFrame, dims: DataFrame, level: str, keep=()) -> DataF
 
 def decode_facts(facts: DataFrame, dims: DataFrame) -> DataFrame:
     """Facts with the lookup texts in place of ids; facts whose ids match no lookup row drop."""
-    dims = sized_broadcast(dims)
+    small = fits_broadcast(dims)
     out = facts
     for name, _, _ in DIMENSIONS:
-        out = out.join(F.broadcast(lookup(dims, name)), FACT_KEYS[name], "inner")
+        out = out.join(broadcast_if(lookup(dims, name), small), FACT_KEYS[name], "inner")
     place = [c for c in ("state_fips_code", "county_code") if c in facts.columns]
     return out.select("id", "domain_desc", "domaincat_desc", "statisticcat_desc", "short_desc",
                       "prodn_practice_desc", "year", *place, "coefficient_of_variance", "value")
@@ -298,7 +298,7 @@ def crop_totals(facts: DataFrame, dims: DataFrame, industries: DataFrame, level:
     ``match_state=False`` county facts match counties on county code alone, in any state,
     as the original view was written.
     """
-    dims = sized_broadcast(dims)
+    small = fits_broadcast(dims) and fits_broadcast(industries)
     stat = lookup(dims, "statistic")
     stat = stat.where(F.col("short_desc") == statistic) if isinstance(statistic, str) \
         else stat.where(F.col("statistic_id") == statistic)
@@ -307,11 +307,11 @@ def crop_totals(facts: DataFrame, dims: DataFrame, industries: DataFrame, level:
                    .join(categories, "domaincat_desc")
                    .select("domaincat_id", "naics_description"))
     out = (
-        facts.join(F.broadcast(stat), "statistic_id")
-        .join(F.broadcast(lookup(dims, "practice")), "practice_id")
-        .join(F.broadcast(lookup(dims, "domain")), "domain_id")
-        .join(F.broadcast(categories.select("domaincat_id")), "domaincat_id")
-        .join(F.broadcast(industry_of), "domaincat_id", "left")
+        facts.join(broadcast_if(stat, small), "statistic_id")
+        .join(broadcast_if(lookup(dims, "practice"), small), "practice_id")
+        .join(broadcast_if(lookup(dims, "domain"), small), "domain_id")
+        .join(broadcast_if(categories.select("domaincat_id"), small), "domaincat_id")
+        .join(broadcast_if(industry_of, small), "domaincat_id", "left")
         .withColumnsRenamed({"short_desc": "statistic_description",
                              "prodn_practice_desc": "production_practice_description"})
     )

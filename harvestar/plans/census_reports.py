@@ -219,11 +219,10 @@ def top_categories(dump: DataFrame, limit: int = 50, min_share: float = 0.01) ->
     """Most frequent domain categories with row counts: categories holding at least
     ``min_share`` of all rows, at most ``limit``. Counts are exact: the per-category count
     is a hash aggregation that combines map-side, so its shuffle carries one row per
-    category and task; the row total comes from the same counts."""
-    counts = dump.groupBy("domaincat_desc").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = F.sum("approx_rows").over(Window.partitionBy(F.lit(1)))
-    return (counts.withColumn("_total", total)
-            .where(F.col("approx_rows") >= F.col("_total") * min_share)
+    category and task; the row total is summed from the same (checkpointed) counts."""
+    counts = dump.groupBy("domaincat_desc").agg(F.count(F.lit(1)).alias("approx_rows")).checkpoint(eager=True)
+    total = counts.agg(F.sum("approx_rows")).collect()[0][0] or 0
+    return (counts.where(F.col("approx_rows") >= F.lit(total * min_share))
             .orderBy(F.col("approx_rows").desc(), F.col("domaincat_desc").asc_nulls_last())
             .limit(limit).select("domaincat_desc", "approx_rows"))
 

@@ -54,7 +54,7 @@ def match(categories: DataFrame, industries: DataFrame, min_score: float = MIN_S
     shared = (cat_words.join(weights, "word").join(sized_broadcast(title_words), "word")
               .groupBy("domaincat_desc", "naics_code")
               .agg(F.sum("weight").alias("_shared"), F.sort_array(F.collect_list("word")).alias("shared_words")))
-    scored = (shared.join(cat_mass, "domaincat_desc").join(F.broadcast(title_mass), "naics_code")
+    scored = (shared.join(cat_mass, "domaincat_desc").join(sized_broadcast(title_mass), "naics_code")
               .withColumn("score", F.col("_shared") / (F.col("_cat_mass") + F.col("_title_mass") - F.col("_shared")))
               .where(F.col("score") >= min_score))
     best = (scored.groupBy("domaincat_desc")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestar.functions import first_integer, parse_decimal, parse_int, strip_ws
-from harvestar.operators.keys import sized_broadcast
+from harvestar.operators.keys import fits_broadcast, sized_broadcast
 from harvestar.operators.reshape import profile_columns
 from harvestar.plans import census
 from harvestar.plans.census import (
@@ -189,8 +189,23 @@ def year_coverage(dump: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(dump: DataFrame) -> DataFrame:
+    """Distinct dump rows that occur more than once, with their number of copies.
+
+    Most rows occur once, so shuffling whole rows to find the few repeats would move the
+    dump across the network. Instead a 64-bit hash of each row is counted first (eight
+    bytes per row shuffled); rows whose hash repeats are picked out by a map-side
+    broadcast semi-join, and only they are grouped exactly on all columns, so hash
+    collisions cannot produce false repeats. If the repeated hashes are too many to
+    broadcast, the rows are grouped directly."""
     cols = list(census.DUMP_COLUMNS)
-    return dump.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    # NULL and the empty text must hash differently, as must shifted NULLs.
+    row_hash = F.xxhash64(*[F.coalesce(F.concat(F.lit("v"), F.col(c)), F.lit("n")) for c in cols])
+    repeated = (dump.select(row_hash.alias("_h")).groupBy("_h").count().where(F.col("count") > 1)
+                .select("_h").checkpoint(eager=True))
+    candidates = dump
+    if fits_broadcast(repeated):
+        candidates = dump.withColumn("_h", row_hash).join(F.broadcast(repeated), "_h", "left_semi")
+    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def approx_categories(dump: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -315,6 +315,35 @@ def crop_totals(facts: DataFrame, dims: DataFrame, industries: DataFrame, level:
         .withColumnsRenamed({"short_desc": "statistic_description",
                              "prodn_practice_desc": "production_practice_description"})
     )
+    return _place_and_order(out, level, states, counties, match_state)
+
+
+def crop_totals_from_rows(rows: DataFrame, industries: DataFrame, level: str,
+                          states: DataFrame | None = None, counties: DataFrame | None = None,
+                          statistic: str = RECEIPTS, match_state: bool = True) -> DataFrame:
+    """The crop totals view computed straight from kept dump rows (:func:`kept_rows` over a
+    scan with row ids), for runs that do not keep a star schema.
+
+    When the lookups are built from the same dump, every fact's ids match and decoding gives
+    back the row's own text, so this equals :func:`crop_totals` over the stored facts while
+    skipping the lookup build and the encode and decode joins. The industry is read from
+    each row's category text, as :func:`category_industry_map` does per category.
+    """
+    out = (
+        rows.where(F.col("short_desc") == statistic)
+        .withColumn("naics_code", first_integer("domaincat_desc"))
+        .join(sized_broadcast(industries.select("naics_code", "naics_description")), "naics_code", "left")
+        .select(F.col("row_id").alias("id"), F.col("_state").alias("state_fips_code"),
+                *([F.col("_county").alias("county_code")] if level == COUNTY else []),
+                F.col("short_desc").alias("statistic_description"),
+                F.col("prodn_practice_desc").alias("production_practice_description"),
+                "naics_description", F.col("_year").alias("year"),
+                F.col("_cv").alias("coefficient_of_variance"), F.col("_value").alias("value"))
+    )
+    return _place_and_order(out, level, states, counties, match_state)
+
+
+def _place_and_order(out: DataFrame, level: str, states, counties, match_state: bool) -> DataFrame:
     head = ["id"]
     order = []
     if level in (STATE, COUNTY):
@@ -430,8 +459,9 @@ def category_industry_map_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def _view(spark: SparkSession, folder: str, level: str, match_state: bool = True) -> DataFrame:
     inputs = CensusInputs(spark, folder)
-    return crop_totals(inputs.facts(level), inputs.dims, inputs.industries(), level,
-                       states=inputs.states(), counties=inputs.counties, match_state=match_state)
+    rows = kept_rows(inputs.dump, level, inputs.counties)
+    return crop_totals_from_rows(rows, inputs.industries(), level, states=inputs.states(),
+                                 counties=inputs.counties, match_state=match_state)
 
 
 def crop_totals_national_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,3 +34,15 @@ def test_fact_ids_unique_across_levels(spark, medium):
         df = job(spark, medium).select("id")
         ids = df if ids is None else ids.unionByName(df)
     assert ids.count() == ids.distinct().count()
+
+
+@pytest.mark.parametrize("level, match_state", [("NATIONAL", True), ("STATE", True), ("COUNTY", True),
+                                                ("COUNTY", False)])
+def test_star_view_equals_direct_view(spark, small, level, match_state):
+    inputs = census.CensusInputs(spark, small)
+    star = census.crop_totals(inputs.facts(level), inputs.dims, inputs.industries(), level,
+                              states=inputs.states(), counties=inputs.counties, match_state=match_state)
+    direct = census.crop_totals_from_rows(census.kept_rows(inputs.dump, level, inputs.counties),
+                                          inputs.industries(), level, states=inputs.states(),
+                                          counties=inputs.counties, match_state=match_state)
+    assert star.collect() == direct.collect()

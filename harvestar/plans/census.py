@@ -398,9 +398,9 @@ class CensusInputs:
 def _load_level(spark: SparkSession, folder: str, level: str) -> DataFrame:
     inputs = CensusInputs(spark, folder)
     store = TableStore.fresh(spark, f"census-{level.lower()}")
-    store.replace(inputs.dims, "lookups")
-    dims = store.read("lookups")
-    store.append(inputs.facts(level), f"facts_{level.lower()}")
+    dims = store.replace(extract_dimensions(inputs.dump), "lookups")
+    rows = kept_rows(inputs.dump, level, inputs.counties)
+    store.append(encode_facts(rows, dims, level), f"facts_{level.lower()}")
     return decode_facts(store.read(f"facts_{level.lower()}"), dims)
 
 

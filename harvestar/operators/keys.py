@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Lookups (labels, codes, places) at or below this many rows are broadcast to every task.
 BROADCAST_ROWS = 2_000_000
+# New ids for at most this many rows (per call) are numbered in one window per group.
+SMALL_ID_SET = 100_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
@@ -39,19 +41,30 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], id_col: str = "id", start
     """Numbers rows 0, 1, 2 ... in ``order_by`` order (within each ``by`` group) and adds
     ``start`` (or the row's ``start_col`` value), giving consecutive unique ids.
 
-    The rows are range-partitioned on the sort key and checkpointed, since range bounds
-    are sampled and must not change if a task is re-run. Each partition is numbered on
-    its own; the per-partition row counts (one small row per partition) give the offsets.
+    ``order_by`` must be unique within a group. The rows are checkpointed and counted; a
+    set of at most ``SMALL_ID_SET`` rows (new labels of a lookup, typically) is numbered by
+    one window per group. A larger set is range-partitioned on the sort key and
+    checkpointed again, since range bounds are sampled and must not change if a task is
+    re-run; each partition is numbered on its own, and the per-partition row counts (one
+    small row per partition) give the offsets.
     """
     spark = df.sparkSession
     keys = ([by] if by else []) + list(order_by)
+    group = [by] if by else []
+    base = F.col(start_col).cast("bigint") if start_col else F.lit(start).cast("bigint")
+    stored = df.checkpoint(eager=True)
+    if stored.count() <= SMALL_ID_SET:
+        # A checked small set: number each group in one window; the sort key is unique, so
+        # the numbering is the same if a task is re-run.
+        window = Window.partitionBy(*group).orderBy(*[F.col(k).asc_nulls_last() for k in order_by])
+        return stored.withColumn(id_col, base + F.row_number().over(window) - 1)
+    df = stored
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *[F.col(k).asc_nulls_last() for k in keys])
         .withColumn("_part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    group = [by] if by else []
     counts = ranged.groupBy(*group, "_part").count().collect()
     offsets: dict[tuple, int] = {}
     running: dict = {}
@@ -62,7 +75,6 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], id_col: str = "id", start
     offset_schema = ", ".join([f"{by} {dict(df.dtypes)[by]}"] if by else []) + (", " if by else "") + "_part INT, _offset BIGINT"
     offset_df = spark.createDataFrame([k + (v,) for k, v in offsets.items()], offset_schema)
     window = Window.partitionBy(*group, "_part").orderBy(*[F.col(k).asc_nulls_last() for k in order_by])
-    base = F.col(start_col).cast("bigint") if start_col else F.lit(start).cast("bigint")
     return (
         ranged.join(F.broadcast(offset_df), [*group, "_part"])
         .withColumn(id_col, base + F.col("_offset") + F.row_number().over(window) - 1)

@@ -49,10 +49,11 @@ class TableStore:
             self._seen = [(r["name"], r["version"], r["kind"]) for r in rows]
         return self._seen
 
-    def _log(self, name: str, version: int, kind: str) -> None:
-        row = self.spark.createDataFrame([(name, version, kind)], _LOG_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/{_LOG}")
-        self._commits().append((name, version, kind))
+    def _log(self, name: str, version: int, kind: str, *more: tuple[str, int, str]) -> None:
+        entries = [(name, version, kind), *more]
+        rows = self.spark.createDataFrame(entries, _LOG_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(f"{self.root}/{_LOG}")
+        self._commits().extend(entries)
 
     def version(self, name: str) -> int | None:
         """Latest committed version of a replaced table, or None."""
@@ -72,18 +73,21 @@ class TableStore:
         base = f"{self.root}/{name}"
         return base if version is None else f"{base}/v={version:06d}"
 
-    def replace(self, df: DataFrame, name: str, version: int | None = None) -> DataFrame:
+    def replace(self, df: DataFrame, name: str, version: int | None = None,
+                done_step: str | None = None) -> DataFrame:
         """Writes ``df`` as the next version of ``name`` (or as ``version``, e.g. one derived
         from a stream's batch number, so that a repeated batch rewrites the same folder)
-        and returns the stored rows."""
+        and returns the stored rows. ``done_step`` is marked done in the same commit."""
         version = version if version is not None else (self.version(name) or 0) + 1
         df.write.mode("overwrite").parquet(self.path(name, version))
-        self.commit(name, version)
+        self.commit(name, version, done_step)
         return self.read(name)
 
-    def commit(self, name: str, version: int) -> None:
-        """Makes a version folder that a caller wrote itself the current one."""
-        self._log(name, version, "table")
+    def commit(self, name: str, version: int, done_step: str | None = None) -> None:
+        """Makes a version folder that a caller wrote itself the current one, and marks
+        ``done_step`` done with it."""
+        more = [(done_step, 0, "step")] if done_step else []
+        self._log(name, version, "table", *more)
 
     def append(self, df: DataFrame, name: str, partition: str | None = None) -> None:
         """Appends rows to an append-only table. ``partition`` names a sub-folder that is

@@ -116,3 +116,18 @@ def test_unpivot_gives_items_times_years(spark, items, years):
     long = unpivot_years(df, ["label"])
     assert long.count() == items * years
     assert sorted({r.year for r in long.collect()}) == [2000 + y for y in range(years)]
+
+
+@SETTINGS
+@given(labels=st.lists(st.text(alphabet="abcdef", min_size=1, max_size=5), unique=True, max_size=40),
+       partitions=st.integers(1, 6))
+def test_assign_ids_large_set_path(spark, labels, partitions):
+    from harvestar.operators import keys
+    small = keys.SMALL_ID_SET
+    keys.SMALL_ID_SET = -1
+    try:
+        df = spark.createDataFrame([(v,) for v in labels], "label STRING").repartition(partitions)
+        got = {r.label: r.id for r in keys.assign_ids(df, ["label"], start=10, partitions=3).collect()}
+    finally:
+        keys.SMALL_ID_SET = small
+    assert got == {v: 10 + i for i, v in enumerate(sorted(labels))}

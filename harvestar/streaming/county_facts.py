@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestar.operators.keys import get_or_create_keys, sized_broadcast
+from harvestar.operators.keys import sized_broadcast
 from harvestar.plans import census
 from harvestar.sources.store import TableStore
 from harvestar.sources.tables import ROW_BITS, read_table
@@ -32,11 +32,21 @@ def _grow(store: TableStore, name: str, schema: str, batch_id: int, build) -> Da
     return store.spark.read.parquet(store.path(name, version))
 
 
+def _number_files(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Registry with the batch's new files numbered after the known ones. One row per file:
+    file metadata, merged on the driver."""
+    known = {r.file_path: r.file_id for r in current.collect()}
+    next_id = max(known.values(), default=0) + 1
+    for row in batch.select(F.col("_file").alias("file_path")).distinct().orderBy("file_path").collect():
+        if row.file_path not in known:
+            known[row.file_path] = next_id
+            next_id += 1
+    return current.sparkSession.createDataFrame(sorted(known.items(), key=lambda kv: kv[1]), FILES_SCHEMA)
+
+
 def apply_batch(store: TableStore, counties: DataFrame, batch: DataFrame, batch_id: int) -> None:
     batch = batch.checkpoint(eager=True)
-    files = batch.select(F.col("_file").alias("file_path")).distinct()
-    registry = _grow(store, "dump_files", FILES_SCHEMA, batch_id,
-                     lambda cur: get_or_create_keys(cur, files, ["file_path"], "file_id"))
+    registry = _grow(store, "dump_files", FILES_SCHEMA, batch_id, lambda cur: _number_files(cur, batch))
     dims = _grow(store, "lookups", census.DIMENSION_SCHEMA, batch_id,
                  lambda cur: census.extract_dimensions(batch, cur))
     numbered = (batch.join(sized_broadcast(registry.withColumnRenamed("file_path", "_file")), "_file")

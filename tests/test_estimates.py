@@ -7,7 +7,6 @@ import math
 import random
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from harvestar.plans import forecast, imputation, industry_match

@@ -90,6 +90,32 @@ def extract_dimensions(dump: DataFrame, existing: DataFrame | None = None) -> Da
     return dims.select("dimension", "id", "category", "description")
 
 
+# Stored lookup table of each dimension.
+LOOKUP_TABLES = {"domain": "domain_descriptions", "domain_category": "domain_category_descriptions",
+                 "practice": "production_practice_descriptions", "statistic": "statistic_descriptions"}
+
+
+def write_lookups(store: TableStore, dims: DataFrame, done_step: str | None = None) -> DataFrame:
+    """Writes the four lookup tables (id, category, description) together; returns them
+    read back as one long table."""
+    store.replace_many({table: dims.where(F.col("dimension") == name).select("id", "category", "description")
+                        for name, table in LOOKUP_TABLES.items()}, done_step=done_step)
+    return read_lookups(store)
+
+
+def read_lookups(store: TableStore) -> DataFrame:
+    """The stored lookup tables as one long table (dimension, id, category, description);
+    empty when none are stored yet."""
+    if store.version(LOOKUP_TABLES["domain"]) is None:
+        return store.spark.createDataFrame([], DIMENSION_SCHEMA)
+    parts = [store.read(table).select(F.lit(name).alias("dimension"), "id", "category", "description")
+             for name, table in LOOKUP_TABLES.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def check_unique_ids(dims: DataFrame) -> None:
     """Raises when an id appears twice within one lookup."""
     clashes = dims.groupBy("dimension", "id").count().where("count > 1").limit(1).collect()
@@ -398,7 +424,7 @@ class CensusInputs:
 def _load_level(spark: SparkSession, folder: str, level: str) -> DataFrame:
     inputs = CensusInputs(spark, folder)
     store = TableStore.fresh(spark, f"census-{level.lower()}")
-    dims = store.replace(extract_dimensions(inputs.dump), "lookups")
+    dims = write_lookups(store, extract_dimensions(inputs.dump).checkpoint(eager=True))
     rows = kept_rows(inputs.dump, level, inputs.counties)
     store.append(encode_facts(rows, dims, level), f"facts_{level.lower()}")
     return decode_facts(store.read(f"facts_{level.lower()}"), dims)
@@ -420,12 +446,13 @@ def normalize_county_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_census_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the four lookups built from the dump, checks their ids, and returns them."""
+    """Writes the four lookup tables built from the dump (ids checked unique first) and
+    returns them as one long table."""
     dump = read_table(spark, folder, "census_dump")
     store = TableStore.fresh(spark, "census-lookups")
-    dims = store.replace(extract_dimensions(dump), "lookups")
+    dims = extract_dimensions(dump, read_lookups(store)).checkpoint(eager=True)
     check_unique_ids(dims)
-    return dims
+    return write_lookups(store, dims)
 
 
 def extract_districts_table(spark: SparkSession, folder: str) -> DataFrame:

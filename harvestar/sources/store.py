@@ -83,6 +83,18 @@ class TableStore:
         self.commit(name, version, done_step)
         return self.read(name)
 
+    def replace_many(self, tables: dict[str, DataFrame], done_step: str | None = None) -> None:
+        """Writes several tables as their next versions and commits them together (one
+        commit-log append), so readers see all of them or none."""
+        entries = []
+        for name, df in tables.items():
+            version = (self.version(name) or 0) + 1
+            df.write.mode("overwrite").parquet(self.path(name, version))
+            entries.append((name, version, "table"))
+        if done_step:
+            entries.append((done_step, 0, "step"))
+        self._log(*entries[0], *entries[1:])
+
     def commit(self, name: str, version: int, done_step: str | None = None) -> None:
         """Makes a version folder that a caller wrote itself the current one, and marks
         ``done_step`` done with it."""

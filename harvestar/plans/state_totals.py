@@ -23,6 +23,13 @@ TOTALS_SCHEMA = "year INT, state_fips_code INT, price BIGINT, cv DOUBLE"
 WITHHELD = "(D)"
 # Field positions of a state totals sheet line.
 SHEET_FIELDS = {0: "year", 1: "state_fips", 2: "price", 3: "cv"}
+# The same fields in a stored line table, after its file name and line number.
+LINE_FIELDS = {2: "year", 3: "state_fips", 4: "price", 5: "cv"}
+
+
+def fields_by_position(lines: DataFrame, fields: dict[int, str] = LINE_FIELDS) -> DataFrame:
+    """Picks columns by position, whatever their names, and names them."""
+    return lines.select(*[F.col(lines.columns[i]).alias(name) for i, name in sorted(fields.items())])
 
 
 def load_totals(raw: DataFrame) -> DataFrame:
@@ -111,14 +118,19 @@ def load_sheet_files(spark: SparkSession, path: str, store: TableStore) -> DataF
     return store.read("state_totals")
 
 
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return fields_by_position(read_table(spark, folder, "state_totals_raw"))
+
+
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return load_totals(read_table(spark, folder, "state_totals_raw")), read_table(spark, folder, "state_codes")
+    return load_totals(_lines(spark, folder)), read_table(spark, folder, "state_codes")
 
 
 def load_state_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Appends the loaded sheet lines to the state totals table and returns them."""
+    """Appends the loaded sheet lines (fields taken by position) to the state totals table
+    and returns them."""
     store = TableStore.fresh(spark, "state-totals")
-    store.append(load_totals(read_table(spark, folder, "state_totals_raw")), "state_totals")
+    store.append(load_totals(_lines(spark, folder)), "state_totals")
     return store.read("state_totals")
 
 

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from harvestar.plans.state_totals import load_totals
+from harvestar.plans.state_totals import fields_by_position, load_totals
 from harvestar.sources.store import TableStore
 from harvestar.streaming.source import run_until_caught_up, stream_table
 
 
 def run(spark: SparkSession, lines: DataFrame, store: TableStore) -> DataFrame:
     path = store.path("state_totals")
-    writer = load_totals(lines).writeStream.format("parquet").option("path", path)
+    writer = load_totals(fields_by_position(lines)).writeStream.format("parquet").option("path", path)
     run_until_caught_up(writer, f"{store.root}/_checkpoint")
     return spark.read.parquet(path)
 

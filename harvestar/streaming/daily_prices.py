@@ -1,17 +1,24 @@
 """Daily price deliveries upserted into the stored series as they arrive.
 
-The series table keeps, next to each price, the rank of the row it came from (stored
-rows rank lowest; deliveries by arrival time, batch and line), so a micro-batch holding
-an older delivery than one already applied loses to it, whatever the arrival order. Each
-micro-batch writes the upserted series as the table version numbered by its batch, and
-its rejected rows into a quarantine folder named by its batch; a replayed batch rewrites
-both. No row is too late: there is no watermark.
+Every stored price carries the rank of the row it came from (stored history ranks lowest;
+deliveries rank by arrival time, batch and line), so a micro-batch holding an older
+delivery than one already applied loses to it, whatever the arrival order. No row is too
+late: there is no watermark.
+
+Each micro-batch writes only its own per-(series, day) winners into a folder named by its
+batch number, and its rejected rows into a quarantine folder named the same way; a batch
+replayed after a restart rewrites both folders, so its effect counts once. The series
+table is the compacted base merged with the batch folders written after it: one
+aggregation keeps the highest-ranked row per (series, day). Every ``compact_every``
+batches the merge is written as a new base version, numbered by the last batch it holds,
+so the work per batch grows with the batch, not with the stored series.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from harvestar.plans import oil
 from harvestar.sources.store import TableStore
@@ -19,10 +26,14 @@ from harvestar.sources.tables import read_table
 from harvestar.streaming.source import run_until_caught_up, stream_table
 
 RANK_TYPE = "struct<delivered:int,loaded_at:timestamp_ntz,batch_id:bigint,line_no:int>"
+RANKED_SCHEMA = f"series STRING, day DATE, price DOUBLE, _rank {RANK_TYPE}"
+COMPACT_EVERY = 10
 
 
 def ranked_history(history: DataFrame) -> DataFrame:
-    return history.select("series", "day", "price", F.lit(None).cast(RANK_TYPE).alias("_rank"))
+    lowest = F.struct(F.lit(0).alias("delivered"), F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+                      F.lit(None).cast("bigint").alias("batch_id"), F.lit(None).cast("int").alias("line_no"))
+    return history.select("series", "day", "price", lowest.cast(RANK_TYPE).alias("_rank"))
 
 
 def ranked_deliveries(batch: DataFrame) -> DataFrame:
@@ -32,39 +43,57 @@ def ranked_deliveries(batch: DataFrame) -> DataFrame:
                         .cast(RANK_TYPE).alias("_rank"))
 
 
-def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Series after one batch: per (series, day) the row of the highest rank. A stored row's
-    rank is NULL, which sorts below any delivery."""
-    both = current.unionByName(ranked_deliveries(batch))
-    return (both.groupBy("series", "day")
-            .agg(F.max_by(F.struct("price", "_rank"), F.coalesce(
-                F.col("_rank"), F.struct(F.lit(0).alias("delivered"), F.lit(None).cast("timestamp_ntz"),
-                                         F.lit(None).cast("bigint"), F.lit(None).cast("int")).cast(RANK_TYPE)))
-                 .alias("w"))
+def merge(rows: DataFrame) -> DataFrame:
+    """Per (series, day), the row of the highest rank."""
+    return (rows.groupBy("series", "day")
+            .agg(F.max_by(F.struct("price", "_rank"), F.col("_rank")).alias("w"))
             .select("series", "day", "w.price", "w._rank"))
 
 
-def apply_batch(store: TableStore, history: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    """Upserts one micro-batch; repeating a batch gives the same table."""
+def _base(store: TableStore, history: DataFrame) -> tuple[DataFrame, int]:
+    """The compacted base and the number of the first batch not in it."""
+    version = store.version("series_base")
+    if version is None:
+        return ranked_history(history), 0
+    return store.read("series_base"), version
+
+
+def _deltas(store: TableStore, first: int, last: int | None = None) -> DataFrame:
+    try:
+        deltas = store.spark.read.parquet(store.path("daily_price_deltas"))
+    except AnalysisException:
+        return store.spark.createDataFrame([], RANKED_SCHEMA)
+    keep = F.col("batch") >= first
+    if last is not None:
+        keep = keep & (F.col("batch") <= last)
+    return deltas.where(keep).select("series", "day", "price", "_rank")
+
+
+def ranked_series(store: TableStore, history: DataFrame, last: int | None = None) -> DataFrame:
+    """Stored series with ranks: the base merged with later batch folders (up to ``last``)."""
+    base, first = _base(store, history)
+    return merge(base.unionByName(_deltas(store, first, last)))
+
+
+def apply_batch(store: TableStore, history: DataFrame, batch: DataFrame, batch_id: int,
+                compact_every: int = COMPACT_EVERY) -> None:
+    """Applies one micro-batch; applying the same batch again changes nothing."""
     store.append(oil.quarantine(batch), "daily_price_quarantine", partition=f"batch={batch_id}")
-    version = batch_id + 1
-    if (store.version("series_ranked") or 0) >= version:
-        return
-    previous = store.version("series_ranked")
-    current = ranked_history(history) if previous is None else store.read("series_ranked")
-    store.replace(merge(current, batch), "series_ranked", version=version)
+    store.append(merge(ranked_deliveries(batch)), "daily_price_deltas", partition=f"batch={batch_id}")
+    if (batch_id + 1) % compact_every == 0 and (store.version("series_base") or 0) <= batch_id:
+        store.replace(ranked_series(store, history, last=batch_id), "series_base", version=batch_id + 1)
 
 
-def run(spark: SparkSession, deliveries: DataFrame, history: DataFrame, store: TableStore) -> DataFrame:
-    writer = deliveries.writeStream.foreachBatch(lambda df, i: apply_batch(store, history, df, i))
+def run(spark: SparkSession, deliveries: DataFrame, history: DataFrame, store: TableStore,
+        compact_every: int = COMPACT_EVERY) -> DataFrame:
+    writer = deliveries.writeStream.foreachBatch(
+        lambda df, i: apply_batch(store, history, df, i, compact_every))
     run_until_caught_up(writer, f"{store.root}/_checkpoint")
     return stored_series(store, history)
 
 
 def stored_series(store: TableStore, history: DataFrame) -> DataFrame:
-    if store.version("series_ranked") is None:
-        return history.select("series", "day", "price")
-    return store.read("series_ranked").select("series", "day", "price")
+    return ranked_series(store, history).select("series", "day", "price")
 
 
 def stream_daily_price_upsert(spark: SparkSession, folder: str) -> DataFrame:

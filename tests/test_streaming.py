@@ -42,10 +42,13 @@ def test_daily_prices_in_many_batches_and_a_restart(spark, small):
     history = read_table(spark, small, "oil_history")
     first, rest = _split(spark, batches, "batch_id", 6)
     store = TableStore.fresh(spark, "test-stream-prices")
-    daily_prices.run(spark, stream_folder(spark, first, batches.schema, files_per_batch=1), history, store)
+    daily_prices.run(spark, stream_folder(spark, first, batches.schema, files_per_batch=1), history, store,
+                     compact_every=2)
     # The stream stops, then restarts on the same checkpoint with more files in its folder.
     spark.read.parquet(rest).write.mode("append").parquet(first)
-    got = daily_prices.run(spark, stream_folder(spark, first, batches.schema, files_per_batch=1), history, store)
+    got = daily_prices.run(spark, stream_folder(spark, first, batches.schema, files_per_batch=1), history, store,
+                           compact_every=2)
+    assert store.version("series_base") is not None
     want = oil.upsert_series(history, batches)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
@@ -54,9 +57,9 @@ def test_replayed_batch_changes_nothing(spark, small):
     batches = read_table(spark, small, "oil_batches")
     history = read_table(spark, small, "oil_history")
     store = TableStore.fresh(spark, "test-stream-replay")
-    daily_prices.apply_batch(store, history, batches, 0)
+    daily_prices.apply_batch(store, history, batches, 0, compact_every=1)
     once = sorted(map(tuple, daily_prices.stored_series(store, history).collect()))
-    daily_prices.apply_batch(store, history, batches, 0)
+    daily_prices.apply_batch(store, history, batches, 0, compact_every=1)
     assert sorted(map(tuple, daily_prices.stored_series(store, history).collect())) == once
 
 

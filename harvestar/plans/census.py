@@ -479,6 +479,7 @@ def load_industry_codes_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_industry_map_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct domain category with the industry code its text names and that industry's title."""
     dump = read_table(spark, folder, "census_dump")
     industries = load_industry_codes(read_table(spark, folder, "industry_sheet"))
     return category_industry_map(dump, industries)
@@ -492,18 +493,22 @@ def _view(spark: SparkSession, folder: str, level: str, match_state: bool = True
 
 
 def crop_totals_national_view(spark: SparkSession, folder: str) -> DataFrame:
+    """National crop receipts with statistic, practice and industry names, in report order."""
     return _view(spark, folder, NATIONAL)
 
 
 def crop_totals_state_view(spark: SparkSession, folder: str) -> DataFrame:
+    """State crop receipts with state code, statistic, practice and industry names, in report order."""
     return _view(spark, folder, STATE)
 
 
 def crop_totals_county_view(spark: SparkSession, folder: str) -> DataFrame:
+    """County crop receipts with state code, county name and coordinates, statistic, practice and industry."""
     return _view(spark, folder, COUNTY)
 
 
 def crop_totals_county_as_written(spark: SparkSession, folder: str) -> DataFrame:
+    """County crop receipts matched to counties on county code alone, in every state using the code."""
     return _view(spark, folder, COUNTY, match_state=False)
 
 

@@ -255,46 +255,57 @@ def _industries(spark, folder):
 
 
 def state_share_of_national(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's crop receipts as a share of the national value per year, category and practice."""
     return state_share(_dump(spark, folder), read_table(spark, folder, "state_codes"))
 
 
 def county_state_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of county facts against the state fact per state, year, statistic, category and practice."""
     return reconciliation(_dump(spark, folder), read_table(spark, folder, "county_codes"))
 
 
 def top_counties_by_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten counties with the largest all-crop receipts per state and census year."""
     return top_counties(_dump(spark, folder), read_table(spark, folder, "county_codes"))
 
 
 def receipts_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """National crop receipts per industry code, year and practice for industry categories."""
     return industry_receipts(_dump(spark, folder), _industries(spark, folder))
 
 
 def suppression_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of withheld cells per state text, level and year text, over state and county rows."""
     return suppression(_dump(spark, folder))
 
 
 def district_receipts_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All-crop receipts and number of counties per state, agricultural district and year."""
     return district_receipts(_dump(spark, folder), read_table(spark, folder, "county_codes"))
 
 
 def county_change_between_censuses(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each county's all-crop receipts from its previous reported census year."""
     return county_change(_dump(spark, folder), read_table(spark, folder, "county_codes"))
 
 
 def cv_reliability_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Census cells per year, level and reliability band of their coefficient of variation."""
     return cv_bands(_dump(spark, folder))
 
 
 def industry_group_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Published four-digit industry group receipts against the sum of their six-digit members."""
     return industry_groups(_dump(spark, folder))
 
 
 def census_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Census years reported per state and level: count, first, last, and row count."""
     return year_coverage(_dump(spark, folder))
 
 
 def receipts_by_state_and_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """State crop receipts per state, industry code and year, all practices."""
     return state_industry_receipts(_dump(spark, folder), _industries(spark, folder),
                                    read_table(spark, folder, "state_codes"))
 
@@ -310,18 +321,22 @@ def profile_constant_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def census_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Dump rows delivered more than once, with their number of copies."""
     return duplicate_rows(_dump(spark, folder))
 
 
 def approx_distinct_categories_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct domain categories per state text (HyperLogLog++, 1% error)."""
     return approx_categories(_dump(spark, folder))
 
 
 def approx_receipts_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of crop receipts facts per level and census year."""
     return approx_quantiles(_dump(spark, folder), read_table(spark, folder, "county_codes"))
 
 
 def approx_top_domain_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Most frequent domain categories (at least 1% of rows, at most 50) with their row counts."""
     return top_categories(_dump(spark, folder))
 
 

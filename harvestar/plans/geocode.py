@@ -117,6 +117,7 @@ def _inputs(spark: SparkSession, folder: str):
 
 
 def county_locations_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Counties of known states with the state code and the 'county, state' place text."""
     counties, states, _ = _inputs(spark, folder)
     return county_locations(counties, states)
 
@@ -129,15 +130,20 @@ def backfill_job(counties: DataFrame, states: DataFrame, resolved: DataFrame, st
 
 
 def backfill_county_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the chosen geocoder reply per place, then writes and returns the county table with
+    coordinates set."""
     counties, states, replies = _inputs(spark, folder)
     return backfill_job(counties, states, chosen_replies(replies), TableStore.fresh(spark, "geocode"))
 
 
 def geocode_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per county: replies for its place, candidates of the chosen reply, status and shared place flag."""
     return quality(*_inputs(spark, folder))
 
 
 def county_coordinate_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state: counties, counties with coordinates after the backfill, newly located ones, mean
+    position."""
     counties, states, replies = _inputs(spark, folder)
     after = backfill(counties, states, chosen_replies(replies))
     return coverage(counties, after, states)

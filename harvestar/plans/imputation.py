@@ -143,8 +143,10 @@ def rake(dump: DataFrame, counties: DataFrame, iterations: int = ITERATIONS) ->
 
 
 def impute_withheld_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates for withheld county cells from state remainders and county weights."""
     return impute(read_table(spark, folder, "census_dump"), read_table(spark, folder, "county_codes"))
 
 
 def rake_withheld_county_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Withheld county cells raked to both category remainders and county totals."""
     return rake(read_table(spark, folder, "census_dump"), read_table(spark, folder, "county_codes"))

@@ -73,6 +73,7 @@ def unmatched_categories(dump: DataFrame, industries: DataFrame) -> DataFrame:
 
 
 def match_categories_to_industries(spark: SparkSession, folder: str) -> DataFrame:
+    """Best-matching industry, by weighted word overlap, for each category whose text names no known code."""
     industries = census.load_industry_codes(read_table(spark, folder, "industry_sheet"))
     industries = industries.where(F.col("naics_description").isNotNull()).checkpoint(eager=True)
     dump = read_table(spark, folder, "census_dump")

@@ -193,6 +193,7 @@ def load_daily_prices_job(spark: SparkSession, history: DataFrame, batches: Data
 
 
 def load_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantines rejected deliveries, writes the upserted daily series as a new version and returns it."""
     history, batches = _inputs(spark, folder)
     return load_daily_prices_job(spark, history, batches, TableStore.fresh(spark, "daily-prices"))
 
@@ -204,36 +205,44 @@ def stored_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_price_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery rows that the daily price load rejects, with the reason."""
     return quarantine(read_table(spark, folder, "oil_batches"))
 
 
 def petroleum_prices_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Crude, Gulf Coast refined and New York refined daily prices in one tagged table."""
     return petroleum_prices(stored_series(spark, folder))
 
 
 def oil_series_as_of(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The stored series as they stood at ``as_of``, replaying only deliveries that had arrived."""
     history, batches = _inputs(spark, folder)
     return series_as_of(history, batches, as_of)
 
 
 def oil_price_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored days whose winning delivery replaced the stored price with a different one."""
     history, batches = _inputs(spark, folder)
     return revisions(history, batches)
 
 
 def oil_price_yearly_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly day count, mean, minimum, maximum, first and last price per series."""
     return yearly_stats(stored_series(spark, folder))
 
 
 def oil_moving_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty-stored-day trailing average price for every stored day of every series."""
     return moving_average(stored_series(spark, folder))
 
 
 def oil_refining_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Refined minus crude price per day at the Gulf Coast and New York Harbor."""
     return refining_margin(petroleum_prices_view(spark, folder))
 
 
 def oil_price_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of consecutive stored days more than a week apart, per series."""
     return price_gaps(stored_series(spark, folder))
 
 

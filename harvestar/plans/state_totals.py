@@ -135,24 +135,29 @@ def load_state_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_totals_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded state totals with the state's two-letter code, year descending then state code."""
     return report(*_inputs(spark, folder))
 
 
 def export_state_totals_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the state totals report as CSV with a header and returns the lines read back as text."""
     return export_csv(formatted(state_totals_report(spark, folder)), fresh_folder(spark, "state-totals-csv"))
 
 
 def first_rows_state_totals(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """First ``n`` rows of the ordered state totals report (all rows when ``n`` is 0)."""
     totals, states = _inputs(spark, folder)
     return first_rows(with_state_codes(totals, states), report_order(), n).select(
         "year", "state_alpha", "price", "cv")
 
 
 def state_totals_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's summed total and its percent change from the state's previous reported year."""
     return change(*_inputs(spark, folder))
 
 
 def state_totals_vs_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet state totals next to census all-crop state receipts, with their ratio."""
     totals, states = _inputs(spark, folder)
     return versus_census(totals, states, read_table(spark, folder, "census_dump"))
 

@@ -44,6 +44,8 @@ def run(spark: SparkSession, deliveries: DataFrame, store: TableStore) -> DataFr
 
 
 def stream_oil_arrival_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams deliveries into running counts and returns lines, batches and late lines per series
+    and arrival day."""
     store = TableStore.fresh(spark, "arrival-monitor")
     return run(spark, stream_table(spark, folder, "oil_batches"), store)
 

@@ -68,5 +68,6 @@ def stored_facts(store: TableStore) -> DataFrame:
 
 
 def stream_county_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the census dump into county facts and returns the stored facts as text."""
     store = TableStore.fresh(spark, "county-facts-stream")
     return run(spark, stream_table(spark, folder, "census_dump"), read_table(spark, folder, "county_codes"), store)

@@ -97,5 +97,6 @@ def stored_series(store: TableStore, history: DataFrame) -> DataFrame:
 
 
 def stream_daily_price_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams deliveries into the stored daily series and returns the series after all of them."""
     store = TableStore.fresh(spark, "daily-prices-stream")
     return run(spark, stream_table(spark, folder, "oil_batches"), read_table(spark, folder, "oil_history"), store)

@@ -22,5 +22,6 @@ def run(spark: SparkSession, lines: DataFrame, store: TableStore) -> DataFrame:
 
 
 def stream_state_totals_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams state total lines into the state totals table and returns its rows."""
     store = TableStore.fresh(spark, "state-totals-stream")
     return run(spark, stream_table(spark, folder, "state_totals_raw"), store)

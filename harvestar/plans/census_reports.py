@@ -242,6 +242,24 @@ def top_categories(dump: DataFrame, limit: int = 50, min_share: float = 0.01) ->
             .limit(limit).select("domaincat_desc", "approx_rows"))
 
 
+def district_name_variants(dump: DataFrame) -> DataFrame:
+    """District codes of one state that carry more than one name spelling or code text.
+
+    Codes are read as extract_districts reads them (non-blank, all digits, as integers), so
+    ``03`` and ``3`` are one district; names compare as exact text."""
+    pairs = (dump.where(F.col("asd_code").rlike("^[0-9]+$"))
+             .select(parse_int("state_fips_code").alias("state_fips_code"),
+                     F.col("asd_code").try_cast("int").alias("asd_code"),
+                     F.col("asd_code").alias("_code_text"), "asd_desc")
+             .where(F.col("asd_code").isNotNull())
+             .distinct())
+    return (pairs.groupBy("state_fips_code", "asd_code")
+            .agg(F.count_distinct("asd_desc").alias("spellings"),
+                 F.sort_array(F.collect_set("asd_desc")).alias("names"),
+                 F.sort_array(F.collect_set("_code_text")).alias("code_texts"))
+            .where((F.col("spellings") > 1) | (F.size("code_texts") > 1)))
+
+
 # ----------------------------------------------------------------------------------------
 # Jobs over a folder of input tables
 
@@ -340,6 +358,11 @@ def approx_top_domain_categories(spark: SparkSession, folder: str) -> DataFrame:
     return top_categories(_dump(spark, folder))
 
 
+def district_name_variants_report(spark: SparkSession, folder: str) -> DataFrame:
+    """District codes per state with several name spellings or code texts."""
+    return district_name_variants(_dump(spark, folder))
+
+
 # ----------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
@@ -474,3 +497,14 @@ EXACT_TOP_CATEGORIES_SQL = """
 RECEIPTS_VALUES_SQL = " UNION ALL ".join(
     f"SELECT '{lvl}' AS agg_level_desc, year_num AS year, value_num AS value FROM ({_K(lvl)}) WHERE {_R}"
     for lvl in census.LEVELS)
+
+DISTRICT_VARIANTS_SQL = f"""
+    WITH p AS (
+        SELECT DISTINCT {census._int_sql('state_fips_code')} AS state_fips_code,
+               TRY_CAST(asd_code AS INTEGER) AS asd_code, asd_code AS code_text, asd_desc
+        FROM census_dump WHERE regexp_full_match(asd_code, '[0-9]+') AND TRY_CAST(asd_code AS INTEGER) IS NOT NULL)
+    SELECT state_fips_code, asd_code, count(DISTINCT asd_desc) AS spellings,
+           list_sort(list(DISTINCT asd_desc) FILTER (WHERE asd_desc IS NOT NULL)) AS names,
+           list_sort(list(DISTINCT code_text)) AS code_texts
+    FROM p GROUP BY 1, 2
+    HAVING count(DISTINCT asd_desc) > 1 OR count(DISTINCT code_text) > 1"""

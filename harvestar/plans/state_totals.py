@@ -107,6 +107,13 @@ def versus_census(totals: DataFrame, states: DataFrame, dump: DataFrame) -> Data
     )
 
 
+def repeated_lines(totals: DataFrame) -> DataFrame:
+    """Loaded sheet lines that occur more than once (same year, state, price and CV), with
+    their number of copies; NULL CVs compare equal."""
+    return (totals.groupBy("year", "state_fips_code", "price", "cv")
+            .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
+
+
 # ----------------------------------------------------------------------------------------
 # Jobs
 
@@ -162,6 +169,11 @@ def state_totals_vs_census(spark: SparkSession, folder: str) -> DataFrame:
     return versus_census(totals, states, read_table(spark, folder, "census_dump"))
 
 
+def state_totals_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """State total lines loaded more than once, with their number of copies."""
+    return repeated_lines(load_totals(_lines(spark, folder)))
+
+
 # ----------------------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
@@ -219,3 +231,7 @@ VERSUS_CENSUS_SQL = f"""
            sh.sheet_total, ce.census_value,
            CASE WHEN ce.census_value <> 0 THEN sh.sheet_total / ce.census_value END AS ratio
     FROM sh FULL JOIN ce ON sh.state_alpha = ce.state_alpha AND sh.year = ce.year"""
+
+REPEATED_LINES_SQL = f"""
+    SELECT year, state_fips_code, price, cv, count(*) AS copies
+    FROM ({LOAD_SQL}) GROUP BY ALL HAVING count(*) > 1"""

@@ -22,6 +22,7 @@ from oracle import _norm, assert_same_rows, sql_rows
     (cr.receipts_by_state_and_industry, cr.STATE_INDUSTRY_SQL),
     (cr.census_duplicate_rows, cr.DUPLICATE_ROWS_SQL),
     (cr.profile_constant_columns, cr.PROFILE_SQL),
+    (cr.district_name_variants_report, cr.DISTRICT_VARIANTS_SQL),
 ])
 @pytest.mark.parametrize("which", ["medium", "odd"])
 def test_matches_reference_sql(spark, request, which, job, sql):

@@ -15,6 +15,7 @@ from oracle import assert_same_rows
     (state_totals.first_rows_state_totals, state_totals.FIRST_ROWS_SQL),
     (state_totals.state_totals_change, state_totals.CHANGE_SQL),
     (state_totals.state_totals_vs_census, state_totals.VERSUS_CENSUS_SQL),
+    (state_totals.state_totals_repeated_lines, state_totals.REPEATED_LINES_SQL),
     (geocode.county_locations_table, geocode.LOCATIONS_SQL),
     (geocode.backfill_county_coordinates, geocode.BACKFILL_SQL),
     (geocode.geocode_quality_report, geocode.QUALITY_SQL),

@@ -107,11 +107,14 @@ def versus_census(totals: DataFrame, states: DataFrame, dump: DataFrame) -> Data
     )
 
 
-def repeated_lines(totals: DataFrame) -> DataFrame:
-    """Loaded sheet lines that occur more than once (same year, state, price and CV), with
-    their number of copies; NULL CVs compare equal."""
-    return (totals.groupBy("year", "state_fips_code", "price", "cv")
-            .agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1))
+def repeated_lines(raw: DataFrame) -> DataFrame:
+    """Sheet lines whose fields (trimmed text) occur more than once, withheld ones
+    included, with their number of copies and of sheets holding them."""
+    fields = [strip_ws(c).alias(c) for c in ("year", "state_fips", "price", "cv")]
+    return (raw.select("source_file", *fields)
+            .groupBy("year", "state_fips", "price", "cv")
+            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("source_file").alias("sheets"))
+            .where(F.col("copies") > 1))
 
 
 # ----------------------------------------------------------------------------------------
@@ -170,8 +173,8 @@ def state_totals_vs_census(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_totals_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """State total lines loaded more than once, with their number of copies."""
-    return repeated_lines(load_totals(_lines(spark, folder)))
+    """State total sheet lines delivered more than once, with copies and sheets."""
+    return repeated_lines(read_table(spark, folder, "state_totals_raw"))
 
 
 # ----------------------------------------------------------------------------------------
@@ -233,5 +236,6 @@ VERSUS_CENSUS_SQL = f"""
     FROM sh FULL JOIN ce ON sh.state_alpha = ce.state_alpha AND sh.year = ce.year"""
 
 REPEATED_LINES_SQL = f"""
-    SELECT year, state_fips_code, price, cv, count(*) AS copies
-    FROM ({LOAD_SQL}) GROUP BY ALL HAVING count(*) > 1"""
+    SELECT {_t('year')} AS year, {_t('state_fips')} AS state_fips, {_t('price')} AS price, {_t('cv')} AS cv,
+           count(*) AS copies, count(DISTINCT source_file) AS sheets
+    FROM state_totals_raw GROUP BY 1, 2, 3, 4 HAVING count(*) > 1"""

@@ -13,9 +13,12 @@ weight itself as the estimate.
 Raking (:func:`rake`) adjusts those estimates within a state, year, statistic, domain and
 practice so that they also add up, per county, to the county's total for the statistic
 (its NOT SPECIFIED cell) less its disclosed categories: iterative proportional fitting,
-alternating county (row) and category (column) scaling. Each pass is two window sums: one
-over a county's withheld categories in the block, one over a category's withheld counties
-in the state; the lineage is cut by checkpoints every few passes.
+alternating county (row) and category (column) scaling. The withheld cells are shuffled
+once by block (state, year, statistic, domain, practice) and each block is fitted in its
+task with numpy (``applyInPandas``): a block holds one state's withheld counties times one
+domain's categories, so it stays small however large the dump is, and the passes need no
+further shuffles. Passes stop once every county total is met or the remaining gap no
+longer changes.
 
 Cells are distinct published rows: repeated dump rows count once. All work is grouped by
 state, year and statistic, so a state holding many rows is spread over many groups.
@@ -23,7 +26,9 @@ state, year and statistic, so a state holding many rows is spread over many grou
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestar.functions import parse_decimal, parse_int, starts_with_digit, strip_thousands, strip_ws
@@ -34,8 +39,9 @@ from harvestar.sources.tables import read_table
 WITHHELD = "(D)"
 CELL = ["state_fips_code", "year", "short_desc", "domain_desc", "domaincat_desc", "prodn_practice_desc"]
 BLOCK = ["state_fips_code", "year", "short_desc", "domain_desc", "prodn_practice_desc"]
-ITERATIONS = 20
-CHECKPOINT_EVERY = 5
+ITERATIONS = 50
+# Raking stops early once every county sum is this close (relative) to its target.
+TOLERANCE = 1e-9
 
 
 def county_cells(dump: DataFrame, counties: DataFrame) -> DataFrame:
@@ -105,7 +111,8 @@ def impute(dump: DataFrame, counties: DataFrame) -> DataFrame:
                       "weight_source", "weight", "state_value", "remainder")
 
 
-def rake(dump: DataFrame, counties: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+def rake(dump: DataFrame, counties: DataFrame, iterations: int = ITERATIONS,
+         tolerance: float = TOLERANCE) -> DataFrame:
     cells = county_cells(dump, counties).checkpoint(eager=True)
     seeds = impute(dump, counties).where(F.col("domaincat_desc") != ALL_CATEGORIES)
     disclosed = cells.where(F.col("value").isNotNull())
@@ -124,22 +131,75 @@ def rake(dump: DataFrame, counties: DataFrame, iterations: int = ITERATIONS) ->
                                               F.lit(0.0)))
          .drop("_county_total", "_county_parts")
          .withColumn("raked_value", F.col("seed_value")))
-    by_row = Window.partitionBy(*rows)
-    by_column = Window.partitionBy(*CELL)
-    for i in range(iterations):
-        row_sum = F.sum("raked_value").over(by_row)
-        x = x.withColumn("raked_value", F.when(F.col("row_target").isNotNull() & (row_sum > 0),
-                                               F.col("raked_value") * F.col("row_target") / row_sum)
-                         .otherwise(F.col("raked_value")))
-        column_sum = F.sum("raked_value").over(by_column)
-        x = x.withColumn("raked_value", F.when(F.col("column_target").isNotNull() & (column_sum > 0),
-                                               F.col("raked_value") * F.col("column_target") / column_sum)
-                         .otherwise(F.col("raked_value")))
-        if (i + 1) % CHECKPOINT_EVERY == 0:
-            x = x.checkpoint(eager=True)
-    return (x.withColumn("row_gap", F.sum("raked_value").over(by_row) - F.col("row_target"))
-            .select("state_fips_code", "county_code", "year", "short_desc", "domain_desc", "domaincat_desc",
-                    "prodn_practice_desc", "seed_value", "raked_value", "row_target", "column_target", "row_gap"))
+    out_schema = ", ".join([
+        "state_fips_code INT", "county_code INT", "year INT", "short_desc STRING", "domain_desc STRING",
+        "domaincat_desc STRING", "prodn_practice_desc STRING", "seed_value DOUBLE", "raked_value DOUBLE",
+        "row_target DOUBLE", "column_target DOUBLE", "row_gap DOUBLE"])
+    cols = [f.split(" ")[0] for f in out_schema.split(", ")]
+
+    def fit(batches):
+        for blocks in whole_blocks(batches, BLOCK):
+            yield rake_blocks(blocks, iterations, tolerance)[cols]
+
+    cells = x.select(*[c for c in cols if c not in ("raked_value", "row_gap")])
+    return (cells.repartition(*BLOCK).sortWithinPartitions(*BLOCK)
+            .mapInPandas(fit, out_schema))
+
+
+def whole_blocks(batches, keys):
+    """Regroups a partition's Arrow batches, sorted by ``keys``, into frames that hold
+    whole blocks: the last block of a batch is carried into the next one."""
+    carry = None
+    for batch in batches:
+        if carry is not None:
+            batch = pd.concat([carry, batch], ignore_index=True)
+        if batch.empty:
+            continue
+        last = batch[keys].iloc[-1]
+        in_last = (batch[keys].eq(last) | (batch[keys].isna() & last.isna())).all(axis=1)
+        carry = batch[in_last]
+        done = batch[~in_last]
+        if not done.empty:
+            yield done
+    if carry is not None and not carry.empty:
+        yield carry
+
+
+def rake_blocks(cells: pd.DataFrame, iterations: int = ITERATIONS, tolerance: float = TOLERANCE) -> pd.DataFrame:
+    """Iterative proportional fitting of the withheld cells of one or more blocks.
+
+    Alternates scaling each county's cells in a block to its row target and each
+    category's cells to its column target; a missing target leaves that side unscaled.
+    Blocks do not interact, so many are fitted at once. Stops when every row target is met
+    or the largest row gap no longer changes. Adds raked_value and row_gap."""
+    out = cells.copy()
+    x = out["seed_value"].to_numpy(dtype=float).copy()
+    row_idx = out.groupby(BLOCK + ["county_code"], sort=False, dropna=False).ngroup().to_numpy()
+    col_idx = out.groupby(BLOCK + ["domaincat_desc"], sort=False, dropna=False).ngroup().to_numpy()
+    row_target = out["row_target"].to_numpy(dtype=float)
+    col_target = out["column_target"].to_numpy(dtype=float)
+    has_row = ~np.isnan(row_target)
+    has_col = ~np.isnan(col_target)
+
+    def row_sums():
+        return np.bincount(row_idx, weights=x)[row_idx]
+
+    last_gap = None
+    for _ in range(iterations):
+        total = row_sums()
+        scale = has_row & (total > 0)
+        x[scale] = x[scale] * row_target[scale] / total[scale]
+        total = np.bincount(col_idx, weights=x)[col_idx]
+        scale = has_col & (total > 0)
+        x[scale] = x[scale] * col_target[scale] / total[scale]
+        gaps = np.abs(row_sums() - row_target)[has_row] / np.maximum(np.abs(row_target[has_row]), 1.0)
+        gap = float(gaps.max()) if gaps.size else 0.0
+        if gap <= tolerance or (last_gap is not None and abs(last_gap - gap) <= tolerance * max(1.0, gap)):
+            break
+        last_gap = gap
+    out["raked_value"] = x
+    out["row_gap"] = row_sums() - row_target
+    return out
 
 
 def impute_withheld_values(spark: SparkSession, folder: str) -> DataFrame:

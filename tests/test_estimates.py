@@ -138,3 +138,35 @@ def test_raking_meets_consistent_margins(spark):
         assert math.isclose(by_county[county], sum(v for (c, _), v in truth.items() if c == county), rel_tol=1e-6)
     for cat in ("A", "B", "C"):
         assert math.isclose(by_cat[f"SIZE: ({cat})"], sum(v for (_, k), v in truth.items() if k == cat), rel_tol=1e-6)
+
+
+def test_blocks_regroup_across_batches_and_fit_independently():
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(3)
+    # Made-up withheld cells of three blocks, sorted by block as the job sorts them.
+    rows = []
+    for state in (1, 2, 3):
+        for county in (1, 3, 5):
+            for cat in ("A", "B"):
+                rows.append((state, 2012, "S", "D", f"D: ({cat})", "ALL", county, float(rng.uniform(1, 5)),
+                             float(10 * county), float(20 + state)))
+    cells = pd.DataFrame(rows, columns=imputation.BLOCK[:1] + ["year", "short_desc", "domain_desc",
+                                                                "domaincat_desc", "prodn_practice_desc",
+                                                                "county_code", "seed_value", "row_target",
+                                                                "column_target"])
+    cells = cells.sort_values(imputation.BLOCK, kind="stable").reset_index(drop=True)
+    batches = [cells.iloc[i:i + 4] for i in range(0, len(cells), 4)]
+    regrouped = list(imputation.whole_blocks(iter(batches), imputation.BLOCK))
+    assert sum(len(b) for b in regrouped) == len(cells)
+    sizes = cells.groupby(imputation.BLOCK).size()
+    seen = set()
+    for frame in regrouped:
+        for key, size in frame.groupby(imputation.BLOCK).size().items():
+            assert key not in seen and size == sizes[key]
+            seen.add(key)
+    assert seen == set(sizes.index)
+    together = imputation.rake_blocks(cells).sort_index()
+    alone = pd.concat([imputation.rake_blocks(g) for _, g in cells.groupby("state_fips_code")]).sort_index()
+    assert np.allclose(together["raked_value"], alone["raked_value"], rtol=1e-6)

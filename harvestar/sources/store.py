@@ -64,6 +64,10 @@ class TableStore:
         """True when a step of a resumable job was marked done."""
         return any(n == step and k == "step" for n, _, k in self._commits())
 
+    def done_steps(self) -> list[str]:
+        """Steps marked done, in commit order."""
+        return [n for n, _, k in self._commits() if k == "step"]
+
     def mark_done(self, step: str) -> None:
         self._log(step, 0, "step")
 

@@ -124,9 +124,11 @@ def county_locations_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def backfill_job(counties: DataFrame, states: DataFrame, resolved: DataFrame, store: TableStore) -> DataFrame:
     """Stores the resolved places first (a re-run task must not resolve again), then writes
-    the updated county table as its next version."""
+    the updated county table as its next version; a store that holds a county table
+    already is updated in place of ``counties``."""
+    target = store.read("county_codes") if store.exists("county_codes") else counties
     store.replace(resolved, "resolved_places")
-    return store.replace(backfill(counties, states, store.read("resolved_places")), "county_codes")
+    return store.replace(backfill(target, states, store.read("resolved_places")), "county_codes")
 
 
 def backfill_county_coordinates(spark: SparkSession, folder: str) -> DataFrame:

@@ -186,10 +186,13 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 def load_daily_prices_job(spark: SparkSession, history: DataFrame, batches: DataFrame,
                           store: TableStore) -> DataFrame:
-    """Writes rejected delivery rows to the quarantine table and the upserted series as
-    the new version of the series table; returns the stored series."""
-    store.append(quarantine(batches), "daily_price_quarantine")
-    return store.replace(upsert_series(history, batches), "daily_prices")
+    """Writes the rejected delivery rows as the quarantine table and the upserted series as
+    the new version of the series table; returns the stored series. When the store holds a
+    series table already, the deliveries are upserted into it, so loading the same
+    deliveries again changes nothing."""
+    target = store.read("daily_prices") if store.exists("daily_prices") else history
+    store.replace(quarantine(batches), "daily_price_quarantine")
+    return store.replace(upsert_series(target, batches), "daily_prices")
 
 
 def load_daily_prices(spark: SparkSession, folder: str) -> DataFrame:

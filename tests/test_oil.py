@@ -52,3 +52,14 @@ def test_latest_delivery_wins_and_reload_changes_nothing(spark):
     assert {tuple(r) for r in twice.collect()} == {tuple(r) for r in once.collect()}
     reasons = sorted(r.reason for r in oil.quarantine(batches).collect())
     assert reasons == ["bad_day", "bad_price"]
+
+
+def test_load_job_rerun_changes_nothing(spark, small):
+    from harvestar.sources.store import TableStore
+    from harvestar.sources.tables import read_table
+    history, batches = read_table(spark, small, "oil_history"), read_table(spark, small, "oil_batches")
+    store = TableStore.fresh(spark, "test-oil-rerun")
+    first = sorted(map(tuple, oil.load_daily_prices_job(spark, history, batches, store).collect()))
+    quarantined = store.read("daily_price_quarantine").count()
+    second = sorted(map(tuple, oil.load_daily_prices_job(spark, history, batches, store).collect()))
+    assert first == second and store.read("daily_price_quarantine").count() == quarantined

@@ -71,3 +71,14 @@ def test_backfill_with_a_resolver_function(spark):
     got = {(r.state_fips_code, r.county_code): (r.latitude, r.longitude)
            for r in geocode.backfill(counties, states, resolved).collect()}
     assert got == {(1, 1): (10.0, 20.0), (1, 3): (10.0, 20.0), (1, 5): (3.0, 4.0), (9, 1): (None, None)}
+
+
+def test_backfill_job_rerun_changes_nothing(spark, small):
+    from harvestar.sources.store import TableStore
+    from harvestar.sources.tables import read_table
+    counties, states = read_table(spark, small, "county_codes"), read_table(spark, small, "state_codes")
+    resolved = geocode.chosen_replies(read_table(spark, small, "geocode_replies"))
+    store = TableStore.fresh(spark, "test-geocode-rerun")
+    first = sorted(map(tuple, geocode.backfill_job(counties, states, resolved, store).collect()))
+    second = sorted(map(tuple, geocode.backfill_job(counties, states, resolved, store).collect()))
+    assert first == second

@@ -45,3 +45,17 @@ def test_star_view_equals_direct_view(spark, small, level, match_state):
                                           inputs.industries(), level, states=inputs.states(),
                                           counties=inputs.counties, match_state=match_state)
     assert star.collect() == direct.collect()
+
+
+def test_lookups_rerun_keeps_ids_and_adds_nothing(spark, medium):
+    from harvestar.sources.tables import read_table
+    dump = read_table(spark, medium, "census_dump")
+    first = census.extract_dimensions(dump).checkpoint(eager=True)
+    census.check_unique_ids(first)
+    again = census.extract_dimensions(dump, first)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+    half = census.extract_dimensions(dump.where("year < '2007'")).checkpoint(eager=True)
+    grown = census.extract_dimensions(dump, half).checkpoint(eager=True)
+    census.check_unique_ids(grown)
+    assert {tuple(r) for r in half.collect()} <= {tuple(r) for r in grown.collect()}
+    assert grown.count() == first.count()

@@ -56,6 +56,31 @@ def forecast(series: DataFrame, horizon: int = HORIZON, lookback: int = LOOKBACK
                       "last_day", "last_price", "slope", "points")
 
 
+def backtest(series: DataFrame, horizon: int = HORIZON, lookback: int = LOOKBACK, z: float = Z) -> DataFrame:
+    """Held-out accuracy per series: the last ``horizon`` stored days are held out, the rest
+    is forecast, and the h-th forecast is compared with the h-th held-out day. Reports the
+    mean absolute error of the forecast and of repeating the last price, and the share of
+    held-out prices inside the band."""
+    recent = Window.partitionBy("series").orderBy(F.col("day").desc())
+    ranked = series.withColumn("_back", F.row_number().over(recent))
+    train = ranked.where(F.col("_back") > horizon).drop("_back")
+    held = ranked.where(F.col("_back") <= horizon).select(
+        "series", (F.lit(horizon + 1) - F.col("_back")).cast("int").alias("horizon"),
+        F.col("price").alias("actual"))
+    predicted = forecast(train, horizon=horizon, lookback=lookback, z=z)
+    both = predicted.join(held, ["series", "horizon"])
+    return (both.groupBy("series")
+            .agg(F.count(F.lit(1)).alias("held_out_days"),
+                 F.avg(F.abs(F.col("forecast_price") - F.col("actual"))).alias("mae"),
+                 F.avg(F.abs(F.col("last_price") - F.col("actual"))).alias("last_value_mae"),
+                 F.avg(F.col("actual").between(F.col("lower"), F.col("upper")).cast("double")).alias("coverage")))
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the daily price forecast for every stored series."""
+    return backtest(oil.stored_series(spark, folder))
+
+
 def forecast_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts every stored series, as the daily price load leaves them."""
     return forecast(oil.stored_series(spark, folder))

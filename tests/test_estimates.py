@@ -50,6 +50,22 @@ def test_forecast_beats_last_value_on_held_out_trending_days(spark):
     assert inside >= 4
 
 
+def test_backtest_scores_held_out_days(spark):
+    # A made-up noisy trending series.
+    rng = random.Random(11)
+    days = _weekdays(datetime.date(2011, 1, 3), 300)
+    rows = [("s", d, 30.0 + 0.2 * i + rng.gauss(0, 0.3)) for i, d in enumerate(days)]
+    series = spark.createDataFrame(rows, "series STRING, day DATE, price DOUBLE")
+    got = forecast.backtest(series, horizon=5).collect()
+    assert len(got) == 1 and got[0].held_out_days == 5
+    assert got[0].mae < got[0].last_value_mae
+    held = rows[-5:]
+    train = spark.createDataFrame(rows[:-5], "series STRING, day DATE, price DOUBLE")
+    fc = {r.horizon: r.forecast_price for r in forecast.forecast(train, horizon=5).collect()}
+    want = sum(abs(fc[h + 1] - p) for h, (_, _, p) in enumerate(held)) / 5
+    assert math.isclose(got[0].mae, want, rel_tol=1e-9)
+
+
 def _brute_force_match(categories, industries):
     stop = set(industry_match.STOP_WORDS)
 

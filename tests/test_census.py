@@ -59,3 +59,15 @@ def test_lookups_rerun_keeps_ids_and_adds_nothing(spark, medium):
     census.check_unique_ids(grown)
     assert {tuple(r) for r in half.collect()} <= {tuple(r) for r in grown.collect()}
     assert grown.count() == first.count()
+
+
+def test_state_view_plan_pushes_filters_and_broadcasts(spark, medium):
+    df = census.crop_totals_state_view(spark, medium)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    formatted = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "EqualTo(agg_level_desc,STATE)" in formatted
+    dump_schemas = [line for line in formatted.splitlines() if line.startswith("ReadSchema") and "short_desc" in line]
+    assert dump_schemas and all("source_desc" not in line and "commodity_desc" not in line for line in dump_schemas)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan

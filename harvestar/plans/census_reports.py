@@ -67,19 +67,24 @@ def state_share(dump: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def reconciliation(dump: DataFrame, counties: DataFrame) -> DataFrame:
+    """County sums against state values per state, year, statistic, category and practice.
+
+    Both sides share the key, so one pass over the kept state and county rows and one
+    aggregation with conditional sums give every key found on either side, without a
+    join."""
     key = ["state_fips_code", "year", "short_desc", "domaincat_desc", "prodn_practice_desc"]
-    cols = [F.col("_state").alias("state_fips_code"), F.col("_year").alias("year"),
-            "short_desc", "domaincat_desc", "prodn_practice_desc"]
-    cty = (kept_rows(dump, COUNTY, counties).groupBy(*cols)
-           .agg(F.sum("_value").alias("county_sum"), F.count(F.lit(1)).alias("counties")))
-    st = kept_rows(dump, STATE).groupBy(*cols).agg(F.sum("_value").alias("state_value"))
-    both = cty.join(st, key, "full")
-    counted = F.coalesce(F.col("counties"), F.lit(0))
+    rows = census.kept_rows_all_levels(dump, counties).where(F.col("level").isin(STATE, COUNTY))
+    is_county = F.col("level") == COUNTY
+    both = (rows.groupBy(F.col("_state").alias("state_fips_code"), F.col("_year").alias("year"),
+                         "short_desc", "domaincat_desc", "prodn_practice_desc")
+            .agg(F.sum(F.when(is_county, F.col("_value"))).alias("county_sum"),
+                 F.count(F.when(is_county, 1)).alias("counties"),
+                 F.sum(F.when(~is_county, F.col("_value"))).alias("state_value")))
     status = (F.when(F.col("state_value").isNull(), "no_state")
-              .when(counted == 0, "no_county")
+              .when(F.col("counties") == 0, "no_county")
               .when(F.col("county_sum") > F.col("state_value") + 0.5, "over")
               .otherwise("ok"))
-    return both.select(*key, "county_sum", counted.alias("counties"), "state_value", status.alias("status"))
+    return both.select(*key, "county_sum", "counties", "state_value", status.alias("status"))
 
 
 def county_receipts(dump: DataFrame, counties: DataFrame) -> DataFrame:

@@ -181,15 +181,15 @@ def kept_rows(dump: DataFrame, level: str, counties: DataFrame | None = None) ->
     return rows
 
 
-def kept_rows_all_levels(dump: DataFrame, counties: DataFrame) -> DataFrame:
+def kept_rows_all_levels(dump: DataFrame, counties: DataFrame | None) -> DataFrame:
     """The rows that the national, state and county loads keep, from one pass over the
     dump, with ``level``. Same rules as :func:`kept_rows`; the county check is a left join
-    to the broadcast county list, so rows of other levels pass through it unmatched."""
-    known = counties.select(F.col("state_fips_code").alias("_state"), F.col("county_code").alias("_county"),
-                            F.lit(True).alias("_known")).distinct()
+    to the broadcast county list, so rows of other levels pass through it unmatched.
+    Without ``counties`` only national and state rows are kept."""
+    levels = LEVELS if counties is not None else (NATIONAL, STATE)
     is_county = F.col("agg_level_desc") == COUNTY
     rows = (
-        dump.where(F.col("agg_level_desc").isin(*LEVELS))
+        dump.where(F.col("agg_level_desc").isin(*levels))
         .where(starts_with_digit("value") & starts_with_digit("cv_percent"))
         .withColumns({
             "_value": parse_decimal(strip_thousands("value")),
@@ -199,9 +199,12 @@ def kept_rows_all_levels(dump: DataFrame, counties: DataFrame) -> DataFrame:
             "_county": F.when(is_county & starts_with_digit("county_code"), parse_int("county_code")),
         })
         .where(F.col("_value").isNotNull() & F.col("_cv").isNotNull())
-        .join(sized_broadcast(known), ["_state", "_county"], "left")
-        .where(~is_county | F.col("_known").isNotNull())
     )
+    if counties is not None:
+        known = counties.select(F.col("state_fips_code").alias("_state"), F.col("county_code").alias("_county"),
+                                F.lit(True).alias("_known")).distinct()
+        rows = (rows.join(sized_broadcast(known), ["_state", "_county"], "left")
+                .where(~is_county | F.col("_known").isNotNull()))
     return rows.withColumn("level", F.col("agg_level_desc"))
 
 

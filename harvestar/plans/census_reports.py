@@ -49,14 +49,20 @@ def _all_crops(rows: DataFrame) -> DataFrame:
 
 
 def state_share(dump: DataFrame, states: DataFrame) -> DataFrame:
+    """Each state's receipts as a share of the national value per year, category and
+    practice. One pass over the national and state rows and one aggregation; the state and
+    national parts of that (small, checkpointed) aggregate are then joined."""
     key = ["year", "domaincat_desc", "prodn_practice_desc"]
-    st = (_receipts(kept_rows(dump, STATE))
-          .groupBy(F.col("_state").alias("state_fips_code"), F.col("_year").alias("year"),
-                   "domaincat_desc", "prodn_practice_desc")
-          .agg(F.sum("_value").alias("state_value")))
-    nat = (_receipts(kept_rows(dump, NATIONAL))
-           .groupBy(F.col("_year").alias("year"), "domaincat_desc", "prodn_practice_desc")
-           .agg(F.sum("_value").alias("national_value")))
+    sums = (_receipts(census.kept_rows_all_levels(dump, None))
+            .groupBy("level", F.col("_state").alias("state_fips_code"), F.col("_year").alias("year"),
+                     "domaincat_desc", "prodn_practice_desc")
+            .agg(F.sum("_value").alias("total"))
+            # Small (one row per level, state, year, category and practice); stored once so
+            # that both sides read it instead of scanning the dump twice.
+            .checkpoint(eager=True))
+    st = sums.where(F.col("level") == STATE).select("state_fips_code", *key, F.col("total").alias("state_value"))
+    nat = (sums.where(F.col("level") == NATIONAL)
+           .groupBy(*key).agg(F.sum("total").alias("national_value")))
     return (
         st.join(nat, key, "left")
         .join(sized_broadcast(states.select("state_fips_code", "state_alpha")), "state_fips_code")

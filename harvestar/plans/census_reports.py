@@ -226,14 +226,11 @@ def approx_categories(dump: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_quantiles(dump: DataFrame, counties: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Greenwald-Khanna style sketches per level and year: rank error at most 1/accuracy
-    of the facts; the values returned are present among them."""
-    parts = []
-    for level in census.LEVELS:
-        rows = _receipts(kept_rows(dump, level, counties if level == COUNTY else None))
-        parts.append(rows.select(F.lit(level).alias("agg_level_desc"), F.col("_year").alias("year"),
-                                 F.col("_value").alias("value")))
-    facts = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Greenwald-Khanna style sketches per level and year over one pass of the dump: rank
+    error at most 1/accuracy of the facts; the values returned are present among them."""
+    facts = (_receipts(census.kept_rows_all_levels(dump, counties))
+             .select(F.col("level").alias("agg_level_desc"), F.col("_year").alias("year"),
+                     F.col("_value").alias("value")))
     q = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
     return (facts.groupBy("agg_level_desc", "year")
             .agg(F.count(F.lit(1)).alias("facts"), q.alias("q"))

@@ -75,3 +75,30 @@ def test_county_facts_in_many_batches(spark, small):
         census.extract_dimensions(dump), census.COUNTY), census.extract_dimensions(dump))
     assert sorted(map(tuple, got.drop("id").collect())) == sorted(map(tuple, want.drop("id").collect()))
     assert got.select("id").distinct().count() == got.count()
+
+
+def test_arrival_counts_continue_across_a_restart(spark, small):
+    batches = read_table(spark, small, "oil_batches")
+    first, rest = _split(spark, batches, "batch_id", 4)
+    store = TableStore.fresh(spark, "test-stream-arrivals")
+    arrival_monitor.run(spark, stream_folder(spark, first, batches.schema, files_per_batch=1), store)
+    spark.read.parquet(rest).write.mode("append").parquet(first)
+    got = arrival_monitor.run(spark, stream_folder(spark, first, batches.schema, files_per_batch=1), store)
+    once = arrival_monitor.run(spark, stream_folder(spark, first, batches.schema),
+                               TableStore.fresh(spark, "test-stream-arrivals-once"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, once.collect()))
+    assert got.agg(F.sum("lines")).collect()[0][0] == batches.count()
+
+
+def test_state_totals_stream_restart_appends_each_line_once(spark, small):
+    lines = read_table(spark, small, "state_totals_raw")
+    first, rest = _split(spark, lines, "source_file", 4)
+    store = TableStore.fresh(spark, "test-stream-totals")
+    totals_stream.run(spark, stream_folder(spark, first, lines.schema, files_per_batch=1), store)
+    spark.read.parquet(rest).write.mode("append").parquet(first)
+    got = totals_stream.run(spark, stream_folder(spark, first, lines.schema, files_per_batch=1), store)
+    # Started again with nothing new, it adds nothing.
+    again = totals_stream.run(spark, stream_folder(spark, first, lines.schema, files_per_batch=1), store)
+    want = state_totals.load_totals(state_totals.fields_by_position(lines))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert again.count() == got.count()

@@ -33,12 +33,11 @@ def with_source_row_id(df: DataFrame, col: str = "row_id", file_numbers: DataFra
     """
     file_count = len(df.inputFiles())
     if file_numbers is None:
-        files = (
-            source_files(df).withColumnRenamed("file_path", "_file")
-            .withColumn("_file_no", F.dense_rank().over(_file_order()) - 1)
-        )
-    else:
-        files = file_numbers.select(F.col("file_path").alias("_file"), F.col("file_id").alias("_file_no"))
+        # One row per input file: numbered on the driver, which lists the files anyway.
+        paths = [r.file_path for r in source_files(df).orderBy("file_path").collect()]
+        file_numbers = df.sparkSession.createDataFrame(list(zip(paths, range(len(paths)))),
+                                                       "file_path STRING, file_id INT")
+    files = file_numbers.select(F.col("file_path").alias("_file"), F.col("file_id").alias("_file_no"))
     if file_count <= 100_000:
         files = F.broadcast(files)
     return (
@@ -49,9 +48,3 @@ def with_source_row_id(df: DataFrame, col: str = "row_id", file_numbers: DataFra
         .drop("_file", "_file_no", "_row_index")
     )
 
-
-def _file_order():
-    from pyspark.sql import Window
-
-    # One row per input file: the ordering runs over the file list, not over data rows.
-    return Window.orderBy("_file")

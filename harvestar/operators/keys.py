@@ -18,10 +18,11 @@ BROADCAST_ROWS = 2_000_000
 SMALL_ID_SET = 100_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """True when a count shows ``df`` has at most ``max_rows`` rows. Call it on stored or
-    checkpointed lookups, where the count is cheap."""
-    return df.count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when a count shows ``df`` has at most ``max_rows`` rows (default
+    ``BROADCAST_ROWS``). Call it on stored or checkpointed lookups, where the count is
+    cheap."""
+    return df.count() <= (BROADCAST_ROWS if max_rows is None else max_rows)
 
 
 def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
@@ -29,7 +30,7 @@ def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Marks ``df`` for broadcast when a count shows it has at most ``max_rows`` rows;
     otherwise the planner keeps a shuffle join."""
     return broadcast_if(df, fits_broadcast(df, max_rows))

@@ -84,3 +84,22 @@ def test_first_rows_zero_means_all(spark):
     df = spark.createDataFrame([(i,) for i in range(5)], "k INT")
     assert first_rows(df, [F.col("k")], 0).count() == 5
     assert [r.k for r in first_rows(df, [F.col("k").desc()], 2).collect()] == [4, 3]
+
+
+def test_results_hold_when_lookups_are_too_large_to_broadcast(spark, small):
+    from oracle import assert_same_rows
+    from harvestar.operators import keys
+    from harvestar.plans import census_reports as cr
+    old_limit, old_auto = keys.BROADCAST_ROWS, spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    keys.BROADCAST_ROWS = 0
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        view = census.crop_totals_county_view(spark, small)
+        plan = view._jdf.queryExecution().executedPlan().toString()
+        assert_same_rows(view, small, census.CROP_TOTALS_COUNTY_SQL, drop=("id",))
+        assert_same_rows(cr.census_duplicate_rows(spark, small), small, cr.DUPLICATE_ROWS_SQL)
+        assert_same_rows(census.normalize_state_facts(spark, small), small, census.STATE_FACTS_SQL, drop=("id",))
+    finally:
+        keys.BROADCAST_ROWS = old_limit
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old_auto)
+    assert "BroadcastHashJoin" not in plan or "SortMergeJoin" in plan

@@ -28,3 +28,10 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
     again with the same checkpoint, it continues after the last committed batch."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+
+
+def start_stream(writer, checkpoint: str, interval: str = "1 minute"):
+    """Starts a streaming write that keeps running, one micro-batch per ``interval``, and
+    returns its query handle (stop it with ``query.stop()``). Restarted with the same
+    checkpoint, it continues after the last committed batch."""
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=interval).start()

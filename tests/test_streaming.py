@@ -102,3 +102,22 @@ def test_state_totals_stream_restart_appends_each_line_once(spark, small):
     want = state_totals.load_totals(state_totals.fields_by_position(lines))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert again.count() == got.count()
+
+
+def test_continuous_start_processes_and_stops(spark, small):
+    from harvestar.streaming.source import start_stream
+    batches = read_table(spark, small, "oil_batches")
+    history = read_table(spark, small, "oil_history")
+    folder = fresh_folder(spark, "test-continuous")
+    batches.write.parquet(folder)
+    store = TableStore.fresh(spark, "test-stream-continuous")
+    writer = stream_folder(spark, folder, batches.schema).writeStream.foreachBatch(
+        lambda df, i: daily_prices.apply_batch(store, history, df, i))
+    query = start_stream(writer, f"{store.root}/_checkpoint", "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = daily_prices.stored_series(store, history)
+    want = oil.upsert_series(history, batches)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

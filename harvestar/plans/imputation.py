@@ -5,10 +5,12 @@ practice. The state publishes the group's total; the counties that were disclose
 for part of it, and the remainder belongs to the withheld counties.
 
 Imputation (:func:`impute`) splits each group's remainder over its withheld counties in
-proportion to a weight: the county's own disclosed value for the same cell in other census
-years, else its mean disclosed value over the other categories of the same domain in that
-year (neighbouring categories), else 1. Groups without a published state value take the
-weight itself as the estimate.
+proportion to a weight of one source per group: the counties' mean share of the state value
+for the same cell in other census years when any withheld county of the group has one, else their
+mean disclosed values over the other categories of the same domain in that year
+(neighbouring categories), else an equal split; a county lacking the group's source takes
+the group's mean weight. Groups without a published state value take the weight itself as
+the estimate.
 
 Raking (:func:`rake`) adjusts those estimates within a state, year, statistic, domain and
 practice so that they also add up, per county, to the county's total for the statistic
@@ -79,26 +81,42 @@ def impute(dump: DataFrame, counties: DataFrame) -> DataFrame:
     disclosed = cells.where(F.col("value").isNotNull())
     withheld = cells.where(F.col("withheld")).drop("value", "withheld").distinct()
 
+    states = state_cells(dump)
     remainder = (disclosed.groupBy(*CELL).agg(F.sum("value").alias("disclosed"))
-                 .join(state_cells(dump), CELL, "right")
+                 .join(states, CELL, "right")
                  .select(*CELL, "state_value",
                          F.greatest(F.col("state_value") - F.coalesce("disclosed", F.lit(0.0)), F.lit(0.0))
                          .alias("remainder")))
     series_key = ["state_fips_code", "county_code", "short_desc", "domain_desc", "domaincat_desc",
                   "prodn_practice_desc"]
-    history = (disclosed.groupBy(*series_key)
-               .agg(F.sum("value").alias("_hist_sum"), F.count(F.lit(1)).alias("_hist_n")))
+    # The county's share of the published state value in each other year, averaged: shares
+    # do not depend on how the totals grew between censuses.
+    history = (disclosed.join(states, CELL)
+               .where(F.col("state_value") > 0)
+               .groupBy(*series_key)
+               .agg(F.sum(F.col("value") / F.col("state_value")).alias("_hist_sum"),
+                    F.count(F.lit(1)).alias("_hist_n")))
     neighbour_key = ["state_fips_code", "county_code", "year", "short_desc", "domain_desc", "prodn_practice_desc"]
     neighbours = (disclosed.where(F.col("domaincat_desc") != ALL_CATEGORIES).groupBy(*neighbour_key)
                   .agg(F.avg("value").alias("_neighbour")))
-    weighted = (
+    signals = (
         withheld.join(history, series_key, "left").join(neighbours, neighbour_key, "left")
         # The withheld cell's own year is not in its history (it was not disclosed).
-        .withColumn("_history", F.col("_hist_sum") / F.col("_hist_n"))
-        .withColumn("weight_source", F.when(F.col("_history") > 0, "county_history")
-                    .when(F.col("_neighbour") > 0, "neighbour_categories").otherwise("equal"))
-        .withColumn("weight", F.when(F.col("_history") > 0, F.col("_history"))
-                    .when(F.col("_neighbour") > 0, F.col("_neighbour")).otherwise(F.lit(1.0)))
+        .withColumn("_history", F.when(F.col("_hist_sum") > 0, F.col("_hist_sum") / F.col("_hist_n")))
+        .withColumn("_neighbour", F.when(F.col("_neighbour") > 0, F.col("_neighbour")))
+    )
+    # One weight source per group, so that weights of one scale are compared: history when
+    # any withheld county of the group has it, else neighbouring categories, else equal.
+    # A county without the group's source takes the group's mean weight of that source.
+    groups = signals.groupBy(*CELL).agg(F.avg("_history").alias("_g_history"),
+                                        F.avg("_neighbour").alias("_g_neighbour"))
+    weighted = (
+        signals.join(groups, CELL)
+        .withColumn("weight_source", F.when(F.col("_g_history").isNotNull(), "county_history")
+                    .when(F.col("_g_neighbour").isNotNull(), "neighbour_categories").otherwise("equal"))
+        .withColumn("weight", F.when(F.col("_g_history").isNotNull(), F.coalesce("_history", "_g_history"))
+                    .when(F.col("_g_neighbour").isNotNull(), F.coalesce("_neighbour", "_g_neighbour"))
+                    .otherwise(F.lit(1.0)))
     )
     totals = weighted.groupBy(*CELL).agg(F.sum("weight").alias("_weight_sum"))
     out = weighted.join(totals, CELL).join(remainder, CELL, "left")

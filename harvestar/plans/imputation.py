@@ -9,8 +9,10 @@ proportion to a weight of one source per group: the counties' mean share of the
 for the same cell in other census years when any withheld county of the group has one, else their
 mean disclosed values over the other categories of the same domain in that year
 (neighbouring categories), else an equal split; a county lacking the group's source takes
-the group's mean weight. Groups without a published state value take the weight itself as
-the estimate.
+the group's mean weight. The weighted shares are blended with the equal share by how much
+county shares persist from one census to the next in the data (their correlation), so weak
+signals fall back toward an equal split. Groups without a published state value take the
+weight itself as the estimate.
 
 Raking (:func:`rake`) adjusts those estimates within a state, year, statistic, domain and
 practice so that they also add up, per county, to the county's total for the statistic
@@ -76,6 +78,21 @@ def state_cells(dump: DataFrame) -> DataFrame:
     )
 
 
+def share_persistence(disclosed: DataFrame, states: DataFrame) -> float:
+    """Correlation, clipped to [0, 1], between a county's share of the state value in one
+    census year and in the previous year it reports, over all disclosed county cells."""
+    from pyspark.sql import Window
+
+    shares = (disclosed.join(states, CELL).where(F.col("state_value") > 0)
+              .select("state_fips_code", "county_code", "year", "short_desc", "domain_desc", "domaincat_desc",
+                      "prodn_practice_desc", (F.col("value") / F.col("state_value")).alias("share")))
+    series = Window.partitionBy("state_fips_code", "county_code", "short_desc", "domain_desc",
+                                "domaincat_desc", "prodn_practice_desc").orderBy("year")
+    pairs = shares.withColumn("_prev", F.lag("share").over(series)).where(F.col("_prev").isNotNull())
+    found = pairs.agg(F.corr("share", "_prev")).collect()[0][0]
+    return min(max(found or 0.0, 0.0), 1.0)
+
+
 def impute(dump: DataFrame, counties: DataFrame) -> DataFrame:
     cells = county_cells(dump, counties).checkpoint(eager=True)
     disclosed = cells.where(F.col("value").isNotNull())
@@ -118,9 +135,13 @@ def impute(dump: DataFrame, counties: DataFrame) -> DataFrame:
                     .when(F.col("_g_neighbour").isNotNull(), F.coalesce("_neighbour", "_g_neighbour"))
                     .otherwise(F.lit(1.0)))
     )
-    totals = weighted.groupBy(*CELL).agg(F.sum("weight").alias("_weight_sum"))
+    totals = weighted.groupBy(*CELL).agg(F.sum("weight").alias("_weight_sum"), F.count(F.lit(1)).alias("_n"))
     out = weighted.join(totals, CELL).join(remainder, CELL, "left")
-    estimate = (F.when(F.col("state_value").isNotNull(), F.col("remainder") * F.col("weight") / F.col("_weight_sum"))
+    # Weighted shares are blended with the equal share by how much county shares persist
+    # in these tables (0: equal split, 1: weights only).
+    trust = share_persistence(disclosed, states)
+    share = F.lit(trust) * F.col("weight") / F.col("_weight_sum") + F.lit(1.0 - trust) / F.col("_n")
+    estimate = (F.when(F.col("state_value").isNotNull(), F.col("remainder") * share)
                 .when(F.col("weight_source") != "equal", F.col("weight")))
     method = (F.when(F.col("state_value").isNotNull(), "state_remainder")
               .when(F.col("weight_source") != "equal", F.col("weight_source")).otherwise("none"))

@@ -186,3 +186,27 @@ def test_blocks_regroup_across_batches_and_fit_independently():
     together = imputation.rake_blocks(cells).sort_index()
     alone = pd.concat([imputation.rake_blocks(g) for _, g in cells.groupby("state_fips_code")]).sort_index()
     assert np.allclose(together["raked_value"], alone["raked_value"], rtol=1e-6)
+
+
+def test_imputation_on_hidden_cells_is_no_worse_than_an_equal_split(spark, medium):
+    dump = read_table(spark, medium, "census_dump")
+    counties = read_table(spark, medium, "county_codes")
+    # Test input made from the tables: one in eight disclosed county values is hidden as withheld.
+    digits = F.translate("value", ",", "")
+    hide = ((F.col("agg_level_desc") == "COUNTY") & digits.rlike(r"^[0-9]+(\.[0-9]*)?$")
+            & (F.abs(F.xxhash64(*imputation.CELL, "county_code")) % 8 == 0))
+    masked = dump.withColumn("_true", F.when(hide, digits.try_cast("double"))) \
+        .withColumn("value", F.when(hide, F.lit("(D)")).otherwise(F.col("value")))
+    truth = (masked.where(F.col("_true").isNotNull())
+             .select(F.col("state_fips_code").try_cast("int").alias("state_fips_code"),
+                     F.col("county_code").try_cast("int").alias("county_code"),
+                     F.col("year").try_cast("int").alias("year"), "short_desc", "domain_desc", "domaincat_desc",
+                     "prodn_practice_desc", F.col("_true").alias("truth")).distinct())
+    est = imputation.impute(masked.drop("_true"), counties).where(F.col("method") == "state_remainder")
+    sizes = est.groupBy(*imputation.CELL).agg(F.count(F.lit(1)).alias("n"))
+    scored = (est.join(truth, imputation.CELL + ["county_code"]).join(sizes, imputation.CELL)
+              .agg(F.count(F.lit(1)).alias("cells"),
+                   F.avg(F.abs(F.col("imputed_value") - F.col("truth"))).alias("model"),
+                   F.avg(F.abs(F.col("remainder") / F.col("n") - F.col("truth"))).alias("equal"))).collect()[0]
+    assert scored.cells > 100
+    assert scored.model <= scored.equal * (1 + 1e-9)

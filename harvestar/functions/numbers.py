@@ -2,7 +2,8 @@
 
 Casting text straight to a number is too lenient for publisher data (Java reads ``12d`` as
 12.0), and throws under ANSI mode. These expressions first test the whole text against a
-pattern and only then cast, so text that is not a number gives NULL.
+pattern and only then cast, so text that is not a number gives NULL. Patterns end in ``\\z``,
+as ``$`` would also match before a final line break.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

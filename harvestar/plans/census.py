@@ -142,7 +142,7 @@ def extract_districts(dump: DataFrame) -> DataFrame:
         .select("asd_code", "asd_desc").distinct()
     )
     return (
-        pairs.where(F.col("asd_code").rlike("^[0-9]+$"))
+        pairs.where(F.col("asd_code").rlike(r"^[0-9]+\z"))
         .select(F.col("asd_code").try_cast("int").alias("asd_code"),
                 F.col("asd_desc").alias("asd_description"))
         .where(F.col("asd_code").isNotNull())

@@ -255,7 +255,7 @@ def district_name_variants(dump: DataFrame) -> DataFrame:
 
     Codes are read as extract_districts reads them (non-blank, all digits, as integers), so
     ``03`` and ``3`` are one district; names compare as exact text."""
-    pairs = (dump.where(F.col("asd_code").rlike("^[0-9]+$"))
+    pairs = (dump.where(F.col("asd_code").rlike(r"^[0-9]+\z"))
              .select(parse_int("state_fips_code").alias("state_fips_code"),
                      F.col("asd_code").try_cast("int").alias("asd_code"),
                      F.col("asd_code").alias("_code_text"), "asd_desc")

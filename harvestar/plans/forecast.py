@@ -1,11 +1,10 @@
 """Forecasts of each petroleum series for its next trading days.
 
-Model: a linear trend fitted by least squares to the series' last ``lookback`` stored
-prices (by position, so calendar gaps do not matter), anchored at the last price:
-``last_price + slope * h`` for the h-th next weekday. The band is the fit's residual
-standard deviation times ``z * sqrt(h)``. Everything is aggregation per series: after the
-upsert a series has one row per trading day, so its window and fit see at most
-``lookback`` rows.
+Model: a linear trend fitted by weighted least squares to the whole stored series (by
+position, so calendar gaps do not matter), where a price's weight halves every ``half_life``
+trading days, anchored at the last price: ``last_price + slope * h`` for the h-th next weekday.
+The band is the fit's residual standard deviation times ``z * sqrt(h)``. Everything is
+aggregation per series; after the upsert a series has one row per trading day.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 
 from harvestar.plans import oil
 
-LOOKBACK = 60
+# A price counts half as much as one so many trading days later.
+HALF_LIFE = 20.0
 HORIZON = 5
 Z = 1.96
 
@@ -27,26 +27,24 @@ def next_weekdays(last_day, horizon: int):
     return F.slice(weekdays, 1, horizon)
 
 
-def forecast(series: DataFrame, horizon: int = HORIZON, lookback: int = LOOKBACK, z: float = Z) -> DataFrame:
-    recent = Window.partitionBy("series").orderBy(F.col("day").desc())
-    tail = (series.withColumn("_back", F.row_number().over(recent) - 1)
-            .where(F.col("_back") < lookback)
-            .withColumn("_t", -F.col("_back").cast("double")))
-    fit = tail.groupBy("series").agg(
-        F.count(F.lit(1)).alias("points"),
-        F.max("day").alias("last_day"),
-        F.max_by("price", "day").alias("last_price"),
-        F.coalesce(F.regr_slope("price", "_t"), F.lit(0.0)).alias("slope"),
-        F.regr_intercept("price", "_t").alias("_intercept"),
-        F.collect_list(F.struct("_t", "price")).alias("_points"),
-    )
-    # Residual spread of the fit, from the (at most ``lookback``) points of each series.
-    residuals = F.aggregate(
-        F.col("_points"), F.lit(0.0),
-        lambda acc, p: acc + F.pow(p["price"] - (F.coalesce(F.col("_intercept"), F.col("last_price"))
-                                                   + F.col("slope") * p["_t"]), 2))
-    fit = fit.withColumn("_sigma", F.when(F.col("points") > 2, F.sqrt(residuals / (F.col("points") - 2)))
-                         .otherwise(F.lit(0.0))).drop("_points", "_intercept")
+def forecast(series: DataFrame, horizon: int = HORIZON, half_life: float = HALF_LIFE, z: float = Z) -> DataFrame:
+    latest = series.groupBy("series").agg(F.count(F.lit(1)).alias("points"), F.max("day").alias("last_day"),
+                                          F.max_by("price", "day").alias("last_price"))
+    back = F.row_number().over(Window.partitionBy("series").orderBy(F.col("day").desc())) - 1
+    # Weighted sums of time and price, both counted from the last price.
+    w, t, p = F.col("_w"), F.col("_t"), F.col("_p")
+    sums = (series.withColumn("_t", -back.cast("double")).join(latest, "series")
+            .withColumn("_w", F.pow(F.lit(0.5), -t / half_life)).withColumn("_p", F.col("price") - F.col("last_price"))
+            .groupBy("series", "points", "last_day", "last_price")
+            .agg(*[F.sum(x).alias(name) for name, x in (("w", w), ("wt", w * t), ("wp", w * p), ("wtt", w * t * t),
+                                                        ("wtp", w * t * p), ("wpp", w * p * p))]))
+    spread_t = F.col("w") * F.col("wtt") - F.col("wt") * F.col("wt")
+    slope = F.when(spread_t > 0, (F.col("w") * F.col("wtp") - F.col("wt") * F.col("wp")) / spread_t).otherwise(F.lit(0.0))
+    variance = (F.col("wpp") - F.col("_intercept") * F.col("wp") - F.col("slope") * F.col("wtp")) / F.col("w")
+    fit = (sums.withColumn("slope", slope)
+           .withColumn("_intercept", (F.col("wp") - F.col("slope") * F.col("wt")) / F.col("w"))
+           .withColumn("_sigma", F.when(F.col("points") > 2, F.sqrt(F.greatest(variance, F.lit(0.0)))).otherwise(F.lit(0.0)))
+           .select("series", "points", "last_day", "last_price", "slope", "_sigma"))
     steps = F.posexplode(next_weekdays(F.col("last_day"), horizon)).alias("_h", "forecast_day")
     out = fit.select("*", steps).withColumn("horizon", (F.col("_h") + 1).cast("int"))
     point = F.col("last_price") + F.col("slope") * F.col("horizon")
@@ -56,7 +54,7 @@ def forecast(series: DataFrame, horizon: int = HORIZON, lookback: int = LOOKBACK
                       "last_day", "last_price", "slope", "points")
 
 
-def backtest(series: DataFrame, horizon: int = HORIZON, lookback: int = LOOKBACK, z: float = Z) -> DataFrame:
+def backtest(series: DataFrame, horizon: int = HORIZON, half_life: float = HALF_LIFE, z: float = Z) -> DataFrame:
     """Held-out accuracy per series: the last ``horizon`` stored days are held out, the rest
     is forecast, and the h-th forecast is compared with the h-th held-out day. Reports the
     mean absolute error of the forecast and of repeating the last price, and the share of
@@ -67,7 +65,7 @@ def backtest(series: DataFrame, horizon: int = HORIZON, lookback: int = LOOKBACK
     held = ranked.where(F.col("_back") <= horizon).select(
         "series", (F.lit(horizon + 1) - F.col("_back")).cast("int").alias("horizon"),
         F.col("price").alias("actual"))
-    predicted = forecast(train, horizon=horizon, lookback=lookback, z=z)
+    predicted = forecast(train, horizon=horizon, half_life=half_life, z=z)
     both = predicted.join(held, ["series", "horizon"])
     return (both.groupBy("series")
             .agg(F.count(F.lit(1)).alias("held_out_days"),

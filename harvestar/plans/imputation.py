@@ -43,8 +43,7 @@ from harvestar.sources.tables import read_table
 WITHHELD = "(D)"
 CELL = ["state_fips_code", "year", "short_desc", "domain_desc", "domaincat_desc", "prodn_practice_desc"]
 BLOCK = ["state_fips_code", "year", "short_desc", "domain_desc", "prodn_practice_desc"]
-ITERATIONS = 50
-# Raking stops early once every county sum is this close (relative) to its target.
+# Raking stops once every county sum is this close (relative) to its target.
 TOLERANCE = 1e-9
 
 
@@ -148,7 +147,7 @@ def impute(dump: DataFrame, counties: DataFrame) -> DataFrame:
                       "weight_source", "weight", "state_value", "remainder")
 
 
-def rake(dump: DataFrame, counties: DataFrame, iterations: int = ITERATIONS,
+def rake(dump: DataFrame, counties: DataFrame,
          tolerance: float = TOLERANCE) -> DataFrame:
     cells = county_cells(dump, counties).checkpoint(eager=True)
     seeds = impute(dump, counties).where(F.col("domaincat_desc") != ALL_CATEGORIES)
@@ -176,7 +175,7 @@ def rake(dump: DataFrame, counties: DataFrame, iterations: int = ITERATIONS,
 
     def fit(batches):
         for blocks in whole_blocks(batches, BLOCK):
-            yield rake_blocks(blocks, iterations, tolerance)[cols]
+            yield rake_blocks(blocks, tolerance)[cols]
 
     cells = x.select(*[c for c in cols if c not in ("raked_value", "row_gap")])
     return (cells.repartition(*BLOCK).sortWithinPartitions(*BLOCK)
@@ -202,13 +201,19 @@ def whole_blocks(batches, keys):
         yield carry
 
 
-def rake_blocks(cells: pd.DataFrame, iterations: int = ITERATIONS, tolerance: float = TOLERANCE) -> pd.DataFrame:
+def rake_blocks(cells: pd.DataFrame, tolerance: float = TOLERANCE) -> pd.DataFrame:
     """Iterative proportional fitting of the withheld cells of one or more blocks.
 
     Alternates scaling each county's cells in a block to its row target and each
-    category's cells to its column target; a missing target leaves that side unscaled.
-    Blocks do not interact, so many are fitted at once. Stops when every row target is met
-    or the largest row gap no longer changes. Adds raked_value and row_gap."""
+    category's cells to its column target; a missing target leaves that side unscaled. Each
+    block stops by itself, when every row target is met or its largest row gap no longer
+    changes, so its result does not depend on the blocks beside it. Adds raked_value and
+    row_gap."""
+    blocks = [_rake_block(block, tolerance) for _, block in cells.groupby(BLOCK, sort=False, dropna=False)]
+    return pd.concat(blocks) if blocks else cells.assign(raked_value=0.0, row_gap=0.0)
+
+
+def _rake_block(cells: pd.DataFrame, tolerance: float) -> pd.DataFrame:
     out = cells.copy()
     x = out["seed_value"].to_numpy(dtype=float).copy()
     row_idx = out.groupby(BLOCK + ["county_code"], sort=False, dropna=False).ngroup().to_numpy()
@@ -222,7 +227,7 @@ def rake_blocks(cells: pd.DataFrame, iterations: int = ITERATIONS, tolerance: fl
         return np.bincount(row_idx, weights=x)[row_idx]
 
     last_gap = None
-    for _ in range(iterations):
+    while True:
         total = row_sums()
         scale = has_row & (total > 0)
         x[scale] = x[scale] * row_target[scale] / total[scale]

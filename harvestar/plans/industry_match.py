@@ -3,8 +3,8 @@
 Category and industry title texts become sets of lower-case words (stop words dropped).
 Each word weighs its inverse document frequency over the industry titles, so words that
 many titles share count little. A category and a title score the weighted Jaccard
-similarity of their word sets; the best-scoring title (ties to the lower code) above
-``min_score`` wins.
+similarity of their word sets; the best-scoring title (ties to the lower code) wins, and its
+score tells how far to trust it.
 
 Only pairs that share a word are formed: word lists of both sides are joined on the word,
 the industry side (a fixed code list) broadcast after a row count, and the weights are
@@ -23,19 +23,20 @@ from harvestar.sources.tables import read_table
 # Common English words that carry no meaning for matching.
 STOP_WORDS = ("a", "an", "and", "as", "at", "by", "for", "from", "in", "into", "of", "on", "or",
               "the", "to", "with", "other", "not", "specified", "all", "except")
-MIN_SCORE = 0.05
 
 
 def words(text) -> F.Column:
-    """Distinct lower-case letter runs of at least two letters, minus stop words."""
+    """Distinct lower-case letter runs of at least two letters, minus stop words, with plurals
+    as singulars (berries as berry, nuts as nut)."""
     runs = F.split(F.lower(F.regexp_replace(text, r"[^\p{L}]+", " ")), " ")
     kept = F.filter(runs, lambda w: (F.length(w) >= 2) & ~w.isin(*STOP_WORDS))
-    return F.array_distinct(kept)
+    single = F.transform(kept, lambda w: F.regexp_replace(F.regexp_replace(w, r"(?<=..)ies\z", "y"), r"(?<=..[^su])s\z", ""))
+    return F.array_distinct(single)
 
 
-def match(categories: DataFrame, industries: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def match(categories: DataFrame, industries: DataFrame) -> DataFrame:
     """Best industry per category text: (domaincat_desc, naics_code, naics_description,
-    score, shared_words); categories without a match above ``min_score`` get NULLs."""
+    score, shared_words); categories that share no word with any title get NULLs."""
     titles = industries.select("naics_code", "naics_description",
                                words("naics_description").alias("_w"))
     n_titles = F.lit(industries.count()).cast("double")
@@ -55,8 +56,7 @@ def match(categories: DataFrame, industries: DataFrame, min_score: float = MIN_S
               .groupBy("domaincat_desc", "naics_code")
               .agg(F.sum("weight").alias("_shared"), F.sort_array(F.collect_list("word")).alias("shared_words")))
     scored = (shared.join(cat_mass, "domaincat_desc").join(sized_broadcast(title_mass), "naics_code")
-              .withColumn("score", F.col("_shared") / (F.col("_cat_mass") + F.col("_title_mass") - F.col("_shared")))
-              .where(F.col("score") >= min_score))
+              .withColumn("score", F.col("_shared") / (F.col("_cat_mass") + F.col("_title_mass") - F.col("_shared"))))
     best = (scored.groupBy("domaincat_desc")
             .agg(F.max_by(F.struct("naics_code", "score", "shared_words"),
                           F.struct("score", (-F.col("naics_code")).alias("_lower_code"))).alias("b"))
@@ -67,13 +67,13 @@ def match(categories: DataFrame, industries: DataFrame, min_score: float = MIN_S
 
 
 def unmatched_categories(dump: DataFrame, industries: DataFrame) -> DataFrame:
-    """Distinct domain categories whose text names no known industry code."""
+    """Distinct domain categories whose text names no industry code, known or unknown."""
     return (census.category_industry_map(dump, industries)
-            .where(F.col("naics_description").isNull()).select("domaincat_desc"))
+            .where(F.col("naics_code").isNull()).select("domaincat_desc"))
 
 
 def match_categories_to_industries(spark: SparkSession, folder: str) -> DataFrame:
-    """Best-matching industry, by weighted word overlap, for each category whose text names no known code."""
+    """Best-matching industry, by weighted word overlap, for each category whose text names no code."""
     industries = census.load_industry_codes(read_table(spark, folder, "industry_sheet"))
     industries = industries.where(F.col("naics_description").isNotNull()).checkpoint(eager=True)
     dump = read_table(spark, folder, "census_dump")

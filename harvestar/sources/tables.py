@@ -31,15 +31,12 @@ def with_source_row_id(df: DataFrame, col: str = "row_id", file_numbers: DataFra
     files never reuse a number. The file list is bounded by the number of input files,
     which the driver already holds, so it is broadcast.
     """
-    file_count = len(df.inputFiles())
     if file_numbers is None:
         # One row per input file: numbered on the driver, which lists the files anyway.
         paths = [r.file_path for r in source_files(df).orderBy("file_path").collect()]
         file_numbers = df.sparkSession.createDataFrame(list(zip(paths, range(len(paths)))),
                                                        "file_path STRING, file_id INT")
-    files = file_numbers.select(F.col("file_path").alias("_file"), F.col("file_id").alias("_file_no"))
-    if file_count <= 100_000:
-        files = F.broadcast(files)
+    files = F.broadcast(file_numbers.select(F.col("file_path").alias("_file"), F.col("file_id").alias("_file_no")))
     return (
         df.withColumn("_file", F.col("_metadata.file_path"))
         .withColumn("_row_index", F.col("_metadata.row_index"))

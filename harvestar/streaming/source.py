@@ -4,15 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Part files of a table that one micro-batch takes at most.
+FILES_PER_BATCH = 1000
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Streams ``<folder>/<name>.parquet`` (a file or a folder of part files) with the
-    table's own schema; new files under that name arrive as new micro-batches."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    table's own schema, ``files_per_batch`` files at a time; new part files arrive as new
+    micro-batches."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    if not any(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        return stream_folder(spark, path, table.schema, files_per_batch)
+    # A stream can only watch a folder, so a table of one file is picked from its folder.
+    return spark.readStream.schema(table.schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def stream_folder(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:

@@ -70,7 +70,8 @@ def _brute_force_match(categories, industries):
     stop = set(industry_match.STOP_WORDS)
 
     def words(t):
-        return {w for w in re.sub(r"[^A-Za-z]+", " ", t).lower().split() if len(w) >= 2 and w not in stop}
+        kept = {w for w in re.sub(r"[^A-Za-z]+", " ", t).lower().split() if len(w) >= 2 and w not in stop}
+        return {re.sub("(?<=..[^su])s$", "", re.sub("(?<=..)ies$", "y", w)) for w in kept}
 
     titles = {c: words(d) for c, d in industries}
     n = len(industries)
@@ -89,7 +90,7 @@ def _brute_force_match(categories, industries):
             if not shared:
                 continue
             score = shared / (cmass + sum(weight[w] for w in tw) - shared)
-            if score >= industry_match.MIN_SCORE and (best is None or score > best[1]):
+            if best is None or score > best[1]:
                 best = (code, score)
         out[cat] = best
     return out
@@ -144,7 +145,7 @@ def test_raking_meets_consistent_margins(spark):
     counties = spark.createDataFrame([(1, c, f"C{c}", None, None) for c in (1, 3, 5)],
                                      "state_fips_code INT, county_code INT, county_description STRING, "
                                      "latitude DOUBLE, longitude DOUBLE")
-    got = imputation.rake(dump, counties, iterations=50).collect()
+    got = imputation.rake(dump, counties).collect()
     assert len(got) == len(truth)
     by_county, by_cat = {}, {}
     for r in got:
@@ -210,3 +211,26 @@ def test_imputation_on_hidden_cells_is_no_worse_than_an_equal_split(spark, mediu
                    F.avg(F.abs(F.col("remainder") / F.col("n") - F.col("truth"))).alias("equal"))).collect()[0]
     assert scored.cells > 100
     assert scored.model <= scored.equal * (1 + 1e-9)
+
+
+def test_plural_and_singular_match_and_codes_are_left_alone(spark):
+    # Titles and categories made up for the test.
+    ind = spark.createDataFrame([(111334, "Berry (except Strawberry) Farming"), (111335, "Tree Nut Farming")],
+                                "naics_code INT, naics_description STRING")
+    cats = spark.createDataFrame([("INDUSTRY: (BERRIES)",), ("INDUSTRY: (NUTS)",), ("NAICS: (999999)",)], "domaincat_desc STRING")
+    open_ones = industry_match.unmatched_categories(cats, ind)
+    got = {r.domaincat_desc: r.naics_code for r in industry_match.match(open_ones, ind).collect()}
+    assert got == {"INDUSTRY: (BERRIES)": 111334, "INDUSTRY: (NUTS)": 111335}
+
+
+def test_raking_a_block_does_not_depend_on_its_neighbours():
+    import pandas as pd
+    # Cells made up for the test; the second block's targets contradict each other.
+    def block(state, rows, columns):
+        return pd.DataFrame([{"state_fips_code": state, "year": 2012, "short_desc": "s", "domain_desc": "d", "prodn_practice_desc": "p",
+                              "county_code": i, "domaincat_desc": str(j), "seed_value": 10.0 + 7 * i + 3 * j * i,
+                              "row_target": rows[i], "column_target": columns[j]} for i in range(2) for j in range(2)])
+    good, bad = block(1, [100.0, 50.0], [90.0, 60.0]), block(2, [10.0, 500.0], [1.0, 2.0])
+    alone = imputation.rake_blocks(good)["raked_value"].tolist()
+    beside = imputation.rake_blocks(pd.concat([bad, good]))
+    assert beside[beside.state_fips_code == 1]["raked_value"].tolist() == alone

@@ -103,3 +103,11 @@ def test_results_hold_when_lookups_are_too_large_to_broadcast(spark, small):
         keys.BROADCAST_ROWS = old_limit
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old_auto)
     assert "BroadcastHashJoin" not in plan or "SortMergeJoin" in plan
+
+
+def test_a_final_line_break_is_no_part_of_a_number(spark):
+    from harvestar.functions.numbers import parse_decimal, parse_int
+    # Texts made up for the test.
+    rows = spark.createDataFrame([("12",), ("12\n",), ("\n12",), ("1.5",)], "t STRING")
+    assert [tuple(r) for r in rows.select(parse_decimal("t"), parse_int("t")).collect()] == [
+        (12.0, 12), (None, None), (None, None), (1.5, None)]

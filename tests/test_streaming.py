@@ -121,3 +121,15 @@ def test_continuous_start_processes_and_stops(spark, small):
     got = daily_prices.stored_series(store, history)
     want = oil.upsert_series(history, batches)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_table_in_part_files_streams_like_one_file(spark, small):
+    from harvestar.streaming.source import stream_table
+    folder = fresh_folder(spark, "test-parts")
+    lines = read_table(spark, small, "state_totals_raw")
+    lines.repartition(3).write.parquet(f"{folder}/state_totals_raw.parquet")
+    want = sorted(map(tuple, state_totals.load_totals(state_totals.fields_by_position(lines)).collect()), key=str)
+    for source in (small, folder):
+        got = totals_stream.run(spark, stream_table(spark, source, "state_totals_raw", files_per_batch=2),
+                                TableStore.fresh(spark, "test-stream-parts"))
+        assert sorted(map(tuple, got.collect()), key=str) == want

@@ -28,11 +28,16 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), _SPACE), lambda w: w != "")
 
 
-def n_grams(words: Column) -> Column:
-    """Places of all words and pairs of neighbouring words."""
-    place = lambda *w: F.pmod(F.xxhash64(*w), F.lit(BUCKETS)).cast("int")
-    left, right = F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words))
-    return F.concat(F.transform(words, lambda w: place(w)), F.zip_with(left, right, lambda a, b: place(a, b)))
+def word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def n_grams(hashes: Column) -> Column:
+    """Places of all words and pairs of neighbouring words, from the words' hashes."""
+    place = lambda h: h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+    left, right = F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), F.slice(hashes, 2, F.size(hashes))
+    return F.concat(F.transform(hashes, lambda h: place(h)),
+                    F.zip_with(left, right, lambda a, b: place(a.bitwiseXOR(F.shiftrightunsigned(b, 7)))))
 
 
 def _covered_words(runs: Column) -> Column:
@@ -49,12 +54,13 @@ def _covered_words(runs: Column) -> Column:
 
 def base_rules(docs: DataFrame) -> DataFrame:
     """Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed and the
-    array ``words`` to every row."""
+    array ``hashes``, one for each word, to every row."""
     text = F.coalesce("text", F.lit(""))
-    runs = F.when(F.size("words") > WINDOW, F.transform(
-        F.sequence(F.lit(1), F.size("words") - WINDOW + 1), lambda i: F.xxhash64(F.slice("words", i, WINDOW))))
+    runs = F.when(F.size("hashes") > WINDOW, F.transform(
+        F.sequence(F.lit(1), F.size("hashes") - WINDOW + 1), lambda i: F.xxhash64(F.slice("hashes", i, WINDOW))))
     return (docs.withColumn("words", words_of(F.col("text")))
             .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
+            .withColumn("hashes", word_hashes(F.col("words")))
             .withColumn("runs", runs)
             .withColumn("n_words", F.size("words").cast("bigint"))
             .withColumn("word_chars", F.length(F.array_join("words", "")).cast("bigint"))
@@ -64,15 +70,15 @@ def base_rules(docs: DataFrame) -> DataFrame:
                         .otherwise(0).cast("bigint"))
             .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-            .drop("lines", "runs"))
+            .drop("words", "lines", "runs"))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """For each n-gram place, the log of its share in trusted documents over its share in all. ``trusted`` holds their ids as doc_id. Each place counts
     once more than found, so unseen n-grams are neutral."""
-    marked = docs.select("doc_id", "text").join(
+    marked = docs.select("doc_id", word_hashes(words_of(F.col("text"))).alias("hashes")).join(
         broadcast_if_small(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))), "doc_id", "left")
-    counts = (marked.select("trusted", F.explode(n_grams(words_of(F.col("text")))).alias("place"))
+    counts = (marked.select("trusted", F.explode(n_grams(F.col("hashes"))).alias("place"))
               .groupBy("place").agg(F.count("place").alias("raw"), F.count("trusted").alias("target")))
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("place"))
     counts = stored(every.join(F.broadcast(counts), "place", "left").fillna(0), "counts")  # BUCKETS rows at most
@@ -87,10 +93,10 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRESH
     little, and the base rules decide nearly alone. Columns of these names are replaced."""
     # As one string, which the planner turns into an array once.
     ratios = F.split(F.lit(" ".join(map(str, log_ratios(docs, trusted)))), " ").cast("array<double>")
-    grams = n_grams(F.col("words"))
+    grams = n_grams(F.col("hashes"))
     total = F.aggregate(grams, F.lit(0.0), lambda s, place: s + F.get(ratios, place))
-    return (base_rules(docs).withColumn("likeness", total / F.nullif(2 * F.size("words") - 1, F.lit(-1)))
-            .withColumn("kept", ~F.col("base_failed") & (F.coalesce("likeness", F.lit(0.0)) >= threshold)).drop("words"))
+    return (base_rules(docs).withColumn("likeness", total / F.nullif(2 * F.size("hashes") - 1, F.lit(-1)))
+            .withColumn("kept", ~F.col("base_failed") & (F.coalesce("likeness", F.lit(0.0)) >= threshold)).drop("hashes"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,20 +133,22 @@ def _ceil_percent(n: Column) -> Column:
 
 
 def prefixes(sets: DataFrame) -> DataFrame:
-    """Rows (node, n, k, shingle): the prefix of each set that may have a partner, from rare to
-    frequent, with the multiplicity k that it chose."""
+    """Rows (node, n, k, own, shingle): the prefix of each set that may have a partner, from rare
+    to frequent, with the multiplicity k that it chose and the share of shingles that only it has."""
     tokens = sets.select("node", F.size("shingles").cast("bigint").alias("n"), F.explode("shingles").alias("shingle"))
     shared = (tokens.withColumn("df", F.count("node").over(Window.partitionBy("shingle"))).where("df > 1")
               .groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("common"))
               .withColumn("t", _ceil_percent(F.col("n"))).where(F.size("common") >= F.col("t")))
     # Shingles that no other set has come first in the order, so they only shorten the rest.
     length = lambda k: (F.size("common") - F.col("t") + k).cast("int")
+    # Sets of equal size need to share more than t, so they are compared only from k plus the difference.
     cost = lambda k: F.aggregate(F.slice("common", 1, length(k)), F.lit(0).cast("double"), lambda a, x: a + x["df"] - 1) * (
-        1 + COMPARE_COST / k)
+        1 + COMPARE_COST / (k + 1 + F.floor(2 * F.col("n") * SIMILARITY_PERCENT / (100 + SIMILARITY_PERCENT)) - F.col("t")))
     choices = F.array_compact(F.array(*[F.when(F.col("t") >= k, F.struct(cost(k).alias("cost"), F.lit(k).alias("k")))
                                         for k in MULTIPLICITIES]))
     return (shared.withColumn("k", F.array_min(choices)["k"])
-            .select("node", "n", "k", F.explode(F.slice("common", 1, length(F.col("k")))["shingle"]).alias("shingle")))
+            .select("node", "n", "k", (1 - F.size("common") / F.col("n")).alias("own"),
+                    F.explode(F.slice("common", 1, length(F.col("k")))["shingle"]).alias("shingle")))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -164,23 +166,28 @@ def links_between_sets(sets: DataFrame) -> DataFrame:
     """
     postings = stored(prefixes(sets), "postings")
     over = Window.partitionBy("shingle")
-    hub = F.min(F.struct("node", "n")).over(over)
+    # Sets with few shingles of their own are in the middle of their group and link with most of it.
+    hub = F.min(F.struct("own", "node", "n")).over(over)
     near = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * SIMILARITY_PERCENT
     # First, each set is compared with the hub that it shares most prefix shingles with.
-    best = (postings.withColumn("hub", hub).where((F.col("node") > F.col("hub.node")) & near(F.col("n"), F.col("hub.n")))
+    best = (postings.withColumn("hub", hub).where((F.col("node") != F.col("hub.node")) & near(F.col("n"), F.col("hub.n")))
             .groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.count("n").alias("common"))
             .groupBy("a").agg(F.max_by("b", F.struct("common", -F.col("b"))).alias("b")))
     links = stored(_verified(best, sets), "links")
-    # Then every pair across the groups found so far, if it shares enough of both prefixes.
+    # Then every pair across the groups found so far, if it shares enough of both prefixes: all
+    # that a pair shares beyond them lies in the rest of one set, t - k shingles at most.
     grouped = (postings.join(connected_components(links), "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     open_ones = stored(grouped.withColumn("closed", F.min("component").over(over) == F.max("component").over(over))
                        .where(~F.col("closed")).drop("closed"), "postings")
     a, b = open_ones.alias("a"), open_ones.alias("b")
+    rest = F.greatest(_ceil_percent(F.col("a.n")) - F.col("a.k"), _ceil_percent(F.col("b.n")) - F.col("b.k"))
     pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node"))
                     & (F.col("a.component") != F.col("b.component")) & near(F.col("a.n"), F.col("b.n")))
              .groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-             .agg(F.count("*").alias("common"), F.min(F.least("a.k", "b.k")).alias("k")).where("common >= k").select("a", "b"))
+             .agg(F.count("*").alias("common"), F.max(rest).alias("rest"), F.max(F.col("a.n") + F.col("b.n")).alias("both"))
+             .where((F.col("common") + F.col("rest")) * (100 + SIMILARITY_PERCENT) >= F.col("both") * SIMILARITY_PERCENT)
+             .select("a", "b"))
     return links.unionByName(_verified(pairs, sets))
 
 

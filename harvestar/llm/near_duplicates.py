@@ -13,8 +13,9 @@ most documents after a single shuffle of a third of the shingles. The rest get e
 frequencies, and the second fact drops those that only share a passage. What is left is
 ordered from rare to frequent, and each set chooses its own multiplicity by estimated cost:
 sets full of frequent shingles take longer prefixes and ask for more shared shingles before
-a pair is compared. Groups of similar sets are first hung on one member each, so that only
-pairs across groups remain to be listed.
+a pair is compared. Groups of similar sets are first hung on one member each, their hub, so
+that only pairs across groups remain. Sets around one hub that are not similar enough to it
+are paired in tiles, all others by the shingles that they share.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,6 +38,9 @@ SIMILARITY_PERCENT = 75
 MULTIPLICITIES = (1, 2, 4, 8, 16, 32, 64)
 # Comparing two sets costs about as much as reading so many shared shingles.
 COMPARE_COST = 50
+# Sets in a block, and shingles counted at a time, when the sets around one hub are paired.
+BLOCK = 512
+TILE_SHINGLES = 4096
 _VALUES = byte_values(WHITE_SPACE, fold_case=True)
 
 
@@ -158,6 +163,45 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(_linked("of_a", "of_b")).select("a", "b")
 
 
+def _tile_pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of sets from the two blocks of a tile that share enough of their prefixes."""
+    _, row, column = key
+    sides = [rows[rows["block"] == block] for block in (row, column)]
+    if sides[0].empty or sides[1].empty:
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    shingles = [np.concatenate(side["shingles"].to_numpy()) for side in sides]
+    owners = [np.repeat(np.arange(len(side)), side["shingles"].map(len)) for side in sides]
+    known = np.intersect1d(*shingles)
+    common = np.zeros((len(sides[0]), len(sides[1])), np.float32)
+    for first in range(0, len(known), TILE_SHINGLES):
+        part = known[first:first + TILE_SHINGLES]
+        holds = []
+        for side, found, owner in zip(sides, shingles, owners):
+            at = np.minimum(np.searchsorted(part, found), len(part) - 1)
+            hit = part[at] == found
+            holds.append(np.zeros((len(side), len(part)), np.float32))
+            holds[-1][owner[hit], at[hit]] = 1
+        common += holds[0] @ holds[1].T
+    values = lambda name: (sides[0][name].to_numpy()[:, None], sides[1][name].to_numpy()[None, :])
+    (a, b), (n, m), (c, d) = values("node"), values("n"), values("component")
+    enough = (common + np.maximum(*values("rest"))) * (100 + SIMILARITY_PERCENT) >= (n + m) * SIMILARITY_PERCENT
+    i, j = np.nonzero((common > 0) & enough & (c != d) & ((a < b) | (row != column)))
+    return pd.DataFrame({"a": a[i, 0], "b": b[0, j]})
+
+
+def _pairs_around_hubs(postings: DataFrame) -> DataFrame:
+    """Pairs (a, b) to compare among the sets around one hub. These share many shingles with each
+    other, so they are counted in tiles of two blocks of sets instead of a row per shared shingle."""
+    sets = stored(postings.groupBy("around", "node", "n", "rest", "component").agg(F.collect_list("shingle").alias("shingles")), "around")
+    blocks = stored(sets.groupBy("around").agg(F.count("node").alias("sets"), F.ceil(F.count("node") / BLOCK).alias("blocks"))
+                    .where("sets > 1").drop("sets"), "blocks")
+    return (sets.join(broadcast_if_small(blocks), "around")
+            .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+            .withColumn("row", F.least("block", "other")).withColumn("column", F.greatest("block", "other"))
+            .groupBy("around", "row", "column").applyInPandas(_tile_pairs, "a bigint, b bigint"))
+
+
 def links_between_sets(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect exactly the sets that similar pairs connect.
 
@@ -170,24 +214,30 @@ def links_between_sets(sets: DataFrame) -> DataFrame:
     hub = F.min(F.struct("own", "node", "n")).over(over)
     near = lambda n, m: F.least(n, m) * 100 >= F.greatest(n, m) * SIMILARITY_PERCENT
     # First, each set is compared with the hub that it shares most prefix shingles with.
-    best = (postings.withColumn("hub", hub).where((F.col("node") != F.col("hub.node")) & near(F.col("n"), F.col("hub.n")))
-            .groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.count("n").alias("common"))
-            .groupBy("a").agg(F.max_by("b", F.struct("common", -F.col("b"))).alias("b")))
+    best = stored(postings.withColumn("hub", hub).where((F.col("node") != F.col("hub.node")) & near(F.col("n"), F.col("hub.n")))
+                  .groupBy(F.col("node").alias("a"), F.col("hub.node").alias("b")).agg(F.count("n").alias("common"))
+                  .groupBy("a").agg(F.max_by("b", F.struct("common", -F.col("b"))).alias("b")), "hubs")
     links = stored(_verified(best, sets), "links")
     # Then every pair across the groups found so far, if it shares enough of both prefixes: all
     # that a pair shares beyond them lies in the rest of one set, t - k shingles at most.
-    grouped = (postings.join(connected_components(links), "node", "left")
-               .withColumn("component", F.coalesce("component", "node")))
+    groups = stored(connected_components(links), "groups")
+    around = (best.join(groups.select(F.col("node").alias("b"), F.col("component").alias("of_hub")), "b", "left")
+              .select(F.col("a").alias("node"), F.coalesce("of_hub", "b").alias("of_hub")))
+    grouped = (postings.join(groups, "node", "left").join(around, "node", "left")
+               .select("node", "n", "shingle", (_ceil_percent(F.col("n")) - F.col("k")).alias("rest"),
+                       F.coalesce("component", "node").alias("component"), F.coalesce("component", "of_hub", "node").alias("around")))
     open_ones = stored(grouped.withColumn("closed", F.min("component").over(over) == F.max("component").over(over))
                        .where(~F.col("closed")).drop("closed"), "postings")
     a, b = open_ones.alias("a"), open_ones.alias("b")
-    rest = F.greatest(_ceil_percent(F.col("a.n")) - F.col("a.k"), _ceil_percent(F.col("b.n")) - F.col("b.k"))
-    pairs = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node"))
-                    & (F.col("a.component") != F.col("b.component")) & near(F.col("a.n"), F.col("b.n")))
+    apart = (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.node") < F.col("b.node"))
+                    & (F.col("a.around") != F.col("b.around")) & (F.col("a.component") != F.col("b.component"))
+                    & near(F.col("a.n"), F.col("b.n")))
              .groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-             .agg(F.count("*").alias("common"), F.max(rest).alias("rest"), F.max(F.col("a.n") + F.col("b.n")).alias("both"))
+             .agg(F.count("*").alias("common"), F.max(F.greatest("a.rest", "b.rest")).alias("rest"),
+                  F.max(F.col("a.n") + F.col("b.n")).alias("both"))
              .where((F.col("common") + F.col("rest")) * (100 + SIMILARITY_PERCENT) >= F.col("both") * SIMILARITY_PERCENT)
              .select("a", "b"))
+    pairs = apart.unionByName(_pairs_around_hubs(open_ones))
     return links.unionByName(_verified(pairs, sets))
 
 

@@ -8,6 +8,7 @@ import re
 import numpy as np
 from llm_data import by_id
 
+from harvestar.llm import near_duplicates
 from harvestar.llm.components import connected_components
 from harvestar.llm.embeddings import link_vectors
 from harvestar.llm.near_duplicates import group_near_duplicates
@@ -35,8 +36,8 @@ def test_components(spark):
     assert got == {x: roots[x] for a, b in links if a != b for x in (a, b)}
 
 
-def test_document_groups(odd_documents):
-    rows = odd_documents.select("doc_id", "text").collect()
+def _assert_groups(docs):
+    rows = docs.select("doc_id", "text").collect()
     sets = []
     for row in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), row.text or ""))
@@ -47,10 +48,28 @@ def test_document_groups(odd_documents):
     roots = _roots(len(rows), links)
     want = [(row.doc_id, len(sets[i]), None if row.doc_id is None else min(rows[j].doc_id for j in known if roots[j] == roots[i]))
             for i, row in enumerate(rows)]
-    assert by_id(group_near_duplicates(odd_documents).collect()) == by_id(want)
+    assert by_id(group_near_duplicates(docs).collect()) == by_id(want)
+
+
+def test_document_groups(odd_documents):
+    _assert_groups(odd_documents)
     assert group_near_duplicates(odd_documents.limit(0)).count() == 0
 
 
+def test_groups_of_many_copies_near_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 64)
+    draw = random.Random(5)
+    texts = []
+    for base in range(2):
+        for _ in range(150):
+            words = [f"w{base}-{i}" for i in range(60)]
+            # Few places and words to choose from, so that copies share their changes, too.
+            for place in draw.sample(range(0, 60, 6), draw.randrange(1, 6)):
+                words[place] = draw.choice(["x", "y"])
+            texts.append(" ".join(words))
+    _assert_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4))
+
+
 def test_vector_groups(spark):
     draw = np.random.default_rng(5)
     centres = draw.normal(size=(8, 16))

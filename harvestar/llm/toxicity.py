@@ -26,6 +26,7 @@ SAMPLE_PER_LABEL = 3000
 THRESHOLD = 0.7
 SIGNIFICANCE = 2.5
 _BIAS = -7.0  # score of a sentence without telling words, as log odds
+_FLOOR = np.logaddexp(0, _BIAS)
 _ENDS = np.isin(np.arange(256), list(b".!?\n"))
 _VALUES = byte_values(NOT_ALPHANUMERIC, fold_case=True)
 
@@ -61,6 +62,12 @@ def _sentences(part: Slice) -> _Sentences:
     return _Sentences(found.row[first], found.start[first], found.end[last], first, found.hash)
 
 
+def _evidence(z: np.ndarray) -> np.ndarray:
+    """What sentences of log odds ``z`` add to the noisy-or: nothing without telling words, so
+    that a text's length alone never makes it toxic."""
+    return np.logaddexp(0, z) - _FLOOR
+
+
 def _training_rows(batches):
     """Each text's hashed words and the position of each sentence's first word."""
     for batch in batches:
@@ -139,7 +146,7 @@ def _fit(sample: pa.Table, steps: int = 600, rate: float = 0.5, shrink: float =
     # some labels are wrong.
     for _ in range(steps):
         z = np.clip(_BIAS + np.bincount(of_word, w[local], len(first_words)), -30, 30)
-        evidence = np.add.reduceat(np.logaddexp(0, z), starts)
+        evidence = np.add.reduceat(_evidence(z), starts)
         pull = weight * np.where(toxic, -1 / np.expm1(np.clip(evidence, 0.4, 30)), 1.0)
         by_sentence = np.repeat(pull, sentence_counts) / (1 + np.exp(-z))
         slope = np.bincount(local, by_sentence[of_word], len(w)) + shrink * w
@@ -160,7 +167,7 @@ def _scored(texts: pa.Array, model: ToxicityModel, threshold: float) -> pa.Array
         if not len(s.row):
             continue
         z = np.clip(_BIAS + np.add.reduceat(model.weights_of(s.hashes), s.first_word), -30, 30)
-        evidence = np.bincount(s.row, np.logaddexp(0, z), len(part.offsets) - 1)
+        evidence = np.bincount(s.row, _evidence(z), len(part.offsets) - 1)
         scores[part.first:part.first + len(evidence)] = -np.expm1(-evidence)
         each = 1 / (1 + np.exp(-z))
         for i in np.flatnonzero(each >= threshold):

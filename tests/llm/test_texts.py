@@ -78,3 +78,7 @@ def test_toxic_sentences_held_out(spark):
     assert got.where((F.col("toxicity") >= 0.7) != (F.col("toxic") == 1)).count() == 0
     assert all(len(r.toxic_sentences) == 1 and "grubble" in r.toxic_sentences[0].text for r in got.where("toxic = 1").collect())
     assert score_toxicity(spark.createDataFrame([(1, None)], "doc_id bigint, text string"), model).first()["toxicity"] == 0
+    # Length alone isn't toxic.
+    long = " ".join(f"{word}." for word in words(7, 5000))
+    got = score_toxicity(spark.createDataFrame([(1, long), (2, f"{long} grubble.")], "doc_id bigint, text string"), model)
+    assert [r.toxicity >= 0.7 for r in got.orderBy("doc_id").collect()] == [False, True]

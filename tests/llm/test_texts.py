@@ -45,6 +45,42 @@ def test_license_notices(spark):
     assert got == {1: ["MIT"], 2: [], 3: [], 4: [], 5: ["Apache-2.0"]}
 
 
+def test_license_versions_and_variants(spark):
+    gnu = "GNU {}General Public License as published by the Free Software Foundation, {}version {} of the License{}"
+    later = "either ", ", or (at your option) any later version."
+    clauses = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+               "conditions are met:\n * Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+               "following disclaimer.\n * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+               "the following disclaimer in the documentation and/or other materials provided with the distribution.\n")
+    notices = {
+        gnu.format("", later[0], "3", later[1]): ["GPL-3.0-or-later"],
+        gnu.format("", later[0], "2", later[1]): ["GPL-2.0-or-later"],
+        gnu.format("Affero ", later[0], "3", later[1]): ["AGPL-3.0-or-later"],
+        gnu.format("Lesser ", later[0], "3", later[1]): ["LGPL-3.0-or-later"],
+        gnu.format("Lesser ", later[0], "2.1", later[1]): ["LGPL-2.1-or-later"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0-only"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0-only"],
+        "This work is licensed under the GNU General Public License, version 7.": [],
+        clauses + "THIS SOFTWARE IS PROVIDED BY THE AUTHOR": ["BSD-2-Clause"],
+        clauses + " * Neither the name of the company nor the names of its contributors may be used to endorse or promote products derived from "
+                  "this software without specific prior written permission.\nTHIS SOFTWARE IS PROVIDED": ["BSD-3-Clause"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the "
+        "above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Licensed under CC0 1.0 Universal": ["CC0-1.0"],
+        "/* SPDX-License-Identifier: MIT */": ["MIT"],
+        "# SPDX-License-Identifier: (GPL-2.0 WITH Classpath-exception-2.0) OR BSD-2-Clause": ["GPL-2.0-only", "BSD-2-Clause"],
+    }
+    noise = " ".join(words(4, 30))
+    docs = spark.createDataFrame([(i, f"{noise}\n{text}\n{noise}") for i, text in enumerate(notices)], "doc_id bigint, text string").coalesce(1)
+    got = {r.doc_id: [n.license for n in r.notices] for r in find_licenses(docs).collect()}
+    assert got == dict(enumerate(notices.values()))
+    short = find_licenses(docs.limit(1).selectExpr("1 as doc_id", "'in the public domain' as text"), [("PD", "public domain")])
+    assert [n.license for n in short.first().notices] == ["PD"]
+
+
 def test_chats_read_back(spark):
     # Turns made up for the test: marks inside texts, merged roles, nulls, a repeated turn.
     turns = [(1, 0, "user", "a <|end|> &lt; b"), (1, 1, "assistant", "x<|next|>"), (1, 2, "assistant", "&amp;"), (1, 2, "assistant", "&amp;"),

@@ -81,6 +81,14 @@ def test_license_versions_and_variants(spark):
     assert [n.license for n in short.first().notices] == ["PD"]
 
 
+def test_license_copies_and_borders(spark):
+    notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction. "
+    stray = "a copy of this software and associated"
+    docs = spark.createDataFrame([(1, notice * 3), (2, stray), (3, notice), (4, f"{stray} {notice}")], "doc_id bigint, text string").coalesce(1)
+    got = {r.doc_id: [n.license for n in r.notices] for r in find_licenses(docs).collect()}
+    assert got == {1: ["MIT"] * 3, 2: [], 3: ["MIT"], 4: ["MIT"]}
+
+
 def test_chats_read_back(spark):
     # Turns made up for the test: marks inside texts, merged roles, nulls, a repeated turn.
     turns = [(1, 0, "user", "a <|end|> &lt; b"), (1, 1, "assistant", "x<|next|>"), (1, 2, "assistant", "&amp;"), (1, 2, "assistant", "&amp;"),

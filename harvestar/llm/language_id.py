@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestar.llm.words import NOT_ALPHANUMERIC, slices
@@ -37,10 +37,12 @@ _FOLDED[list(NOT_ALPHANUMERIC + b"0123456789")] = 32
 
 
 class LanguageModel(NamedTuple):
-    """Languages, and the weight of each n-gram place for each language."""
+    """Languages, the weight of each n-gram place for each language, and the score below which
+    a text is in none of them."""
 
     languages: list[str]
     weights: np.ndarray
+    floor: float = 0.0
 
 
 def _presence(texts: pa.Array):
@@ -75,11 +77,12 @@ def _presence_bits(batches):
 
 
 def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
-                  landmarks: int = LANDMARKS_PER_LANGUAGE, ridge: float = 1e-2) -> LanguageModel:
+                  landmarks: int = LANDMARKS_PER_LANGUAGE, ridge: float = 1e-2, below_floor: float | None = None) -> LanguageModel:
     """Learns from the columns doc_id, text and lang. Rows where one of them is null are left
     out. About ``per_language`` texts of each language are used, picked by a hash of their
     id; a document listed several times counts once. Without any label, the model has no
-    language and every text is undetermined."""
+    language and every text is undetermined. With ``below_floor``, the model's floor is set so that
+    this share of texts held out from a first fit scores below it; otherwise it is 0."""
     known = docs.select("doc_id", "text", "lang").dropna()
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
@@ -88,7 +91,22 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     sample = (known.where(draw < share[F.col("lang")]).dropDuplicates(["doc_id"]).select("text", "lang")
               .mapInArrow(_presence_bits, "lang string, bits binary").toArrow().sort_by([("lang", "ascending"), ("bits", "ascending")]))
-    return _fit(sample["lang"].to_pylist(), sample["bits"].to_pylist(), landmarks, ridge)
+    langs, bits = sample["lang"].to_pylist(), sample["bits"].to_pylist()
+    model = _fit(langs, bits, landmarks, ridge)
+    return model if below_floor is None else model._replace(floor=_floor(langs, bits, landmarks, ridge, below_floor))
+
+
+def _floor(langs: list[str], bits: list[bytes], landmarks: int, ridge: float, share: float) -> float:
+    """The score that ``share`` of the held-out texts, one in four, stay below. Copies count once,
+    as those of learned texts tell nothing about new ones."""
+    known = list({x: lang for lang, x in zip(langs, bits)}.items())
+    held_out = [x for x, _ in known[3::4]]
+    if not held_out:
+        return 0.0
+    learned = [pair for i, pair in enumerate(known) if i % 4 != 3]
+    model = _fit([lang for _, lang in learned], [x for x, _ in learned], landmarks, ridge)
+    scores = np.concatenate([(_normalised(held_out[i:i + _ROWS]) @ model.weights).max(axis=1) for i in range(0, len(held_out), _ROWS)])
+    return float(np.clip(np.quantile(scores, share, method="lower"), 0, 1))
 
 
 def _normalised(bits: list[bytes]) -> np.ndarray:
@@ -123,10 +141,15 @@ def _identified(texts: pa.Array, model: LanguageModel) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(model.languages).take(pa.array(best)), pa.array(score)], ["lang", "score"])
 
 
+def has_letter(text: str = "text") -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Adds ``lang_pred`` and ``lang_score`` (0 to 1) to every row; columns of these names are
     replaced. A text that is null or has no letter is ``und`` with score 0."""
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    lettered = has_letter()
     if not model.languages:
         return docs.withColumn("lang_pred", F.lit(UNDETERMINED)).withColumn("lang_score", F.lit(0.0))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # 2**14 weights per language

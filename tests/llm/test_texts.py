@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from corpus_pipeline import drop_unknown_language
 from llm_data import words
 from pyspark.sql import functions as F
 
@@ -112,6 +113,17 @@ def test_languages_held_out(spark):
     assert {r.lang_pred for r in identify_language(docs, fit_languages(docs.limit(0))).collect()} == {"und"}
 
 
+def test_only_known_languages_stay(spark):
+    lexicon = {"one": words(1, 60), "two": words(2, 60)}
+    rows = [(i, " ".join(lexicon[lang][(i * 7 + k * k) % 60] for k in range(12)), lang) for i, lang in enumerate(["one", "two"] * 60)]
+    # Another script, letters without sense, and no letter.
+    rows += [(200, "Все люди рождаются свободными и равными", None), (201, "xkqz" * 40, None), (202, "12 + 3", None), (203, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {r.doc_id for r in drop_unknown_language(spark, docs, "").collect()} == set(range(120))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in drop_unknown_language(spark, unlabelled, "").collect()} == {*range(120), 200, 201}
+
+
 def test_toxic_sentences_held_out(spark):
     # "grubble" stands for an insult.
     rows = [(i, ". ".join(" ".join(words(i * 9 + s, 8)) + (" grubble" if i % 3 == 0 and s == 2 else "") for s in range(5)), int(i % 3 == 0))

@@ -1,12 +1,10 @@
 """Mixes documents of many sources to target weights, with Spark expressions only.
 
-Each source's documents are shuffled (by a hash of their id) into one long stream of words and
-cut into blocks of equal size. A schedule of slots says which source comes next: slot i takes
-the point i times the golden ratio, modulo 1, on a line that the sources' targets divide.
-Such points fill the line evenly, so after any number of slots every source is close to its
-share. The r-th slot of a source takes its r-th block, starting over when they run out.
-
-The schedule has about ``SLOTS`` slots at any size of input; the blocks grow instead.
+Each source's documents are shuffled (by a hash of their id) into one long stream of words. The
+mix reads each stream from its start up to the source's target, starting over when the stream
+ends, so every source meets its target to the word, however small it is beside the others. All
+streams are read at the same pace relative to their targets: ordered by ``place``, any first
+part of the mix has the sources in their shares.
 """
 
 from __future__ import annotations
@@ -14,15 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from harvestar.llm.components import broadcast_if_small, stored
+from harvestar.llm.components import stored
 from harvestar.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
 MIX_PERCENT = 150  # size of the mix, of the size of all documents
 MAX_EPOCHS = 2  # a source is taken this often at most
-SLOTS = 1 << 20
-_CELLS = 4096
-_GOLDEN = 0.6180339887498949
 
 
 def word_count(text: str = "text") -> Column:
@@ -54,38 +49,13 @@ def source_targets(sizes: DataFrame) -> DataFrame:
             .select("source", "source_size", F.least(F.col("limit").cast("double"), F.col("level") * F.col("weight")).alias("target")))
 
 
-def mix_schedule(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """Rows (slot, source_key, source_rank, block, block_words): the order in which the mix takes
-    blocks. ``targets`` needs source_key, source_size and target."""
-    everything = Window.partitionBy()
-    order = Window.orderBy("source_key")
-    shares = (targets.withColumn("all", F.sum("target").over(everything)).where("`all` > 0")
-              .withColumn("block_words", F.greatest(F.lit(16), F.ceil(F.col("all") / slots)))
-              .withColumn("to", F.sum("target").over(order) / F.col("all"))
-              .withColumn("from", F.coalesce(F.lag("to").over(order), F.lit(0.0)))
-              .withColumn("to", F.when(F.row_number().over(order) == F.count("*").over(everything), 1.0).otherwise(F.col("to")))
-              .withColumn("slots", F.round(F.col("all") / F.col("block_words")).cast("bigint")))
-    # The line is cut into cells, so that points meet their source by an ordinary join.
-    cells = shares.withColumn("cell", F.explode(F.sequence(F.floor(F.col("from") * _CELLS), F.floor(F.col("to") * _CELLS))))
-    count = shares.agg(F.coalesce(F.max("slots"), F.lit(0)).alias("n")).first()["n"]
-    points = (targets.sparkSession.range(count).withColumnRenamed("id", "slot")
-              .withColumn("point", (F.col("slot") + 0.5) * _GOLDEN % 1.0)
-              .withColumn("cell", F.floor(F.col("point") * _CELLS)))
-    return (points.join(F.broadcast(cells), "cell")  # a row per source and cell
-            .where((F.col("point") >= F.col("from")) & (F.col("point") < F.col("to")))
-            .withColumn("source_rank", F.row_number().over(Window.partitionBy("source_key").orderBy("slot")) - 1)
-            .withColumn("blocks", F.ceil(F.col("source_size") / F.col("block_words")))
-            .where(F.col("source_rank") < F.col("blocks") * MAX_EPOCHS)
-            .withColumn("block", F.col("source_rank") % F.col("blocks"))
-            .select("slot", "source_key", "source_rank", "block", "block_words"))
-
-
 def mix_documents(docs: DataFrame) -> DataFrame:
     """How much the mix takes of each row of ``docs`` (doc_id, text, source).
 
     Returns doc_id, source, size, source_size, target, taken (words that the mix takes of the
-    document, repeats counted) and copies (how often it takes the block in which the document
-    begins: a way to mix whole documents). A null source is a source of its own. Documents
+    document, repeats counted), copies (how often it reaches the document's start: a way to mix
+    whole documents) and place (0 to 1, where in the mix the first copy starts; each further
+    one comes source_size / target later; null without a copy). A null source is a source of its own. Documents
     without words take part with 0. Equal input gives equal results. Other columns are ignored.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("-"))
@@ -101,21 +71,16 @@ def mix_documents(docs: DataFrame) -> DataFrame:
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     placed = (sizes.withColumn("start", F.sum("size").over(within) - F.col("size")).join(parts, ["source_key", "part"])
               .withColumn("start", F.col("start") + F.col("part_start")))
-    times = stored(mix_schedule(targets).groupBy("source_key", "block", "block_words").agg(F.count("slot").alias("times")), "blocks")
-    words = times.agg(F.coalesce(F.max("block_words"), F.lit(1)).cast("bigint").alias("n")).first()["n"]
-    end = F.col("start") + F.col("size")
-    first = F.floor(F.col("start") / words)
-    pieces = placed.withColumn("block", F.explode(F.sequence(first, F.greatest(first, F.floor((end - 1) / words)))))
-    inside = F.least(end, (F.col("block") + 1) * words) - F.greatest("start", F.col("block") * words)
-    taken = (pieces.join(broadcast_if_small(times.drop("block_words")), ["source_key", "block"], "left")
-             .groupBy("source_key", "doc_id", "source", "size", "start")
-             # Rows without words share a start with their neighbours and may be repeated.
-             .agg(F.coalesce(F.sum(inside * F.col("times")), F.lit(0)).cast("bigint").alias("taken"),
-                  F.coalesce(F.max_by("times", -F.col("block")), F.lit(0)).alias("copies"),
-                  F.sum((F.col("block") == first).cast("int")).alias("rows")))
-    return (taken.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-            .join(F.broadcast(targets.select("source_key", "source_size", "target")), "source_key")  # a row per source
-            .select("doc_id", "source", "size", "source_size", "target", "taken", "copies"))
+    wanted = F.round("target").cast("bigint")
+    targets = targets.select("source_key", "source_size", "target", wanted.alias("wanted"),
+                             F.when(F.col("source_size") > 0, F.floor(wanted / F.col("source_size"))).otherwise(0).alias("rounds"))
+    # After whole rounds through the stream, the mix takes its words up to this one.
+    rest = F.col("wanted") - F.col("rounds") * F.col("source_size")
+    begun = F.greatest(F.lit(0), F.least(F.col("start") + F.col("size"), rest) - F.col("start"))
+    copies = F.col("rounds") + (F.col("start") < rest).cast("int")
+    return (placed.join(F.broadcast(targets), "source_key")  # a row per source
+            .select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("rounds") + begun).alias("taken"),
+                    copies.alias("copies"), F.when(copies > 0, F.col("start") / F.col("wanted")).alias("place")))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,20 @@ def test_mix_meets_targets(odd_documents):
     assert mix_documents(odd_documents.limit(0)).count() == 0
 
 
+def test_mix_takes_small_sources_beside_large_ones(spark):
+    sizes = {"large": (400, 100_000), "small": (10, 100), "tiny": (1, 7)}
+    docs = None
+    for source, (count, size) in sizes.items():
+        part = spark.range(count).select(F.concat(F.lit(source), "id").alias("doc_id"), F.lit(source).alias("source"), F.repeat(F.lit("a "), size).alias("text"))
+        docs = part if docs is None else docs.union(part)
+    got = mix_documents(docs).groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target"), F.sum("copies").alias("copies"),
+                                                    F.max("place").alias("place")).collect()
+    assert len(got) == 3
+    for r in got:
+        assert abs(r.taken - r.target) <= 1 and r.copies > 0 and 0 <= r.place < 1
+        assert r.source == "large" or r.copies == 2 * sizes[r.source][0]
+
+
 def test_license_notices(spark):
     noise = " ".join(words(4, 300))
     docs = spark.createDataFrame([(1, f"{noise} released under the MIT license. {noise}"), (2, noise), (3, None), (4, ""),

@@ -11,8 +11,14 @@ mean disclosed values over the other categories of the same domain in that year
 (neighbouring categories), else an equal split; a county lacking the group's source takes
 the group's mean weight. The weighted shares are blended with the equal share by how much
 county shares persist from one census to the next in the data (their correlation), so weak
-signals fall back toward an equal split. Groups without a published state value take the
-weight itself as the estimate.
+signals fall back toward an equal split.
+
+Without a published state value, the estimate is the first of these that exists: the county's
+share in other years (or its group's mean share) times the state's mean value of the cell in the
+years that publish it; the county's mean value in its other years; its mean over neighbouring
+categories; the mean disclosed county value of the statistic and category in the state, then in
+the nation; and the nation's mean for the statistic. ``method`` names the source, and every
+estimate has the unit of the statistic.
 
 Raking (:func:`rake`) adjusts those estimates within a state, year, statistic, domain and
 practice so that they also add up, per county, to the county's total for the statistic
@@ -90,6 +96,19 @@ def share_persistence(disclosed: DataFrame, states: DataFrame) -> float:
     return min(max(found or 0.0, 0.0), 1.0)
 
 
+def _with_means(cells: DataFrame, disclosed: DataFrame, states: DataFrame, series_key: list[str]) -> DataFrame:
+    """Adds the mean values that stand in for a missing state value, from the closest to the
+    widest."""
+    category = ["short_desc", "domain_desc", "domaincat_desc"]
+    mean = F.avg("value")
+    state_years = states.groupBy(*[c for c in CELL if c != "year"]).agg(F.avg("state_value").alias("_state_years"))
+    return (cells.join(state_years, [c for c in CELL if c != "year"], "left")
+            .join(disclosed.groupBy(*series_key).agg(mean.alias("_county_years")), series_key, "left")
+            .join(disclosed.groupBy("state_fips_code", *category).agg(mean.alias("_state_mean")), ["state_fips_code", *category], "left")
+            .join(disclosed.groupBy(*category).agg(mean.alias("_national_mean")), category, "left")
+            .join(disclosed.groupBy("short_desc").agg(mean.alias("_statistic_mean")), "short_desc", "left"))
+
+
 def impute(dump: DataFrame, counties: DataFrame) -> DataFrame:
     cells = county_cells(dump, counties).checkpoint(eager=True)
     disclosed = cells.where(F.col("value").isNotNull())
@@ -138,10 +157,18 @@ def impute(dump: DataFrame, counties: DataFrame) -> DataFrame:
     # in these tables (0: equal split, 1: weights only).
     trust = share_persistence(disclosed, states)
     share = F.lit(trust) * F.col("weight") / F.col("_weight_sum") + F.lit(1.0 - trust) / F.col("_n")
-    estimate = (F.when(F.col("state_value").isNotNull(), F.col("remainder") * share)
-                .when(F.col("weight_source") != "equal", F.col("weight")))
-    method = (F.when(F.col("state_value").isNotNull(), "state_remainder")
-              .when(F.col("weight_source") != "equal", F.col("weight_source")).otherwise("none"))
+    out = _with_means(out, disclosed, states, series_key)
+    sources = {
+        "state_remainder": F.when(F.col("state_value").isNotNull(), F.col("remainder") * share),
+        "county_history": F.when(F.col("weight_source") == "county_history", F.col("weight") * F.col("_state_years")),
+        "county_years": F.col("_county_years"),
+        "neighbour_categories": F.col("_neighbour"),
+        "state_mean": F.col("_state_mean"),
+        "national_mean": F.col("_national_mean"),
+        "statistic_mean": F.col("_statistic_mean"),
+    }
+    estimate = F.coalesce(*sources.values())
+    method = F.coalesce(*[F.when(value.isNotNull(), name) for name, value in sources.items()], F.lit("none"))
     return out.select("state_fips_code", "county_code", "year", "short_desc", "domain_desc", "domaincat_desc",
                       "prodn_practice_desc", estimate.alias("imputed_value"), method.alias("method"),
                       "weight_source", "weight", "state_value", "remainder")

@@ -189,6 +189,20 @@ def test_blocks_regroup_across_batches_and_fit_independently():
     assert np.allclose(together["raked_value"], alone["raked_value"], rtol=1e-6)
 
 
+def test_withheld_cells_without_a_state_value_get_values_of_their_unit(spark):
+    # Made-up cells: (level, state, county, year, statistic, value).
+    rows = [("STATE", "1", "", "2007", "corn", "1,000"), ("COUNTY", "1", "1", "2007", "corn", "100"), ("COUNTY", "1", "1", "2012", "corn", "(D)"),
+            ("COUNTY", "1", "1", "2007", "oats", "40"), ("COUNTY", "1", "1", "2012", "oats", "(D)"),
+            ("COUNTY", "1", "1", "2012", "wheat", "50"), ("COUNTY", "1", "2", "2012", "wheat", "70"), ("COUNTY", "1", "3", "2012", "wheat", "(D)"),
+            ("COUNTY", "2", "1", "2012", "wheat", "(D)"), ("COUNTY", "2", "1", "2012", "rye", "(D)")]
+    dump = spark.createDataFrame(rows, "agg_level_desc string, state_fips_code string, county_code string, year string, short_desc string, value string")
+    dump = dump.withColumns({c: F.lit("any") for c in ("domain_desc", "domaincat_desc", "prodn_practice_desc")})
+    counties = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 1)], "state_fips_code int, county_code int")
+    got = {(r.state_fips_code, r.short_desc): (r.method, r.imputed_value) for r in imputation.impute(dump, counties).collect()}
+    assert got == {(1, "corn"): ("county_history", 100.0), (1, "oats"): ("county_years", 40.0), (1, "wheat"): ("state_mean", 60.0),
+                   (2, "wheat"): ("national_mean", 60.0), (2, "rye"): ("none", None)}
+
+
 def test_imputation_on_hidden_cells_is_no_worse_than_an_equal_split(spark, medium):
     dump = read_table(spark, medium, "census_dump")
     counties = read_table(spark, medium, "county_codes")

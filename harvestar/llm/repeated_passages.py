@@ -33,7 +33,7 @@ from harvestar.llm.words import Slice, byte_values, mixed, slices
 from harvestar.sources.tables import read_table
 
 LENGTH, ANCHOR = 50, 16
-PASSES = 4
+PASSES = 6
 BEFORE = LENGTH - ANCHOR  # an anchor's window starts at most this many bytes before it
 # An anchor is split when more rows share it, and more than its part of all rows.
 CROWDED, MOST_CROWDED = 4096, 4_000_000

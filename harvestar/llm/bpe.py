@@ -1,15 +1,14 @@
 """Byte-pair encoding and decoding of whole texts, reusing chunks that documents share.
 
 A rolling hash of the last 32 bytes decides where a text is cut, so equal passages are cut
-alike wherever they stand, and copies, templates and quotations give equal chunks. The
-``REUSED`` chunks that save the most are encoded once, by the first document that holds them,
-and handed to all tasks; every other chunk is encoded where it stands. Cuts fall anywhere,
-also inside words. So at each join the text between the nearest white space on both sides is
-encoded again, reaching on over chunks without white space, until the result agrees with the
-encoding of the whole text.
-
-Texts are never shuffled; only chunk digests are. The shared table is bounded by ``REUSED``
-chunks of ``LONGEST`` bytes.
+alike wherever they stand, and copies, templates and quotations give equal chunks. A chunk that
+several documents hold is encoded once, by the first of them, and kept in a table; the other
+holders get it by a join. Every other chunk is encoded where it stands. Cuts fall anywhere, also
+inside words. So at each join the text between the nearest white space on both sides is encoded
+again, reaching on over chunks without white space, until the result agrees with the encoding of
+the whole text.
+
+Only documents that hold shared chunks are shuffled, with the chunks that they need.
 """
 
 from __future__ import annotations
@@ -24,12 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestar.llm.components import stored
+from harvestar.llm.components import broadcast_if_small, stored
 from harvestar.llm.pieces import PieceCodec, codec
 from harvestar.llm.words import byte_values, slices
 from harvestar.sources.tables import read_table
 
-REUSED = 8192
 SHORTEST, LONGEST = 128, 8192
 _CUT_BITS = 10  # a chunk has about 2**10 bytes
 _VALUES = byte_values(b"", fold_case=False).astype(np.uint32)
@@ -77,10 +75,11 @@ def _digest(chunk: bytes) -> bytes:
 
 def _digests(batches):
     for batch in batches:
-        found = [(_digest(c), len(c), i) for i, chunks in chunk_texts(batch["text"]) for c in chunks]
-        digests, sizes, rows = zip(*found) if found else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(sizes, pa.int32()),
-                                          batch["doc_id"].take(pa.array(rows, pa.int64()))], ["chunk", "size", "doc_id"])
+        found = [(_digest(c), i) for i, chunks in chunk_texts(batch["text"]) for c in chunks]
+        digests, rows = zip(*found) if found else ((), ())
+        rows = pa.array(rows, pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), batch["_doc"].take(rows), batch["_hash"].take(rows)],
+                                         ["chunk", "_doc", "_hash"])
 
 
 def encode_chunk(pieces: PieceCodec, chunk: bytes) -> Chunk:
@@ -101,26 +100,29 @@ def encode_chunks(pieces: PieceCodec, chunks: list[bytes], known: dict[bytes, Ch
     return pieces.joined([*results, pieces.encode(pieces.split(open_text))])
 
 
-def shared_chunks(docs: DataFrame, path: str, count: int = REUSED) -> dict[bytes, Chunk]:
-    """The ``count`` chunks whose reuse saves the most bytes, each encoded once."""
-    best = stored(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_digests, "chunk binary, size int, doc_id bigint")
-                  .groupBy("chunk").agg(F.count("size").alias("times"), F.max("size").alias("size"), F.min("doc_id").alias("doc_id"))
-                  .where("times > 1").orderBy(F.desc((F.col("times") - 1) * F.col("size")), "chunk").limit(count), "chunks")
-    wanted = docs.sparkSession.sparkContext.broadcast({bytes(r["chunk"]) for r in best.select("chunk").collect()})
+def shared_chunks(texts: DataFrame, path: str) -> DataFrame:
+    """Chunks that several of ``texts`` (_doc, _hash, text) hold, each encoded once: for every holder
+    (_doc, _hash), ``chunks`` has those that it needs."""
+    chunks = stored(texts.mapInArrow(_digests, "chunk binary, _doc bigint, _hash int"), "chunks")
+    holder = F.struct("_doc", "_hash")
+    shared = stored(chunks.groupBy("chunk").agg(F.min(holder).alias("first"), F.max(holder).alias("last"))
+                    .where("first <> last").select("chunk", "first.*"), "shared-chunks")
+    wanted = stored(shared.groupBy("_doc", "_hash").agg(F.collect_set("chunk").alias("wanted")), "first-holders")
 
     def encoded(batches):
         pieces = codec(path)
         for batch in batches:
-            found = {d: encode_chunk(pieces, c) for _, chunks in chunk_texts(batch["text"]) for c in chunks
-                     if (d := _digest(c)) in wanted.value}
-            yield pa.RecordBatch.from_pylist([{"chunk": d, **c._asdict()} for d, c in found.items()], pa.schema(
-                [("chunk", pa.binary()), *((name, pa.string()) for name in Chunk._fields)]))
+            found = []
+            for (_, own), wanted in zip(chunk_texts(batch["text"]), batch["wanted"].to_pylist()):
+                own = {_digest(c): c for c in own}
+                found += [{"chunk": d, **encode_chunk(pieces, own[d])._asdict()} for d in wanted]
+            yield pa.RecordBatch.from_pylist(found, pa.schema([("chunk", pa.binary()), *((name, pa.string()) for name in Chunk._fields)]))
 
-    first_holders = best.select("doc_id").distinct()  # at most ``count`` ids
-    rows = (docs.join(F.broadcast(first_holders), "doc_id").select("text")
-            .mapInArrow(encoded, "chunk binary, head string, ids string, decoded string, tail string")
-            .dropDuplicates(["chunk"]).collect())
-    return {bytes(r["chunk"]): Chunk(*r[1:]) for r in rows}
+    keys = ["_doc", "_hash"]
+    results = stored(texts.join(broadcast_if_small(wanted.select(keys)), keys, "left_semi").dropDuplicates(keys).join(wanted, keys)
+                     .select("text", "wanted").mapInArrow(encoded, "chunk binary, head string, ids string, decoded string, tail string"), "encoded-chunks")
+    return stored(chunks.distinct().join(results, "chunk").groupBy(keys)
+                  .agg(F.collect_list(F.struct("chunk", *Chunk._fields)).alias("chunks")), "known-chunks")
 
 
 def encode_documents(docs: DataFrame, path: str, digests: bool = False) -> DataFrame:
@@ -131,14 +133,16 @@ def encode_documents(docs: DataFrame, path: str, digests: bool = False) -> DataF
 
     A null text counts as empty and has no ids. A column named tokens is replaced.
     """
-    known = docs.sparkSession.sparkContext.broadcast(shared_chunks(docs, path))
+    keys = {"_doc": F.col("doc_id").cast("bigint"), "_hash": F.hash("text")}
+    known = shared_chunks(docs.where("doc_id is not null").select("text", *(c.alias(k) for k, c in keys.items())), path)
     second, third = ("ids_sha256", "decoded_sha256") if digests else ("ids", "decoded")
 
     @F.arrow_udf(f"struct<n_tokens: bigint, {second}: {'string' if digests else 'array<int>'}, {third}: string>")
-    def tokens(texts: pa.Array) -> pa.Array:
+    def tokens(texts: pa.Array, known: pa.Array) -> pa.Array:
         pieces, counts, ids, decoded = codec(path), [], [], []
-        for _, chunks in chunk_texts(texts):
-            x, text = encode_chunks(pieces, chunks, known.value)
+        for row, chunks in chunk_texts(texts):
+            ready = {c.pop("chunk"): Chunk(**c) for c in known[row].as_py() or ()}
+            x, text = encode_chunks(pieces, chunks, ready)
             counts.append(x.count(" ") + 1 if x else 0)
             ids.append(sha256(x.encode()).hexdigest() if digests else np.array(x.split(), np.int32))
             decoded.append(sha256(text.encode()).hexdigest() if digests else text)
@@ -146,7 +150,12 @@ def encode_documents(docs: DataFrame, path: str, digests: bool = False) -> DataF
             [pa.array(counts, pa.int64()), pa.array(ids, pa.string() if digests else pa.list_(pa.int32())), pa.array(decoded, pa.string())],
             ["n_tokens", second, third])
 
-    return docs.withColumn("tokens", tokens("text"))
+    # Documents without shared chunks stay where they are.
+    known = known.withColumnRenamed("chunks", "_chunks")
+    holders, docs = broadcast_if_small(known.select(*keys)), docs.withColumns(keys)
+    sharing = docs.join(holders, [*keys], "left_semi").join(known, [*keys])
+    alone = docs.join(holders, [*keys], "left_anti").withColumn("_chunks", F.lit(None).cast(known.schema["_chunks"].dataType))
+    return sharing.unionByName(alone).withColumn("tokens", tokens("text", "_chunks")).drop(*keys, "_chunks")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,8 @@ into one block. A block looks like
 
     <|role|>text<|next|>text of a merged turn<|end|>
 
-Every ``<`` and ``&`` inside a role or text is written as ``&lt;`` and ``&amp;``, so no text can
-hold a mark, and reading back restores each turn exactly. The loss mask lists the assistant's
+Every ``<``, ``>`` and ``&`` inside a role or text is written as ``&lt;``, ``&gt;`` and ``&amp;``, so
+none can hold a mark or its end, and reading back restores each turn exactly. The loss mask lists the assistant's
 texts, as positions in the formatted string.
 """
 
@@ -18,12 +18,19 @@ from pyspark.sql import functions as F
 NEXT, END = "<|next|>", "<|end|>"
 
 
+_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
+
+
 def escaped(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+    for plain, safe in _ESCAPES.items():
+        text = F.replace(text, F.lit(plain), F.lit(safe))
+    return text
 
 
 def unescaped(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("&lt;"), F.lit("<")), F.lit("&amp;"), F.lit("&"))
+    for plain, safe in reversed(_ESCAPES.items()):
+        text = F.replace(text, F.lit(safe), F.lit(plain))
+    return text
 
 
 def format_chats(turns: DataFrame) -> DataFrame:

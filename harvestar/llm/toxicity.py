@@ -195,9 +195,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels of two thirds of them; the
     rest (``held_out``) measures the accuracy."""
-    docs = read_table(spark, folder, "documents").select(
-        "doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"))
-    model = fit_toxicity(docs.where(~F.col("held_out")), read_table(spark, folder, "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    # Held-out labels are left out before the sample is picked, so they have no part in the choice.
+    model = fit_toxicity(docs.where(~F.col("held_out")), read_table(spark, folder, "labels").where(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id", "held_out", F.col("toxicity").alias("score"),
         (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"), "toxic_sentences")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import drop_unknown_language
+from corpus_pipeline import drop_toxic, drop_unknown_language, encode, keep_one_of_each_group, mix_sources
 from llm_data import words
 from pyspark.sql import functions as F
 
@@ -11,7 +11,8 @@ from harvestar.llm.language_id import fit_languages, identify_language
 from harvestar.llm.licenses import find_licenses
 from harvestar.llm.mixing import mix_documents
 from harvestar.llm.quality import judge_quality
-from harvestar.llm.toxicity import fit_toxicity, score_toxicity
+from harvestar.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity
+from harvestar.session import fresh_folder
 
 
 def test_quality_figures(spark):
@@ -107,11 +108,12 @@ def test_license_copies_and_borders(spark):
 def test_chats_read_back(spark):
     # Turns made up for the test: marks inside texts, merged roles, nulls, a repeated turn.
     turns = [(1, 0, "user", "a <|end|> &lt; b"), (1, 1, "assistant", "x<|next|>"), (1, 2, "assistant", "&amp;"), (1, 2, "assistant", "&amp;"),
-             (2, 0, None, None), (2, 1, "user", "")]
+             (2, 0, None, None), (2, 1, "user", ""), (3, 0, "a|>b", "|>c"), (3, 1, "a|>", "&gt;>")]
     got = {r.conv_id: r for r in read_chats(format_chats(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string"))).collect()}
     assert [tuple(t) for t in got[1].turns] == [(r, t) for _, _, r, t in turns[:4]]
     assert got[1].learned == "x<|next|>&amp;&amp;"
     assert got[1].formatted.count("<|assistant|>") == 1
+    assert [tuple(t) for t in got[3].turns] == [("a|>b", "|>c"), ("a|>", "&gt;>")]
     assert [tuple(t) for t in got[2].turns] == [("", ""), ("user", "")] and got[2].learned == ""
 
 
@@ -152,3 +154,33 @@ def test_toxic_sentences_held_out(spark):
     long = " ".join(f"{word}." for word in words(7, 5000))
     got = score_toxicity(spark.createDataFrame([(1, long), (2, f"{long} grubble.")], "doc_id bigint, text string"), model)
     assert [r.toxicity >= 0.7 for r in got.orderBy("doc_id").collect()] == [False, True]
+
+
+def test_held_out_labels_change_no_score(spark, monkeypatch):
+    # "grubble" stands for an insult.
+    rows = [(i, " ".join(words(i, 8)) + (" grubble" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scores = []
+    for toxic in (F.col("toxic"), F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))):
+        folder = fresh_folder(spark, "toxicity-tables")
+        docs.select("doc_id", "text").write.parquet(f"{folder}/documents.parquet")
+        docs.select("doc_id", toxic.alias("toxic")).write.parquet(f"{folder}/labels.parquet")
+        scores.append(sorted(map(str, document_toxicity(spark, folder).collect())))
+    assert scores[0] == scores[1]
+
+
+def test_pipeline_keeps_columns_and_encodes_each_document_once(spark, odd_documents):
+    docs = odd_documents.select("doc_id", "text", "lang", "source", F.lit(7).alias("copies"), F.lit("own").alias("toxicity"), F.lit("own").alias("lang_pred"))
+    folder = fresh_folder(spark, "pipeline-tables")
+    spark.createDataFrame([(0, 0), (1, 1)], "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
+    for stage in (drop_toxic, drop_unknown_language, keep_one_of_each_group, mix_sources):
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns
+        assert kept.exceptAll(docs.withColumn("copies", F.lit(7)).unionAll(docs)).count() == 0
+    groups = {r.doc_id for r in keep_one_of_each_group(spark, docs, folder).collect()}
+    assert {0, 3, 4} <= groups and 1 not in groups
+    repeated = docs.union(docs)
+    tokens = encode(spark, repeated, folder)
+    assert tokens.count() == repeated.count()
+    assert {r.n_tokens == len(r.ids) for r in tokens.collect()} == {True}

@@ -28,7 +28,7 @@ from harvestar.functions import (
 from harvestar.operators.keys import broadcast_if, fits_broadcast, get_or_create_keys, last_per_key, sized_broadcast
 from harvestar.operators.reshape import sort_keys
 from harvestar.sources.store import TableStore
-from harvestar.sources.tables import read_table, with_source_row_id
+from harvestar.sources.tables import read_table, register_files, with_source_row_id
 
 NATIONAL, STATE, COUNTY = "NATIONAL", "STATE", "COUNTY"
 LEVELS = (NATIONAL, STATE, COUNTY)
@@ -133,22 +133,25 @@ def lookup(dims: DataFrame, name: str) -> DataFrame:
     return dims.where(F.col("dimension") == name).select(*cols)
 
 
-def extract_districts(dump: DataFrame) -> DataFrame:
-    """District codes with their names: distinct exact (code, name) pairs, then the code
-    read as an integer. ``03`` and ``3`` give two rows with code 3; a code with two
-    spellings of its name gives two rows. Codes that are not all digits are dropped."""
-    pairs = (
-        dump.where(F.col("asd_code").isNotNull() & (F.col("asd_code") != " "))
-        .select("asd_code", "asd_desc").distinct()
-    )
+def district_texts(dump: DataFrame) -> DataFrame:
+    """Distinct exact (code, name) texts of districts, with the code read as an integer, too:
+    asd_code_text, asd_code, asd_description. A stored district table keeps the text, as later
+    deliveries are matched by it. Codes that are not all digits are dropped."""
     return (
-        pairs.where(F.col("asd_code").rlike(r"^[0-9]+\z"))
-        .select(F.col("asd_code").try_cast("int").alias("asd_code"),
+        dump.where(F.col("asd_code").rlike(r"^[0-9]+\z"))
+        .select(F.col("asd_code").alias("asd_code_text"), F.col("asd_code").try_cast("int").alias("asd_code"),
                 F.col("asd_desc").alias("asd_description"))
         .where(F.col("asd_code").isNotNull())
+        .distinct()
     )
 
 
+def extract_districts(dump: DataFrame) -> DataFrame:
+    """District codes with their names. ``03`` and ``3`` give two rows with code 3; a code with
+    two spellings of its name gives two rows."""
+    return district_texts(dump).drop("asd_code_text")
+
+
 # ----------------------------------------------------------------------------------------
 # Facts
 
@@ -424,15 +427,21 @@ class CensusInputs:
         return read_table(self.spark, self.folder, "state_codes")
 
 
-def _load_level(spark: SparkSession, folder: str, level: str) -> DataFrame:
-    inputs = CensusInputs(spark, folder)
-    store = TableStore.fresh(spark, f"census-{level.lower()}")
-    dims = write_lookups(store, extract_dimensions(inputs.dump).checkpoint(eager=True))
-    rows = kept_rows(inputs.dump, level, inputs.counties)
+def load_level_job(dump: DataFrame, counties: DataFrame, store: TableStore, level: str) -> DataFrame:
+    """Adds the dump's new texts to the stored lookups and appends its facts of one level to that
+    level's table; returns the whole table as text. ``dump`` must be a file scan. Every call appends
+    its rows again, with ids that no stored fact has."""
+    dims = write_lookups(store, extract_dimensions(dump, read_lookups(store)).checkpoint(eager=True))
+    rows = kept_rows(with_source_row_id(dump, file_numbers=register_files(store, dump)), level, counties)
     store.append(encode_facts(rows, dims, level), f"facts_{level.lower()}")
     return decode_facts(store.read(f"facts_{level.lower()}"), dims)
 
 
+def _load_level(spark: SparkSession, folder: str, level: str) -> DataFrame:
+    return load_level_job(read_table(spark, folder, "census_dump"), read_table(spark, folder, "county_codes"),
+                          TableStore.fresh(spark, f"census-{level.lower()}"), level)
+
+
 def normalize_national_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Builds the lookups, appends national facts to the fact table and shows them as text."""
     return _load_level(spark, folder, NATIONAL)

@@ -23,6 +23,8 @@ from harvestar.sources.store import TableStore
 from harvestar.sources.tables import read_table
 
 SERIES_SCHEMA = "series STRING, day DATE, price DOUBLE"
+RANK_TYPE = "struct<delivered:int,loaded_at:timestamp_ntz,batch_id:bigint,line_no:int>"
+RANKED_SCHEMA = f"{SERIES_SCHEMA}, _rank {RANK_TYPE}"
 # Series shown in the petroleum view, with their (petroleum_state, location) tags.
 VIEW_TAGS = (
     ("crude", "CRUDE", None),
@@ -50,9 +52,26 @@ def quarantine(batches: DataFrame) -> DataFrame:
             .select("batch_id", "line_no", "series", "day", "price", "reason"))
 
 
-def _rank(loaded_at, batch_id, line_no, delivered: bool):
-    return F.struct(F.lit(1 if delivered else 0).alias("delivered"), loaded_at.alias("loaded_at"),
-                    batch_id.alias("batch_id"), line_no.alias("line_no"))
+def ranked_history(history: DataFrame) -> DataFrame:
+    """Stored prices with the lowest rank, so that any delivery replaces them."""
+    lowest = F.struct(F.lit(0).alias("delivered"), F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
+                      F.lit(None).cast("bigint").alias("batch_id"), F.lit(None).cast("int").alias("line_no"))
+    return history.select("series", "day", "price", lowest.cast(RANK_TYPE).alias("_rank"))
+
+
+def ranked_deliveries(batches: DataFrame) -> DataFrame:
+    """Valid delivery rows with their rank: arrival time, then batch, then line."""
+    valid = parse_deliveries(batches).where(F.col("reason").isNull())
+    return valid.select("series", F.col("day_date").alias("day"), F.col("price_num").alias("price"),
+                        F.struct(F.lit(1).alias("delivered"), "loaded_at", "batch_id", "line_no")
+                        .cast(RANK_TYPE).alias("_rank"))
+
+
+def latest_prices(rows: DataFrame) -> DataFrame:
+    """Per (series, day), the row of the highest rank, which it keeps for later comparisons."""
+    return (rows.groupBy("series", "day")
+            .agg(F.max_by(F.struct("price", "_rank"), F.col("_rank")).alias("w"))
+            .select("series", "day", "w.price", "w._rank"))
 
 
 def winning_deliveries(batches: DataFrame) -> DataFrame:
@@ -70,18 +89,7 @@ def winning_deliveries(batches: DataFrame) -> DataFrame:
 
 def upsert_series(history: DataFrame, batches: DataFrame) -> DataFrame:
     """Stored series after the deliveries: one row per (series, day)."""
-    stored = history.select("series", "day", "price",
-                            _rank(F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("bigint"),
-                                  F.lit(None).cast("int"), delivered=False).alias("_rank"))
-    valid = parse_deliveries(batches).where(F.col("reason").isNull())
-    delivered = valid.select("series", F.col("day_date").alias("day"), F.col("price_num").alias("price"),
-                             _rank(F.col("loaded_at"), F.col("batch_id"), F.col("line_no"),
-                                   delivered=True).alias("_rank"))
-    return (
-        stored.unionByName(delivered)
-        .groupBy("series", "day")
-        .agg(F.max_by("price", "_rank").alias("price"))
-    )
+    return latest_prices(ranked_history(history).unionByName(ranked_deliveries(batches))).drop("_rank")
 
 
 def series_as_of(history: DataFrame, batches: DataFrame, as_of) -> DataFrame:
@@ -184,21 +192,26 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "oil_history"), read_table(spark, folder, "oil_batches")
 
 
-def load_daily_prices_job(spark: SparkSession, history: DataFrame, batches: DataFrame,
-                          store: TableStore) -> DataFrame:
-    """Writes the rejected delivery rows as the quarantine table and the upserted series as
-    the new version of the series table; returns the stored series. When the store holds a
-    series table already, the deliveries are upserted into it, so loading the same
-    deliveries again changes nothing."""
-    target = store.read("daily_prices") if store.exists("daily_prices") else history
-    store.replace(quarantine(batches), "daily_price_quarantine")
-    return store.replace(upsert_series(target, batches), "daily_prices")
+def load_daily_prices_job(history: DataFrame, batches: DataFrame, store: TableStore, done_step: str | None = None) -> DataFrame:
+    """Upserts the deliveries into the stored series, adds the rejected rows to the quarantine table,
+    and returns the series. ``history`` counts if the store has no series yet.
+
+    Stored prices keep the rank of the delivery they came from. So deliveries may be loaded in any
+    order and in any number of calls, and loading them again changes nothing. ``done_step`` is
+    marked done with the series."""
+    rejected = quarantine(batches)
+    if store.exists("daily_price_quarantine"):
+        known = store.read("daily_price_quarantine")
+        rejected = known.unionByName(rejected.join(known, ["batch_id", "line_no"], "left_anti"))
+    store.replace(rejected, "daily_price_quarantine")
+    target = store.read("daily_prices") if store.exists("daily_prices") else ranked_history(history)
+    return store.replace(latest_prices(target.unionByName(ranked_deliveries(batches))), "daily_prices", done_step=done_step).drop("_rank")
 
 
 def load_daily_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantines rejected deliveries, writes the upserted daily series as a new version and returns it."""
     history, batches = _inputs(spark, folder)
-    return load_daily_prices_job(spark, history, batches, TableStore.fresh(spark, "daily-prices"))
+    return load_daily_prices_job(history, batches, TableStore.fresh(spark, "daily-prices"))
 
 
 def stored_series(spark: SparkSession, folder: str) -> DataFrame:

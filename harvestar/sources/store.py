@@ -23,6 +23,15 @@ _LOG = "_commits"
 _LOG_SCHEMA = "name STRING, version INT, kind STRING"
 
 
+def aligned(df: DataFrame, target: DataFrame) -> DataFrame:
+    """``df`` with the columns of ``target``, in their order and types."""
+    unknown = sorted(set(df.columns) - set(target.columns))
+    if unknown:
+        raise ValueError(f"the table has no column {', '.join(unknown)}")
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in target.schema])
+
+
 class TableStore:
     """Tables below one root folder."""
 
@@ -106,9 +115,12 @@ class TableStore:
         self._log(name, version, "table", *more)
 
     def append(self, df: DataFrame, name: str, partition: str | None = None) -> None:
-        """Appends rows to an append-only table. ``partition`` names a sub-folder that is
+        """Appends rows to an append-only table, matched to its columns by name: a missing column is
+        NULL, and an unknown one raises ValueError. ``partition`` names a sub-folder that is
         overwritten instead, so that writing one batch twice stores it once."""
         if partition is None:
+            if self.exists(name):
+                df = aligned(df, self.read(name))
             df.write.mode("append").parquet(self.path(name))
         else:
             df.write.mode("overwrite").parquet(f"{self.path(name)}/{partition}")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Ids from a row's place in its source: file number in the high bits, row in the file in
 # the low 36 bits (68 billion rows per file).
 ROW_BITS = 36
+LOADED_FILES = "load STRING, file_path STRING, file_id INT"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,9 +18,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def source_files(df: DataFrame) -> DataFrame:
-    """Distinct input file paths of a file scan, as ``file_path``."""
-    return df.select(F.col("_metadata.file_path").alias("file_path")).distinct()
+def source_files(df: DataFrame) -> list[str]:
+    """Input files of a file scan, as the scan's ``_metadata.file_path`` names them. Taken from the
+    list that the driver planned the scan with, so no data are read."""
+    return sorted(re.sub(r"^(\w+):///", r"\1:/", path) for path in df.inputFiles())
+
+
+def register_files(store, df: DataFrame, load: str | None = None) -> DataFrame:
+    """Numbers of the input files of one load into ``store`` (file_path, file_id), kept in its table
+    ``loaded_files``. Every load gets new numbers, so rows loaded again get new ids; a ``load``
+    that was stopped and is repeated gets the numbers that it had. Without ``load`` it is a new one."""
+    known = store.read_or_empty("loaded_files", LOADED_FILES).collect()  # a row per file and load
+    load = load or f"load {len({r.load for r in known}) + 1}"
+    mine = [(r.file_path, r.file_id) for r in known if r.load == load]
+    if not mine:
+        first = max((r.file_id for r in known), default=0) + 1
+        mine = [(path, first + i) for i, path in enumerate(source_files(df))]
+        rows = [tuple(r) for r in known] + [(load, *row) for row in mine]
+        store.replace(store.spark.createDataFrame(rows, LOADED_FILES), "loaded_files")
+    return store.spark.createDataFrame(mine, "file_path STRING, file_id INT")
 
 
 def with_source_row_id(df: DataFrame, col: str = "row_id", file_numbers: DataFrame | None = None) -> DataFrame:
@@ -28,15 +47,13 @@ def with_source_row_id(df: DataFrame, col: str = "row_id", file_numbers: DataFra
     re-run or resumed gives every row the same id again, and two tables derived from one
     scan never share an id. Files are numbered by path, or by ``file_numbers`` (columns
     file_path, file_id) when a job keeps a registry of the files it has loaded, so that new
-    files never reuse a number. The file list is bounded by the number of input files,
-    which the driver already holds, so it is broadcast.
+    files never reuse a number. The planner sees the size of the file list and broadcasts it
+    while it is small.
     """
     if file_numbers is None:
-        # One row per input file: numbered on the driver, which lists the files anyway.
-        paths = [r.file_path for r in source_files(df).orderBy("file_path").collect()]
-        file_numbers = df.sparkSession.createDataFrame(list(zip(paths, range(len(paths)))),
+        file_numbers = df.sparkSession.createDataFrame([(path, i) for i, path in enumerate(source_files(df))],
                                                        "file_path STRING, file_id INT")
-    files = F.broadcast(file_numbers.select(F.col("file_path").alias("_file"), F.col("file_id").alias("_file_no")))
+    files = file_numbers.select(F.col("file_path").alias("_file"), F.col("file_id").alias("_file_no"))
     return (
         df.withColumn("_file", F.col("_metadata.file_path"))
         .withColumn("_row_index", F.col("_metadata.row_index"))

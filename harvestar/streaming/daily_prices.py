@@ -25,36 +25,14 @@ from harvestar.sources.store import TableStore
 from harvestar.sources.tables import read_table
 from harvestar.streaming.source import run_until_caught_up, stream_table
 
-RANK_TYPE = "struct<delivered:int,loaded_at:timestamp_ntz,batch_id:bigint,line_no:int>"
-RANKED_SCHEMA = f"series STRING, day DATE, price DOUBLE, _rank {RANK_TYPE}"
 COMPACT_EVERY = 10
 
 
-def ranked_history(history: DataFrame) -> DataFrame:
-    lowest = F.struct(F.lit(0).alias("delivered"), F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
-                      F.lit(None).cast("bigint").alias("batch_id"), F.lit(None).cast("int").alias("line_no"))
-    return history.select("series", "day", "price", lowest.cast(RANK_TYPE).alias("_rank"))
-
-
-def ranked_deliveries(batch: DataFrame) -> DataFrame:
-    valid = oil.parse_deliveries(batch).where(F.col("reason").isNull())
-    return valid.select("series", F.col("day_date").alias("day"), F.col("price_num").alias("price"),
-                        F.struct(F.lit(1).alias("delivered"), "loaded_at", "batch_id", "line_no")
-                        .cast(RANK_TYPE).alias("_rank"))
-
-
-def merge(rows: DataFrame) -> DataFrame:
-    """Per (series, day), the row of the highest rank."""
-    return (rows.groupBy("series", "day")
-            .agg(F.max_by(F.struct("price", "_rank"), F.col("_rank")).alias("w"))
-            .select("series", "day", "w.price", "w._rank"))
-
-
 def _base(store: TableStore, history: DataFrame) -> tuple[DataFrame, int]:
     """The compacted base and the number of the first batch not in it."""
     version = store.version("series_base")
     if version is None:
-        return ranked_history(history), 0
+        return oil.ranked_history(history), 0
     return store.read("series_base"), version
 
 
@@ -62,7 +40,7 @@ def _deltas(store: TableStore, first: int, last: int | None = None) -> DataFrame
     try:
         deltas = store.spark.read.parquet(store.path("daily_price_deltas"))
     except AnalysisException:
-        return store.spark.createDataFrame([], RANKED_SCHEMA)
+        return store.spark.createDataFrame([], oil.RANKED_SCHEMA)
     keep = F.col("batch") >= first
     if last is not None:
         keep = keep & (F.col("batch") <= last)
@@ -72,14 +50,14 @@ def _deltas(store: TableStore, first: int, last: int | None = None) -> DataFrame
 def ranked_series(store: TableStore, history: DataFrame, last: int | None = None) -> DataFrame:
     """Stored series with ranks: the base merged with later batch folders (up to ``last``)."""
     base, first = _base(store, history)
-    return merge(base.unionByName(_deltas(store, first, last)))
+    return oil.latest_prices(base.unionByName(_deltas(store, first, last)))
 
 
 def apply_batch(store: TableStore, history: DataFrame, batch: DataFrame, batch_id: int,
                 compact_every: int = COMPACT_EVERY) -> None:
     """Applies one micro-batch; applying the same batch again changes nothing."""
     store.append(oil.quarantine(batch), "daily_price_quarantine", partition=f"batch={batch_id}")
-    store.append(merge(ranked_deliveries(batch)), "daily_price_deltas", partition=f"batch={batch_id}")
+    store.append(oil.latest_prices(oil.ranked_deliveries(batch)), "daily_price_deltas", partition=f"batch={batch_id}")
     if (batch_id + 1) % compact_every == 0 and (store.version("series_base") or 0) <= batch_id:
         store.replace(ranked_series(store, history, last=batch_id), "series_base", version=batch_id + 1)
 

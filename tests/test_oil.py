@@ -59,7 +59,7 @@ def test_load_job_rerun_changes_nothing(spark, small):
     from harvestar.sources.tables import read_table
     history, batches = read_table(spark, small, "oil_history"), read_table(spark, small, "oil_batches")
     store = TableStore.fresh(spark, "test-oil-rerun")
-    first = sorted(map(tuple, oil.load_daily_prices_job(spark, history, batches, store).collect()))
+    first = sorted(map(tuple, oil.load_daily_prices_job(history, batches, store).collect()))
     quarantined = store.read("daily_price_quarantine").count()
-    second = sorted(map(tuple, oil.load_daily_prices_job(spark, history, batches, store).collect()))
+    second = sorted(map(tuple, oil.load_daily_prices_job(history, batches, store).collect()))
     assert first == second and store.read("daily_price_quarantine").count() == quarantined

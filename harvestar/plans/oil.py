@@ -99,6 +99,22 @@ def series_as_of(history: DataFrame, batches: DataFrame, as_of) -> DataFrame:
     return upsert_series(history, batches.where(F.col("loaded_at") <= limit))
 
 
+def price_versions(history: DataFrame, batches: DataFrame) -> DataFrame:
+    """Every price that a series and day has had, and from when until when it stood.
+
+    The stored price, if any, comes first and has no start. Then each arrival time sets the price of
+    its winning row. Only a changed price starts a new version. The window holds the arrivals of one
+    series and day."""
+    arrivals = (ranked_deliveries(batches).groupBy("series", "day", F.col("_rank.loaded_at").alias("valid_from"))
+                .agg(F.max_by("price", "_rank").alias("price")))
+    first = history.select("series", "day", F.lit(None).cast("timestamp_ntz").alias("valid_from"), "price")
+    each = Window.partitionBy("series", "day").orderBy(F.col("valid_from").asc_nulls_first())
+    changes = (first.unionByName(arrivals)
+               .withColumns({"_order": F.row_number().over(each), "_before": F.lag("price").over(each)})
+               .where((F.col("_order") == 1) | ~F.col("price").eqNullSafe(F.col("_before"))))
+    return changes.select("series", "day", "price", "valid_from", F.lead("valid_from").over(each).alias("valid_to"))
+
+
 def revisions(history: DataFrame, batches: DataFrame) -> DataFrame:
     """Stored days whose winning delivery changed the price."""
     wins = winning_deliveries(batches)
@@ -242,6 +258,11 @@ def oil_price_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return revisions(history, batches)
 
 
+def oil_price_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price that each stored day of each series has had, with its period of validity."""
+    return price_versions(*_inputs(spark, folder))
+
+
 def oil_price_yearly_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly day count, mean, minimum, maximum, first and last price per series."""
     return yearly_stats(stored_series(spark, folder))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from harvestar.functions import parse_decimal, parse_int, parse_long, plain_number, strip_ws
 from harvestar.operators.keys import sized_broadcast
 from harvestar.operators.reshape import first_rows
-from harvestar.plans import census
+from harvestar.plans import census, prices
 from harvestar.sources.csv import export_csv, read_positional
 from harvestar.sources.store import TableStore
 from harvestar.session import fresh_folder
@@ -88,6 +88,15 @@ def change(totals: DataFrame, states: DataFrame) -> DataFrame:
     )
 
 
+def constant_dollars(totals: DataFrame, states: DataFrame, levels: DataFrame) -> DataFrame:
+    """Per state and year, the summed price and what it is worth in dollars of the year whose level
+    is 100. ``levels`` (year, price_level) has a row per calendar year; other years get NULL."""
+    yearly = with_state_codes(totals, states).groupBy("state_alpha", "year").agg(F.sum("price").alias("total"))
+    level = F.when(F.col("price_level") != 0, F.col("price_level"))
+    return (yearly.join(F.broadcast(levels), "year", "left")
+            .select("state_alpha", "year", "total", "price_level", (F.col("total") * 100 / level).alias("real_total")))
+
+
 def versus_census(totals: DataFrame, states: DataFrame, dump: DataFrame) -> DataFrame:
     """Sheet totals next to the census state receipts for all crops, per state and year."""
     sheet = (with_state_codes(totals, states).groupBy("state_alpha", "year")
@@ -144,6 +153,11 @@ def load_state_totals(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("state_totals")
 
 
+def state_totals_constant_dollars(spark: SparkSession, folder: str, base_year: int = 2012) -> DataFrame:
+    """State totals deflated by the producer food price index, so that census years can be compared."""
+    return constant_dollars(*_inputs(spark, folder), prices.producer_price_levels(prices.stored_facts(spark, folder), base_year))
+
+
 def state_totals_report(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded state totals with the state's two-letter code, year descending then state code."""
     return report(*_inputs(spark, folder))

@@ -28,12 +28,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestar.llm.components import stored
+from harvestar.llm.components import finished_shuffles_removed, stored
 from harvestar.llm.words import Slice, byte_values, mixed, slices
 from harvestar.sources.tables import read_table
 
 LENGTH, ANCHOR = 50, 16
-PASSES = 6
+PASSES = 4
 BEFORE = LENGTH - ANCHOR  # an anchor's window starts at most this many bytes before it
 # An anchor is split when more rows share it, and more than its part of all rows.
 CROWDED, MOST_CROWDED = 4096, 4_000_000
@@ -260,9 +260,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     crowded = _crowded_anchors(texts)
     found = None
     for turn in range(PASSES):
-        windows = stored(texts.mapInArrow(_suffixes(crowded, turn, PASSES), _SUFFIXES)
-                         .repartition("anchor").sortWithinPartitions("anchor", "suffix")
-                         .mapInArrow(_compare, "doc_id bigint, text_hash int, place int, windows bigint"), "windows")
+        compared = (texts.mapInArrow(_suffixes(crowded, turn, PASSES), _SUFFIXES)
+                    .repartition("anchor").sortWithinPartitions("anchor", "suffix")
+                    .mapInArrow(_compare, "doc_id bigint, text_hash int, place int, windows bigint"))
+        with finished_shuffles_removed(docs.sparkSession):
+            windows = stored(compared, "windows")
         found = windows if found is None else found.unionByName(windows)
     by_text = found.groupBy(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).agg(
         F.collect_list(F.struct("place", "windows")).alias("_windows"))

@@ -190,14 +190,16 @@ def rake(dump: DataFrame, counties: DataFrame,
                       F.col("remainder").alias("column_target"))
          .join(county_total, ["state_fips_code", "county_code", "year", "short_desc", "prodn_practice_desc"], "left")
          .join(county_parts, rows, "left")
-         .withColumn("row_target", F.greatest(F.col("_county_total") - F.coalesce("_county_parts", F.lit(0.0)),
-                                              F.lit(0.0)))
-         .drop("_county_total", "_county_parts")
+         # A county whose disclosed categories exceed its total says nothing about the withheld ones.
+         .withColumn("_left", F.col("_county_total") - F.coalesce("_county_parts", F.lit(0.0)))
+         .withColumns({"row_target": F.when(F.col("_left") >= 0, F.col("_left")),
+                       "row_inconsistent": F.coalesce(F.col("_left") < 0, F.lit(False))})
+         .drop("_county_total", "_county_parts", "_left")
          .withColumn("raked_value", F.col("seed_value")))
     out_schema = ", ".join([
         "state_fips_code INT", "county_code INT", "year INT", "short_desc STRING", "domain_desc STRING",
         "domaincat_desc STRING", "prodn_practice_desc STRING", "seed_value DOUBLE", "raked_value DOUBLE",
-        "row_target DOUBLE", "column_target DOUBLE", "row_gap DOUBLE"])
+        "row_target DOUBLE", "row_inconsistent BOOLEAN", "column_target DOUBLE", "row_gap DOUBLE"])
     cols = [f.split(" ")[0] for f in out_schema.split(", ")]
 
     def fit(batches):

@@ -73,8 +73,9 @@ def unmatched_categories(dump: DataFrame, industries: DataFrame) -> DataFrame:
 
 
 def match_categories_to_industries(spark: SparkSession, folder: str) -> DataFrame:
-    """Best-matching industry, by weighted word overlap, for each category whose text names no code."""
+    """Best-matching industry, by weighted word overlap, for each category whose text names no code: those of
+    the census dump and the labels of other publishers, which spell the industry out."""
     industries = census.load_industry_codes(read_table(spark, folder, "industry_sheet"))
     industries = industries.where(F.col("naics_description").isNotNull()).checkpoint(eager=True)
-    dump = read_table(spark, folder, "census_dump")
-    return match(unmatched_categories(dump, industries), industries)
+    texts = [read_table(spark, folder, t).select("domaincat_desc") for t in ("census_dump", "category_labels")]
+    return match(unmatched_categories(texts[0].unionByName(texts[1]), industries), industries)

@@ -227,6 +227,19 @@ def test_imputation_on_hidden_cells_is_no_worse_than_an_equal_split(spark, mediu
     assert scored.model <= scored.equal * (1 + 1e-9)
 
 
+def test_labels_that_spell_an_industry_out_are_matched(spark, medium):
+    labels = spark.read.parquet(f"{medium}/category_labels.parquet").select("domaincat_desc").distinct()
+    found = industry_match.match_categories_to_industries(spark, medium).join(labels, "domaincat_desc")
+    assert found.count() == labels.count()
+    assert found.where("naics_code is not null").count() > 0.8 * labels.count()
+
+
+def test_contradicting_county_totals_force_nothing_to_zero(spark, medium):
+    rows = imputation.rake_withheld_county_values(spark, medium).where("row_inconsistent")
+    assert rows.where("row_target is not null").count() == 0
+    assert rows.where("seed_value > 1 and column_target is null and raked_value < 1").count() == 0
+
+
 def test_plural_and_singular_match_and_codes_are_left_alone(spark):
     # Titles and categories made up for the test.
     ind = spark.createDataFrame([(111334, "Berry (except Strawberry) Farming"), (111335, "Tree Nut Farming")],

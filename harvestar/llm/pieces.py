@@ -23,8 +23,10 @@ _plain = re.compile(r"[ \n]?([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?]*)").fullmatch
 # Python's split() also cuts at these, which are no white space to a tokenizer.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
-# Pieces that a task remembers; beyond that it starts over.
-REMEMBERED = 700_000
+# Pieces that a task remembers, about 100 MB; beyond that it starts over. Longer pieces, such as whole
+# sentences in scripts without spaces, seldom come again and are not kept.
+REMEMBERED = 300_000
+LONGEST_REMEMBERED = 64
 
 
 @lru_cache(maxsize=2)
@@ -65,15 +67,19 @@ class PieceCodec(dict):
         else:
             encoded = self.tokenizer.encode(piece, add_special_tokens=False).ids
             found = " ".join(map(str, encoded)), self.tokenizer.decode(encoded, skip_special_tokens=False)
-        self[piece] = found
+        if len(piece) <= LONGEST_REMEMBERED:
+            self[piece] = found
         return found
 
     def _word(self, word: str) -> tuple[str, str]:
-        if word not in self.words:
+        found = self.words.get(word)
+        if found is None:
             spelt = word if word.isascii() else _byte_level.pre_tokenize_str(word)[0][0]
             tokens = self.tokenizer.model.tokenize(spelt) if word else []
-            self.words[word] = " ".join([str(t.id) for t in tokens]), self.between.join([t.value for t in tokens])
-        return self.words[word]
+            found = " ".join([str(t.id) for t in tokens]), self.between.join([t.value for t in tokens])
+            if len(word) <= LONGEST_REMEMBERED:
+                self.words[word] = found
+        return found
 
     def split(self, text: str) -> list[str]:
         """Pieces of a text. Where white space has no tokens, one space stands for any."""

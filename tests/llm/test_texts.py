@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from harvestar.llm.chat import format_chats, read_chats
 from harvestar.llm.language_id import fit_languages, identify_language
 from harvestar.llm.licenses import find_licenses
-from harvestar.llm.mixing import mix_documents
+from harvestar.llm.mixing import mix_documents, schedule
 from harvestar.llm.quality import judge_quality
 from harvestar.llm.toxicity import document_toxicity, fit_toxicity, score_toxicity
 from harvestar.session import fresh_folder
@@ -53,6 +53,38 @@ def test_mix_takes_small_sources_beside_large_ones(spark):
         assert r.source == "large" or r.copies == 2 * sizes[r.source][0]
 
 
+def test_mix_schedule_alternates_in_shares(spark):
+    wanted = {"a": 600_000, "b": 300_000, "c": 90_000, "d": 40, "e": 0}
+    slots = schedule(spark.createDataFrame(list(wanted.items()), "source_key string, wanted bigint")).orderBy("place").collect()
+    places = [r.place for r in slots]
+    assert places == [i / len(slots) for i in range(len(slots))]
+    words = dict.fromkeys(wanted, 0)
+    for r in slots:
+        # Blocks come in order, and any first part of the mix has the sources in their shares.
+        assert r.block * r.block_words == words[r.source_key]
+        words[r.source_key] += r.block_words
+        if r.source_key in "abc":
+            assert abs(words[r.source_key] / wanted[r.source_key] - r.place) < 0.02 + 3 * r.block_words / wanted[r.source_key]
+    assert words.pop("e") == 0
+    # Equal blocks exceed what a source wants by less than a word each.
+    assert all(wanted[s] <= n < wanted[s] + sum(r.source_key == s for r in slots) for s, n in words.items())
+
+
+def test_mix_order_within_a_source_is_that_of_its_stream(spark):
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "x").alias("source"),
+                                   F.repeat(F.lit("a "), (F.col("id") % 7 * 40).cast("int")).alias("text"))
+    docs = docs.union(docs.where("doc_id < 9"))  # repeated rows count by themselves
+    rows = mix_documents(docs).collect()
+    assert len(rows) == 309
+    for source in (None, "x"):
+        mine = [r for r in rows if r.source == source]
+        assert abs(sum(r.taken for r in mine) - mine[0].target) <= 1
+        # Those taken once more are the ones that the stream begins with.
+        often = max(r.copies for r in mine)
+        again = [r.place for r in mine if r.copies == often]
+        assert max(again) <= min([r.place for r in mine if r.place is not None and r.copies < often], default=1)
+
+
 def test_license_notices(spark):
     noise = " ".join(words(4, 300))
     docs = spark.createDataFrame([(1, f"{noise} released under the MIT license. {noise}"), (2, noise), (3, None), (4, ""),

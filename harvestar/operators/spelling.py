@@ -21,7 +21,9 @@ def _one_shorter(texts: Column) -> Column:
 
 def _index(texts: DataFrame, name: str, max_distance: int) -> DataFrame:
     """A row for each distinct text and hash of a shortened spelling of it."""
-    rows = texts.withColumns({"_last": F.array(name), "_all": F.array(name)})
+    # Few short texts have many spellings, so they are spread before they are shortened.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = texts.repartition(tasks, name).withColumns({"_last": F.array(name), "_all": F.array(name)})
     for _ in range(max_distance):
         rows = rows.withColumn("_last", _one_shorter(F.col("_last"))).withColumn("_all", F.concat("_all", "_last"))
     hashes = F.array_distinct(F.transform("_all", lambda spelling: F.xxhash64(spelling)))

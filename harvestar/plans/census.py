@@ -14,6 +14,8 @@ map-side first.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -352,14 +354,15 @@ def crop_totals(facts: DataFrame, dims: DataFrame, industries: DataFrame, level:
 
 def crop_totals_from_rows(rows: DataFrame, industries: DataFrame, level: str,
                           states: DataFrame | None = None, counties: DataFrame | None = None,
-                          statistic: str = RECEIPTS, match_state: bool = True) -> DataFrame:
+                          statistic: str = RECEIPTS, match_state: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """The crop totals view computed straight from kept dump rows (:func:`kept_rows` over a
     scan with row ids), for runs that do not keep a star schema.
 
     When the lookups are built from the same dump, every fact's ids match and decoding gives
     back the row's own text, so this equals :func:`crop_totals` over the stored facts while
     skipping the lookup build and the encode and decode joins. The industry is read from
-    each row's category text, as :func:`category_industry_map` does per category.
+    each row's category text, as :func:`category_industry_map` does per category. ``keep`` names
+    place codes that stay as further columns.
     """
     out = (
         rows.where(F.col("short_desc") == statistic)
@@ -372,10 +375,10 @@ def crop_totals_from_rows(rows: DataFrame, industries: DataFrame, level: str,
                 "naics_description", F.col("_year").alias("year"),
                 F.col("_cv").alias("coefficient_of_variance"), F.col("_value").alias("value"))
     )
-    return _place_and_order(out, level, states, counties, match_state)
+    return _place_and_order(out, level, states, counties, match_state, keep)
 
 
-def _place_and_order(out: DataFrame, level: str, states, counties, match_state: bool) -> DataFrame:
+def _place_and_order(out: DataFrame, level: str, states, counties, match_state: bool, keep: Sequence[str] = ()) -> DataFrame:
     head = ["id"]
     order = []
     if level in (STATE, COUNTY):
@@ -394,7 +397,7 @@ def _place_and_order(out: DataFrame, level: str, states, counties, match_state:
     cols = head + ["statistic_description", "production_practice_description",
                    "naics_description", "year", "coefficient_of_variance", "value"]
     order += ["statistic_description", "production_practice_description", "year", "id"]
-    return out.select(*cols).orderBy(*sort_keys(*order))
+    return out.select(*cols, *keep).orderBy(*sort_keys(*order))
 
 
 # ----------------------------------------------------------------------------------------

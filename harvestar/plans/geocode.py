@@ -38,12 +38,12 @@ def county_locations(counties: DataFrame, states: DataFrame) -> DataFrame:
 
 def chosen_replies(replies: DataFrame) -> DataFrame:
     """Per place, the latest reply with at least one candidate: its first candidate's
-    coordinates and its candidate count."""
+    coordinates, its candidate count and its time."""
     usable = replies.where(F.col("candidates").isNotNull() & (F.size("candidates") > 0))
     best = usable.groupBy("place").agg(F.max_by(F.struct(
         F.col("candidates")[0]["geometry"]["location"]["lat"].alias("latitude"),
         F.col("candidates")[0]["geometry"]["location"]["lng"].alias("longitude"),
-        F.size("candidates").alias("candidates")), "requested_at").alias("r"))
+        F.size("candidates").alias("candidates"), "requested_at"), "requested_at").alias("r"))
     return best.select("place", "r.*")
 
 

@@ -13,10 +13,13 @@ few rows per job run and is the only thing collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from harvestar.operators.keys import upsert_by_key
 from harvestar.session import fresh_folder
 
 _LOG = "_commits"
@@ -125,6 +128,21 @@ class TableStore:
         else:
             df.write.mode("overwrite").parquet(f"{self.path(name)}/{partition}")
 
+    def replace_parts(self, df: DataFrame, name: str, by: Sequence[str]) -> None:
+        """Replaces the parts of a table that ``df`` has rows of, and touches no other. A part holds
+        the rows with one value of the columns ``by``. A call that was stopped may leave such parts
+        missing until it is repeated, so ``df`` must be stored and not read the table itself."""
+        (df.hint("rebalance", *map(F.col, by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*by).parquet(self.path(name)))
+
+    def upsert_parts(self, df: DataFrame, name: str, keys: Sequence[str], order_by: Sequence[str], by: Sequence[str]) -> None:
+        """Upserts ``df`` by ``keys``, of which ``by`` names the parts. Only parts with a delivered row
+        are read and rewritten. The last row of a key in ``order_by`` order counts. May be repeated."""
+        if self.exists(name):
+            table = self.read(name)
+            df = upsert_by_key(table.join(df.select(*by).distinct(), [*by], "left_semi").select(*table.columns), df, keys, order_by)
+        self.replace_parts(self.replace(df, f"{name}_changes"), name, by)
+
     def exists(self, name: str) -> bool:
         if self.version(name) is not None:
             return True

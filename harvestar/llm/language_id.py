@@ -3,12 +3,13 @@
 Two texts are alike when they share many short byte sequences (n-grams of 1 to 4 bytes,
 each counted as present or absent, hashed to 2**14 places): a blended-spectrum presence
 kernel, normalised by text size. A few hundred labelled texts serve as landmarks (Nyström
-approximation), and kernel ridge regression learns one score per language against the rest.
-As the kernel is linear in the presence rows, the landmarks fold into one weight matrix, and
-a block of texts is scored by a single matrix product.
+approximation): every text is described by its likeness to them. Kernel ridge regression then
+learns one score per language against the rest. As the kernel is linear in the presence rows, the
+landmarks fold into one weight matrix, and a block of texts is scored by a single matrix product.
 
-The fit uses a bounded sample (about ``SAMPLE_PER_LANGUAGE`` texts of each language), sent to
-the driver as presence bits. Scoring reads every document once, without a shuffle.
+The fit learns from every labelled text. Its equations are sums over texts, so each task adds up
+its own, and only these sums, whose size depends on the landmarks alone, are shuffled. Scoring
+reads every document once, without a shuffle.
 """
 
 from __future__ import annotations
@@ -17,18 +18,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestar.llm.components import broadcast_if_small, stored
 from harvestar.llm.words import NOT_ALPHANUMERIC, slices
 from harvestar.sources.tables import read_table
 
 UNDETERMINED = "und"
-SAMPLE_PER_LANGUAGE = 800
 LANDMARKS_PER_LANGUAGE = 80
 _BITS = 14
 _SIZES = (1, 2, 3, 4)
 _ROWS = 256
+_STEPS = 10_000  # the floor is a multiple of 1 / _STEPS
 
 # Upper case counts as lower case; digits, punctuation and white space all count as a blank.
 _FOLDED = np.arange(256, dtype=np.uint32)
@@ -76,37 +79,52 @@ def _presence_bits(batches):
         yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(bits, pa.binary())], ["lang", "bits"])
 
 
-def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
-                  landmarks: int = LANDMARKS_PER_LANGUAGE, ridge: float = 1e-2, below_floor: float | None = None) -> LanguageModel:
+def _each_id_once(docs: DataFrame) -> DataFrame:
+    """One row of each doc_id. Only rows of repeated ids are shuffled."""
+    repeated = broadcast_if_small(stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids"))
+    return (docs.join(repeated, "doc_id", "left_anti")
+            .unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])))
+
+
+def fit_languages(docs: DataFrame, landmarks: int = LANDMARKS_PER_LANGUAGE, ridge: float = 1e-2,
+                  below_floor: float | None = None) -> LanguageModel:
     """Learns from the columns doc_id, text and lang. Rows where one of them is null are left
-    out. About ``per_language`` texts of each language are used, picked by a hash of their
-    id; a document listed several times counts once. Without any label, the model has no
+    out, and a document listed several times counts once. About ``landmarks`` texts of each language,
+    picked by a hash of their id, are the landmarks. Without any label, the model has no
     language and every text is undetermined. With ``below_floor``, the model's floor is set so that
-    this share of texts held out from a first fit scores below it; otherwise it is 0."""
-    known = docs.select("doc_id", "text", "lang").dropna()
+    this share of the texts held out from a second fit, one in four, scores below it; otherwise it is 0."""
+    known = _each_id_once(docs.select("doc_id", "text", "lang").dropna())
     counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], np.zeros((1 << _BITS, 0), np.float32))
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])
+    languages = sorted(counts)
+    folded = _landmarks(known, {lang: landmarks / n for lang, n in counts.items()})
+    # Copies of a text fall on the same side, as those of learned texts tell nothing about new ones.
+    copy = F.xxhash64("text")
+    held_out = F.lit(False) if below_floor is None else F.pmod(copy, F.lit(4)) == 3
+    sums = _sums(known.select("text", "lang", held_out.alias("held_out")), folded, counts)
+    model = _solved(languages, folded, sum(sums.values()), ridge)
+    if below_floor is None or True not in sums or False not in sums:
+        return model
+    scored = identify_language(known.where(held_out), _solved(languages, folded, sums[False], ridge)).where(F.col("lang_pred") != UNDETERMINED)
+    steps = (scored.groupBy(copy).agg(F.max("lang_score").alias("score"))
+             .groupBy(F.floor(F.col("score") * _STEPS).alias("step")).count().orderBy("step").collect())  # at most _STEPS + 1 rows
+    if not steps:
+        return model
+    up_to = np.cumsum([r["count"] for r in steps])
+    return model._replace(floor=steps[int(np.searchsorted(up_to, int((up_to[-1] - 1) * below_floor), "right"))]["step"] / _STEPS)
+
+
+def _landmarks(known: DataFrame, shares: dict[str, float]) -> np.ndarray:
+    """The matrix that turns presence rows into likeness to the landmarks, made uncorrelated."""
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = (known.where(draw < share[F.col("lang")]).dropDuplicates(["doc_id"]).select("text", "lang")
-              .mapInArrow(_presence_bits, "lang string, bits binary").toArrow().sort_by([("lang", "ascending"), ("bits", "ascending")]))
-    langs, bits = sample["lang"].to_pylist(), sample["bits"].to_pylist()
-    model = _fit(langs, bits, landmarks, ridge)
-    return model if below_floor is None else model._replace(floor=_floor(langs, bits, landmarks, ridge, below_floor))
-
-
-def _floor(langs: list[str], bits: list[bytes], landmarks: int, ridge: float, share: float) -> float:
-    """The score that ``share`` of the held-out texts, one in four, stay below. Copies count once,
-    as those of learned texts tell nothing about new ones."""
-    known = list({x: lang for lang, x in zip(langs, bits)}.items())
-    held_out = [x for x, _ in known[3::4]]
-    if not held_out:
-        return 0.0
-    learned = [pair for i, pair in enumerate(known) if i % 4 != 3]
-    model = _fit([lang for _, lang in learned], [x for x, _ in learned], landmarks, ridge)
-    scores = np.concatenate([(_normalised(held_out[i:i + _ROWS]) @ model.weights).max(axis=1) for i in range(0, len(held_out), _ROWS)])
-    return float(np.clip(np.quantile(scores, share, method="lower"), 0, 1))
+    bits = (known.where(draw < share[F.col("lang")]).select("text", "lang")
+            .mapInArrow(_presence_bits, "lang string, bits binary").toArrow())
+    marks = _normalised(bits.sort_by([("lang", "ascending"), ("bits", "ascending")])["bits"].to_pylist())
+    values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
+    keep = values > 1e-6 * values.max()
+    return (marks.T.astype(np.float64) @ (vectors[:, keep] / np.sqrt(values[keep]))).astype(np.float32)
 
 
 def _normalised(bits: list[bytes]) -> np.ndarray:
@@ -114,20 +132,47 @@ def _normalised(bits: list[bytes]) -> np.ndarray:
     return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
 
 
-def _fit(langs: list[str], bits: list[bytes], landmarks: int, ridge: float) -> LanguageModel:
-    languages = sorted(set(langs))
-    of = {lang: [i for i, x in enumerate(langs) if x == lang] for lang in languages}
-    chosen = [i for rows in of.values() for i in rows[::max(1, len(rows) // landmarks)][:landmarks]]
-    marks = _normalised([bits[i] for i in chosen])
-    values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
-    keep = values > 1e-6 * values.max()
-    whiten = vectors[:, keep] / np.sqrt(values[keep])
-    folded = marks.T.astype(np.float64) @ whiten
-    features = np.concatenate([_normalised(bits[i:i + _ROWS]) @ folded for i in range(0, len(bits), _ROWS)])
-    target = np.array([[x == lang for lang in languages] for x in langs], np.float64)
-    weight = np.array([1 / len(of[x]) for x in langs])[:, None]  # each language weighs the same
-    solved = np.linalg.solve(features.T @ (features * weight) + ridge * np.eye(features.shape[1]) / len(languages),
-                             features.T @ (target * weight))
+def _sums(known: DataFrame, folded: np.ndarray, counts: dict[str, int]) -> dict[bool, np.ndarray]:
+    """Sums over the texts (text, lang, held_out) of the products of their features with each other
+    and with each language's marks, for those held out and the others. Each language weighs the same."""
+    size, languages = folded.shape[1], sorted(counts)
+    weights = np.array([1 / counts[lang] for lang in languages])
+    shared = known.sparkSession.sparkContext.broadcast(folded)  # 2**14 values per landmark
+
+    def added(batches):
+        totals: dict[bool, np.ndarray] = {}
+        for batch in batches:
+            lang = pc.index_in(batch["lang"], pa.array(languages)).to_numpy(zero_copy_only=False)
+            held_out = batch["held_out"].to_numpy(zero_copy_only=False)
+            for first, block in _presence(batch["text"]):
+                features = ((block @ shared.value) / np.sqrt(np.maximum(block.sum(axis=1, keepdims=True), 1))).astype(np.float64)
+                of, side = lang[first:first + len(block)], held_out[first:first + len(block)]
+                right = np.hstack([features, np.eye(len(languages))[of]]) * weights[of][:, None]
+                for value in np.unique(side).tolist():
+                    totals[value] = totals.get(value, 0) + features[side == value].T @ right[side == value]
+        # The first part is symmetric, so half of it is enough.
+        for value, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([value] * size), pa.array(range(size), pa.int32()), pa.array([total[i, i:] for i in range(size)])],
+                                             ["held_out", "row", "sums"])
+
+    def together(part: pa.Table) -> pa.Table:
+        values = np.array(part["sums"].to_pylist())
+        values.sort(axis=0)  # the sum doesn't depend on the order in which tasks end
+        return part.slice(0, 1).set_column(2, "sums", pa.array([values.sum(axis=0)]))
+
+    schema = "held_out boolean, row int, sums array<double>"
+    found: dict[bool, np.ndarray] = {}
+    for r in known.mapInArrow(added, schema).groupBy("held_out", "row").applyInArrow(together, schema).collect():
+        total = found.setdefault(r["held_out"], np.zeros((size, size + len(languages))))
+        total[r["row"], r["row"]:] = r["sums"]
+    for total in found.values():
+        total[:, :size] += np.triu(total[:, :size], 1).T
+    return found
+
+
+def _solved(languages: list[str], folded: np.ndarray, sums: np.ndarray, ridge: float) -> LanguageModel:
+    size = folded.shape[1]
+    solved = np.linalg.solve(sums[:, :size] + ridge * np.eye(size) / len(languages), sums[:, size:])
     return LanguageModel(languages, (folded @ solved).astype(np.float32))
 
 

@@ -161,6 +161,21 @@ def test_languages_held_out(spark):
     assert {r.lang_pred for r in identify_language(docs, fit_languages(docs.limit(0))).collect()} == {"und"}
 
 
+def test_every_labelled_text_counts_for_its_language(spark):
+    # Invented words; the texts of two languages differ in one word. Two more words in any single text
+    # change what is learned.
+    common = words(1, 30)
+    rows = [(i, " ".join(common[(i // 2 + k) % 30] for k in range(8)) + (" left" if i % 2 else " right"), "left" if i % 2 else "right") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").repartition(3, "doc_id")
+    model = fit_languages(docs, below_floor=0.005)
+    assert 0 < model.floor < 1
+    for i in (5, 1001, 2998):
+        changed = fit_languages(docs.withColumn("text", F.when(F.col("doc_id") == i, F.concat("text", F.lit(" zyzzyva quokka"))).otherwise(F.col("text"))))
+        assert abs(changed.weights - model.weights).max() > 1e-7
+    again = fit_languages(docs.union(docs.where("doc_id < 50")), below_floor=0.005)
+    assert abs(again.weights - model.weights).max() < 1e-3 and again.floor == model.floor
+
+
 def test_only_known_languages_stay(spark):
     lexicon = {"one": words(1, 60), "two": words(2, 60)}
     rows = [(i, " ".join(lexicon[lang][(i * 7 + k * k) % 60] for k in range(12)), lang) for i, lang in enumerate(["one", "two"] * 60)]

@@ -30,134 +30,154 @@ domain's categories, so it stays small however large the dump is, and the passes
 further shuffles. Passes stop once every county total is met or the remaining gap no
 longer changes.
 
-Cells are distinct published rows: repeated dump rows count once. All work is grouped by
-state, year and statistic, so a state holding many rows is spread over many groups.
+Cells are distinct published rows: repeated dump rows count once. The dump's county rows are
+shuffled once, with a number in place of the four texts that name a cell's series. From then on
+each county cell is one stored row, with the count and sum of its disclosed values.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestar.functions import parse_decimal, parse_int, starts_with_digit, strip_thousands, strip_ws
-from harvestar.operators.keys import sized_broadcast
+from harvestar.operators.keys import assign_ids, sized_broadcast
 from harvestar.plans.census import ALL_CATEGORIES, COUNTY, STATE
+from harvestar.sources.store import TableStore
 from harvestar.sources.tables import read_table
 
 WITHHELD = "(D)"
 CELL = ["state_fips_code", "year", "short_desc", "domain_desc", "domaincat_desc", "prodn_practice_desc"]
 BLOCK = ["state_fips_code", "year", "short_desc", "domain_desc", "prodn_practice_desc"]
+SERIES = ["short_desc", "domain_desc", "domaincat_desc", "prodn_practice_desc"]
 # Raking stops once every county sum is this close (relative) to its target.
 TOLERANCE = 1e-9
 
 
-def county_cells(dump: DataFrame, counties: DataFrame) -> DataFrame:
-    """Distinct county cells of known counties, with ``value`` (NULL unless disclosed as a
-    number) and ``withheld``."""
-    known = counties.select("state_fips_code", "county_code").distinct()
-    text = strip_thousands("value")
-    cells = (
-        dump.where((F.col("agg_level_desc") == COUNTY) & starts_with_digit("county_code"))
-        .select(parse_int("state_fips_code").alias("state_fips_code"),
-                parse_int("county_code").alias("county_code"), parse_int("year").alias("year"),
-                "short_desc", "domain_desc", "domaincat_desc", "prodn_practice_desc",
-                F.when(starts_with_digit("value"), parse_decimal(text)).alias("value"),
-                (strip_ws("value") == WITHHELD).alias("withheld"))
-        .distinct()
-    )
-    return cells.join(sized_broadcast(known), ["state_fips_code", "county_code"], "left_semi")
-
-
-def state_cells(dump: DataFrame) -> DataFrame:
+def series_numbers(dump: DataFrame) -> DataFrame:
+    """A number for each combination of the ``SERIES`` texts, and in ``block``, ``category``, ``statistic``
+    and ``total`` one for each combination of some of them, NULL where one of these is NULL."""
+    found = assign_ids(dump.where(F.col("agg_level_desc").isin(COUNTY, STATE)).select(*SERIES).distinct(), SERIES, "series")
+
+    def number(*texts: str) -> Column:
+        given = F.lit(True)
+        for text in texts:
+            given &= F.col(text).isNotNull()
+        return F.when(given, F.min("series").over(Window.partitionBy(*texts)))
+
+    return found.withColumns({
+        "block": number("short_desc", "domain_desc", "prodn_practice_desc"),
+        "category": number("short_desc", "domain_desc", "domaincat_desc"),
+        "statistic": number("short_desc"),
+        "total": number("short_desc", "prodn_practice_desc"),
+        "is_total": F.col("domaincat_desc") == ALL_CATEGORIES,
+        "complete": number(*SERIES).isNotNull()})
+
+
+def _numbered(dump: DataFrame, series: DataFrame) -> DataFrame:
+    """Rows of the dump with the number of their series and parsed state, year and value."""
+    names = series.select("series", *[F.col(c).alias(f"_{c}") for c in SERIES])
+    same = F.lit(True)
+    for c in SERIES:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return dump.join(sized_broadcast(names), same).select(
+        parse_int("state_fips_code").alias("state_fips_code"), parse_int("county_code").alias("county_code"), parse_int("year").alias("year"), "series",
+        F.when(starts_with_digit("value"), parse_decimal(strip_thousands("value"))).alias("value"),
+        # Few values hold the mark, so few are trimmed.
+        F.coalesce(F.col("value").contains(WITHHELD) & (strip_ws("value") == WITHHELD), F.lit(False)).alias("withheld"))
+
+
+def state_cells(dump: DataFrame, series: DataFrame) -> DataFrame:
     """Published state values per cell (distinct rows, summed)."""
-    text = strip_thousands("value")
-    return (
-        dump.where(F.col("agg_level_desc") == STATE)
-        .select(parse_int("state_fips_code").alias("state_fips_code"), parse_int("year").alias("year"),
-                "short_desc", "domain_desc", "domaincat_desc", "prodn_practice_desc",
-                F.when(starts_with_digit("value"), parse_decimal(text)).alias("value"))
-        .distinct().where(F.col("value").isNotNull())
-        .groupBy(*CELL).agg(F.sum("value").alias("state_value"))
-    )
+    return (_numbered(dump.where(F.col("agg_level_desc") == STATE), series)
+            .where("value is not null").select("state_fips_code", "year", "series", "value").distinct()
+            .groupBy("state_fips_code", "year", "series").agg(F.sum("value").alias("state_value")))
 
 
-def share_persistence(disclosed: DataFrame, states: DataFrame) -> float:
+def county_cells(dump: DataFrame, counties: DataFrame, series: DataFrame, states: DataFrame) -> DataFrame:
+    """One row per cell of a known county that is ``withheld`` or disclosed: ``n`` distinct values with
+    sum ``amount``, the state's value, and what the county's other years tell. ``share`` is the
+    mean part of the state value, ``last_share`` that of the previous year which the county reports."""
+    known = counties.select("state_fips_code", "county_code").distinct()
+    key = ["state_fips_code", "county_code", "series"]
+    every = Window.partitionBy(*key)
+    part = lambda c: F.when(F.col("state_value") > 0, c)
+    rows = (_numbered(dump.where((F.col("agg_level_desc") == COUNTY) & starts_with_digit("county_code")
+                                 & (starts_with_digit("value") | F.col("value").contains(WITHHELD))), series)
+            .join(sized_broadcast(known), ["state_fips_code", "county_code"], "left_semi"))
+    return (rows.repartition(*key).distinct()  # the steps below need no other shuffle
+            .groupBy(*key, "year").agg(F.count("value").alias("n"), F.sum("value").alias("amount"), F.max("withheld").alias("withheld"))
+            .where("withheld or n > 0")
+            .join(sized_broadcast(states), ["state_fips_code", "year", "series"], "left")
+            .withColumn("share", part(F.col("amount") / F.col("n")) / F.col("state_value"))
+            # Shares of the published state value do not depend on how the totals grew between censuses.
+            .withColumns({"_hist_sum": F.sum(part(F.col("amount") / F.col("state_value"))).over(every),
+                          "_hist_n": F.sum(part(F.col("n"))).over(every),
+                          "_county_years": F.sum("amount").over(every) / F.nullif(F.sum("n").over(every), F.lit(0)),
+                          "last_share": F.last("share", ignorenulls=True).over(every.orderBy("year").rowsBetween(Window.unboundedPreceding, -1))})
+            .join(sized_broadcast(series.drop(*SERIES)), "series"))
+
+
+def share_persistence(cells: DataFrame) -> float:
     """Correlation, clipped to [0, 1], between a county's share of the state value in one
     census year and in the previous year it reports, over all disclosed county cells."""
-    shares = (disclosed.join(states, CELL).where(F.col("state_value") > 0)
-              .select("state_fips_code", "county_code", "year", "short_desc", "domain_desc", "domaincat_desc",
-                      "prodn_practice_desc", (F.col("value") / F.col("state_value")).alias("share")))
-    series = Window.partitionBy("state_fips_code", "county_code", "short_desc", "domain_desc",
-                                "domaincat_desc", "prodn_practice_desc").orderBy("year")
-    pairs = shares.withColumn("_prev", F.lag("share").over(series)).where(F.col("_prev").isNotNull())
-    found = pairs.agg(F.corr("share", "_prev")).collect()[0][0]
+    found = cells.where("complete and share is not null and last_share is not null").agg(F.corr("share", "last_share")).collect()[0][0]
     return min(max(found or 0.0, 0.0), 1.0)
 
 
-def _with_means(cells: DataFrame, disclosed: DataFrame, states: DataFrame, series_key: list[str]) -> DataFrame:
+def _with_means(withheld: DataFrame, cells: DataFrame, states: DataFrame) -> DataFrame:
     """Adds the mean values that stand in for a missing state value, from the closest to the
     widest."""
-    category = ["short_desc", "domain_desc", "domaincat_desc"]
-    mean = F.avg("value")
-    state_years = states.groupBy(*[c for c in CELL if c != "year"]).agg(F.avg("state_value").alias("_state_years"))
-    return (cells.join(state_years, [c for c in CELL if c != "year"], "left")
-            .join(disclosed.groupBy(*series_key).agg(mean.alias("_county_years")), series_key, "left")
-            .join(disclosed.groupBy("state_fips_code", *category).agg(mean.alias("_state_mean")), ["state_fips_code", *category], "left")
-            .join(disclosed.groupBy(*category).agg(mean.alias("_national_mean")), category, "left")
-            .join(disclosed.groupBy("short_desc").agg(mean.alias("_statistic_mean")), "short_desc", "left"))
-
-
-def impute(dump: DataFrame, counties: DataFrame) -> DataFrame:
-    cells = county_cells(dump, counties).checkpoint(eager=True)
-    disclosed = cells.where(F.col("value").isNotNull())
-    withheld = cells.where(F.col("withheld")).drop("value", "withheld").distinct()
-
-    states = state_cells(dump)
-    remainder = (disclosed.groupBy(*CELL).agg(F.sum("value").alias("disclosed"))
-                 .join(states, CELL, "right")
-                 .select(*CELL, "state_value",
-                         F.greatest(F.col("state_value") - F.coalesce("disclosed", F.lit(0.0)), F.lit(0.0))
-                         .alias("remainder")))
-    series_key = ["state_fips_code", "county_code", "short_desc", "domain_desc", "domaincat_desc",
-                  "prodn_practice_desc"]
-    # The county's share of the published state value in each other year, averaged: shares
-    # do not depend on how the totals grew between censuses.
-    history = (disclosed.join(states, CELL)
-               .where(F.col("state_value") > 0)
-               .groupBy(*series_key)
-               .agg(F.sum(F.col("value") / F.col("state_value")).alias("_hist_sum"),
-                    F.count(F.lit(1)).alias("_hist_n")))
-    neighbour_key = ["state_fips_code", "county_code", "year", "short_desc", "domain_desc", "prodn_practice_desc"]
-    neighbours = (disclosed.where(F.col("domaincat_desc") != ALL_CATEGORIES).groupBy(*neighbour_key)
-                  .agg(F.avg("value").alias("_neighbour")))
+    def mean(name: str, *keys: str) -> DataFrame:
+        return cells.where("n > 0").groupBy(*keys).agg((F.sum("amount") / F.sum("n")).alias(name))
+
+    state_years = states.groupBy("state_fips_code", "series").agg(F.avg("state_value").alias("_state_years"))
+    return (withheld.join(sized_broadcast(state_years), ["state_fips_code", "series"], "left")
+            .join(sized_broadcast(mean("_state_mean", "state_fips_code", "category")), ["state_fips_code", "category"], "left")
+            .join(sized_broadcast(mean("_national_mean", "category")), "category", "left")
+            .join(sized_broadcast(mean("_statistic_mean", "statistic")), "statistic", "left"))
+
+
+def _estimates(dump: DataFrame, counties: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Estimates of withheld cells by number of series, all county cells, and the series."""
+    store = TableStore.fresh(dump.sparkSession, "withheld-cells")
+    series = store.replace(series_numbers(dump), "series")
+    states = store.replace(state_cells(dump, series), "states")
+    cells = store.replace(county_cells(dump, counties, series, states), "cells")
+    trust = share_persistence(cells)
+
+    neighbours = Window.partitionBy("state_fips_code", "county_code", "year", "block")
+    group = Window.partitionBy("state_fips_code", "year", "series")
+    in_category = lambda c: F.when(~F.col("is_total"), F.col(c))
+    neighbour = F.sum(in_category("amount")).over(neighbours) / F.nullif(F.sum(in_category("n")).over(neighbours), F.lit(0))
+    of_withheld = lambda c: F.when(F.col("withheld"), F.col(c))
     signals = (
-        withheld.join(history, series_key, "left").join(neighbours, neighbour_key, "left")
-        # The withheld cell's own year is not in its history (it was not disclosed).
-        .withColumn("_history", F.when(F.col("_hist_sum") > 0, F.col("_hist_sum") / F.col("_hist_n")))
+        cells.where("complete and year is not null")
+        .withColumns({"_history": F.when(F.col("_hist_sum") > 0, F.col("_hist_sum") / F.col("_hist_n")), "_neighbour": neighbour})
         .withColumn("_neighbour", F.when(F.col("_neighbour") > 0, F.col("_neighbour")))
+        .withColumns({"_g_history": F.avg(of_withheld("_history")).over(group), "_g_neighbour": F.avg(of_withheld("_neighbour")).over(group),
+                      "remainder": F.greatest(F.col("state_value") - F.coalesce(F.sum("amount").over(group), F.lit(0.0)), F.lit(0.0))})
+        .where("withheld")
+        .withColumn("remainder", F.when(F.col("state_value").isNotNull(), F.col("remainder")))
     )
     # One weight source per group, so that weights of one scale are compared: history when
     # any withheld county of the group has it, else neighbouring categories, else equal.
     # A county without the group's source takes the group's mean weight of that source.
-    groups = signals.groupBy(*CELL).agg(F.avg("_history").alias("_g_history"),
-                                        F.avg("_neighbour").alias("_g_neighbour"))
     weighted = (
-        signals.join(groups, CELL)
+        signals
         .withColumn("weight_source", F.when(F.col("_g_history").isNotNull(), "county_history")
                     .when(F.col("_g_neighbour").isNotNull(), "neighbour_categories").otherwise("equal"))
         .withColumn("weight", F.when(F.col("_g_history").isNotNull(), F.coalesce("_history", "_g_history"))
                     .when(F.col("_g_neighbour").isNotNull(), F.coalesce("_neighbour", "_g_neighbour"))
                     .otherwise(F.lit(1.0)))
+        .withColumns({"_weight_sum": F.sum("weight").over(group), "_n": F.count(F.lit(1)).over(group)})
     )
-    totals = weighted.groupBy(*CELL).agg(F.sum("weight").alias("_weight_sum"), F.count(F.lit(1)).alias("_n"))
-    out = weighted.join(totals, CELL).join(remainder, CELL, "left")
     # Weighted shares are blended with the equal share by how much county shares persist
     # in these tables (0: equal split, 1: weights only).
-    trust = share_persistence(disclosed, states)
     share = F.lit(trust) * F.col("weight") / F.col("_weight_sum") + F.lit(1.0 - trust) / F.col("_n")
-    out = _with_means(out, disclosed, states, series_key)
+    out = _with_means(weighted, cells, states)
     sources = {
         "state_remainder": F.when(F.col("state_value").isNotNull(), F.col("remainder") * share),
         "county_history": F.when(F.col("weight_source") == "county_history", F.col("weight") * F.col("_state_years")),
@@ -169,33 +189,32 @@ def impute(dump: DataFrame, counties: DataFrame) -> DataFrame:
     }
     estimate = F.coalesce(*sources.values())
     method = F.coalesce(*[F.when(value.isNotNull(), name) for name, value in sources.items()], F.lit("none"))
-    return out.select("state_fips_code", "county_code", "year", "short_desc", "domain_desc", "domaincat_desc",
-                      "prodn_practice_desc", estimate.alias("imputed_value"), method.alias("method"),
-                      "weight_source", "weight", "state_value", "remainder")
+    return out.withColumns({"imputed_value": estimate, "method": method}), cells, series
+
+
+def impute(dump: DataFrame, counties: DataFrame) -> DataFrame:
+    found, _, series = _estimates(dump, counties)
+    return found.join(sized_broadcast(series.select("series", *SERIES)), "series").select(
+        "state_fips_code", "county_code", "year", *SERIES, "imputed_value", "method", "weight_source", "weight", "state_value", "remainder")
 
 
 def rake(dump: DataFrame, counties: DataFrame,
          tolerance: float = TOLERANCE) -> DataFrame:
-    cells = county_cells(dump, counties).checkpoint(eager=True)
-    seeds = impute(dump, counties).where(F.col("domaincat_desc") != ALL_CATEGORIES)
-    disclosed = cells.where(F.col("value").isNotNull())
+    seeds, cells, series = _estimates(dump, counties)
+    county = ["state_fips_code", "county_code", "year"]
     # Row targets: the county's all-category value less its disclosed categories in the block.
-    county_total = (disclosed.where(F.col("domaincat_desc") == ALL_CATEGORIES)
-                    .groupBy("state_fips_code", "county_code", "year", "short_desc", "prodn_practice_desc")
-                    .agg(F.sum("value").alias("_county_total")))
-    county_parts = (disclosed.where(F.col("domaincat_desc") != ALL_CATEGORIES)
-                    .groupBy("county_code", *BLOCK).agg(F.sum("value").alias("_county_parts")))
-    rows = ["county_code", *BLOCK]
-    x = (seeds.select(*CELL, "county_code", F.coalesce("imputed_value", F.lit(1.0)).alias("seed_value"),
-                      F.col("remainder").alias("column_target"))
-         .join(county_total, ["state_fips_code", "county_code", "year", "short_desc", "prodn_practice_desc"], "left")
-         .join(county_parts, rows, "left")
+    county_total = cells.where("n > 0 and is_total").groupBy(*county, "total").agg(F.sum("amount").alias("_county_total"))
+    county_parts = cells.where("n > 0 and not is_total").groupBy(*county, "block").agg(F.sum("amount").alias("_county_parts"))
+    x = (seeds.where("not is_total")
+         .select(*county, "series", "block", "total", F.coalesce("imputed_value", F.lit(1.0)).alias("seed_value"),
+                 F.col("remainder").alias("column_target"))
+         .join(county_total, [*county, "total"], "left")
+         .join(county_parts, [*county, "block"], "left")
          # A county whose disclosed categories exceed its total says nothing about the withheld ones.
          .withColumn("_left", F.col("_county_total") - F.coalesce("_county_parts", F.lit(0.0)))
          .withColumns({"row_target": F.when(F.col("_left") >= 0, F.col("_left")),
                        "row_inconsistent": F.coalesce(F.col("_left") < 0, F.lit(False))})
-         .drop("_county_total", "_county_parts", "_left")
-         .withColumn("raked_value", F.col("seed_value")))
+         .join(sized_broadcast(series.select("series", *SERIES)), "series"))
     out_schema = ", ".join([
         "state_fips_code INT", "county_code INT", "year INT", "short_desc STRING", "domain_desc STRING",
         "domaincat_desc STRING", "prodn_practice_desc STRING", "seed_value DOUBLE", "raked_value DOUBLE",

@@ -261,3 +261,9 @@ def test_raking_a_block_does_not_depend_on_its_neighbours():
     alone = imputation.rake_blocks(good)["raked_value"].tolist()
     beside = imputation.rake_blocks(pd.concat([bad, good]))
     assert beside[beside.state_fips_code == 1]["raked_value"].tolist() == alone
+
+
+def test_estimates_read_the_dump_once(spark, small):
+    found = imputation.impute_withheld_values(spark, small)
+    assert found.count() > 0
+    assert not any("census_dump" in path for path in found.inputFiles())

@@ -255,41 +255,40 @@ def rake_blocks(cells: pd.DataFrame, tolerance: float = TOLERANCE) -> pd.DataFra
     Alternates scaling each county's cells in a block to its row target and each
     category's cells to its column target; a missing target leaves that side unscaled. Each
     block stops by itself, when every row target is met or its largest row gap no longer
-    changes, so its result does not depend on the blocks beside it. Adds raked_value and
-    row_gap."""
-    blocks = [_rake_block(block, tolerance) for _, block in cells.groupby(BLOCK, sort=False, dropna=False)]
-    return pd.concat(blocks) if blocks else cells.assign(raked_value=0.0, row_gap=0.0)
-
-
-def _rake_block(cells: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    out = cells.copy()
-    x = out["seed_value"].to_numpy(dtype=float).copy()
-    row_idx = out.groupby(BLOCK + ["county_code"], sort=False, dropna=False).ngroup().to_numpy()
-    col_idx = out.groupby(BLOCK + ["domaincat_desc"], sort=False, dropna=False).ngroup().to_numpy()
-    row_target = out["row_target"].to_numpy(dtype=float)
-    col_target = out["column_target"].to_numpy(dtype=float)
-    has_row = ~np.isnan(row_target)
-    has_col = ~np.isnan(col_target)
-
-    def row_sums():
-        return np.bincount(row_idx, weights=x)[row_idx]
-
-    last_gap = None
+    changes, so its result does not depend on the blocks beside it. All blocks take each pass
+    together, as some need thousands of passes. Adds raked_value and row_gap."""
+    if cells.empty:
+        return cells.assign(raked_value=0.0, row_gap=0.0)
+    block, row, col = (cells.groupby([*BLOCK, *key], sort=False, dropna=False).ngroup().to_numpy()
+                       for key in ([], ["county_code"], ["domaincat_desc"]))
+    at = np.argsort(block, kind="stable")
+    x, row_target, col_target = (cells[c].to_numpy(dtype=float)[at] for c in ("seed_value", "row_target", "column_target"))
+    raked, row_gap = np.empty(len(x)), np.empty(len(x))
+    block, row, col = block[at], row[at], col[at]
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    last_gap, done = np.full(len(starts), np.nan), np.zeros(len(starts), bool)
     while True:
-        total = row_sums()
-        scale = has_row & (total > 0)
-        x[scale] = x[scale] * row_target[scale] / total[scale]
-        total = np.bincount(col_idx, weights=x)[col_idx]
-        scale = has_col & (total > 0)
-        x[scale] = x[scale] * col_target[scale] / total[scale]
-        gaps = np.abs(row_sums() - row_target)[has_row] / np.maximum(np.abs(row_target[has_row]), 1.0)
-        gap = float(gaps.max()) if gaps.size else 0.0
-        if gap <= tolerance or (last_gap is not None and abs(last_gap - gap) <= tolerance * max(1.0, gap)):
-            break
+        for group, target in ((row, row_target), (col, col_target)):
+            total = np.bincount(group, weights=x)[group]
+            scale = ~np.isnan(target) & (total > 0)
+            x[scale] = x[scale] * target[scale] / total[scale]
+        off = np.bincount(row, weights=x)[row] - row_target
+        gap = np.maximum.reduceat(np.nan_to_num(np.abs(off) / np.maximum(np.abs(row_target), 1.0)), starts)
+        ends = ~done & ((gap <= tolerance) | (np.abs(last_gap - gap) <= tolerance * np.maximum(1.0, gap)))
         last_gap = gap
-    out["raked_value"] = x
-    out["row_gap"] = row_sums() - row_target
-    return out
+        if not ends.any():
+            continue
+        now = ends[block]
+        raked[at[now]], row_gap[at[now]] = x[now], off[now]
+        done |= ends
+        if done.all():
+            return cells.assign(raked_value=raked, row_gap=row_gap)
+        if 2 * done.sum() >= len(done):  # go on without the finished ones
+            left = ~done[block]
+            at, x, row_target, col_target = at[left], x[left], row_target[left], col_target[left]
+            block, row, col = (np.unique(group[left], return_inverse=True)[1] for group in (block, row, col))
+            starts = np.flatnonzero(np.diff(block, prepend=-1))
+            last_gap, done = gap[~done], np.zeros(len(starts), bool)
 
 
 def impute_withheld_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -267,3 +267,22 @@ def test_estimates_read_the_dump_once(spark, small):
     found = imputation.impute_withheld_values(spark, small)
     assert found.count() > 0
     assert not any("census_dump" in path for path in found.inputFiles())
+
+
+def test_blocks_take_their_passes_together(monkeypatch):
+    import numpy as np
+    import pandas as pd
+
+    # Cells made up for the test.
+    def cells(count):
+        return pd.DataFrame([{"state_fips_code": state, "year": 2012, "short_desc": "s", "domain_desc": "d", "prodn_practice_desc": "p",
+                              "county_code": i, "domaincat_desc": str(j), "seed_value": 10.0 + 7 * i + 3 * j * i,
+                              "row_target": [100.0, 50.0][i], "column_target": [90.0, 60.0][j]}
+                             for state in range(count) for i in range(2) for j in range(2)])
+
+    sums, calls = np.bincount, []
+    monkeypatch.setattr(np, "bincount", lambda *args, **more: calls.append(1) or sums(*args, **more))
+    alone = imputation.rake_blocks(cells(1))["raked_value"].tolist()
+    passes = len(calls)
+    assert imputation.rake_blocks(cells(40))["raked_value"].tolist() == alone * 40
+    assert len(calls) == 2 * passes

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestar.llm.components import finished_shuffles_removed, stored
-from harvestar.llm.words import Slice, byte_values, mixed, slices
+from harvestar.llm.words import Slice, mixed, slices
 from harvestar.sources.tables import read_table
 
 LENGTH, ANCHOR = 50, 16
@@ -39,26 +39,37 @@ BEFORE = LENGTH - ANCHOR  # an anchor's window starts at most this many bytes be
 CROWDED, MOST_CROWDED = 4096, 4_000_000
 _SAMPLED = 16  # one document in so many is used to estimate which anchors are crowded
 _ROWS = 100_000  # suffixes that a task sorts at once, unless one anchor has more
-_VALUES = byte_values(b"", fold_case=False)
 _PLACE_BITS = 31
+_SLICE = 1 << 18  # bytes of text at a time, so that the numbers for them stay in a core's cache
 _SUFFIXES = "anchor bigint, suffix binary, before binary, doc_id bigint, text_hash int, place int, windows bigint"
+_COLUMNS = [column.split()[0] for column in _SUFFIXES.split(", ")]
 
 
-def _hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hash of the ``length`` bytes (a power of two) from every position."""
-    found, step = _VALUES[data], 1
-    while step < length:
-        found = found[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + mixed(found[step:])
-        step *= 2
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The 8 bytes from every position as one number."""
+    return np.lib.stride_tricks.sliding_window_view(data, 8).view(np.uint64)[:, 0].copy()
+
+
+def _hashes(eights: np.ndarray) -> np.ndarray:
+    """Hash of the ``ANCHOR`` bytes from every position."""
+    found = eights[:-8] * np.uint64(0x9E3779B97F4A7C15)
+    found += eights[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    found ^= found >> np.uint64(32)
+    found *= np.uint64(0xBF58476D1CE4E5B9)
+    return found
+
+
+def _keys(eights: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the strings from start to end, of ``LENGTH`` to ``LENGTH + BEFORE`` bytes."""
+    found = (end - start).astype(np.uint64)
+    for at in range(0, LENGTH + BEFORE, 8):
+        found = (found ^ (found >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + eights[np.minimum(start + at, end - 8)]
     return mixed(found)
 
 
-def _windows(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _windows(part: Slice, eights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: the first and last window's start, the anchor's place and hash."""
-    none = np.zeros(0, np.int64)
-    if len(part.data) < LENGTH:
-        return none, none, none, none.astype(np.uint64)
-    hashes = _hashes(part.data, ANCHOR)
+    hashes = _hashes(eights)
     # The least hash wins, then the leftmost: the place fills the low bits.
     least = (hashes >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS)) | np.arange(len(hashes), dtype=np.uint64)
     width, want = 1, BEFORE + 1
@@ -68,8 +79,8 @@ def _windows(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
         width += step
     anchor = (least & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)
     # Windows that reach into the next text have none.
-    text_end = np.repeat(part.offsets[1:], np.diff(part.offsets))[:len(anchor)]
-    anchor[np.arange(LENGTH, LENGTH + len(anchor)) > text_end] = -1
+    across = (part.offsets[1:-1, None] - np.arange(1, LENGTH)).ravel()
+    anchor[across[(across >= 0) & (across < len(anchor))]] = -1
     first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
     last = np.append(first[1:], len(anchor)) - 1
     kept = anchor[first] >= 0
@@ -84,11 +95,9 @@ def _binary(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[at])])
 
 
-def _copies(data: np.ndarray, start: np.ndarray, end: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Which of the strings data[start:end] also stand in an earlier document of these."""
-    hashes, length = _hashes(data, 32), end - start
-    # Three pieces of 32 bytes cover a string of up to 84.
-    key = mixed(hashes[start] + mixed(hashes[start + np.minimum(26, length - 32)] + mixed(hashes[end - 32] + length.astype(np.uint64))))
+def _copies(eights: np.ndarray, start: np.ndarray, end: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which of the strings from start to end also stand in an earlier document of these."""
+    length, key = end - start, _keys(eights, start, end)
     order = np.lexsort((doc, key))
     key = key[order]
     new = np.append(True, key[1:] != key[:-1])
@@ -97,12 +106,9 @@ def _copies(data: np.ndarray, start: np.ndarray, end: np.ndarray, doc: np.ndarra
     a, b = order[later], model[later]
     size = length[a] == length[b]
     a, b = a[size], b[size]
-    steps = np.arange(LENGTH + BEFORE)
-    equal = np.zeros(len(a), bool)
-    for at in range(0, len(a), _ROWS):
-        x, y = a[at:at + _ROWS], b[at:at + _ROWS]
-        places = np.minimum(steps, length[x][:, None] - 1)
-        equal[at:at + _ROWS] = (data[start[x][:, None] + places] == data[start[y][:, None] + places]).all(1)
+    equal = np.ones(len(a), bool)
+    for at in range(0, LENGTH + BEFORE, 8):
+        equal &= eights[np.minimum(start[a] + at, end[a] - 8)] == eights[np.minimum(start[b] + at, end[b] - 8)]
     copied = np.zeros(len(start), bool)
     copied[a[equal]] = True
     return copied
@@ -111,47 +117,57 @@ def _copies(data: np.ndarray, start: np.ndarray, end: np.ndarray, doc: np.ndarra
 def _suffixes(crowded: np.ndarray, turn: int, turns: int):
     """Task function: sampled suffixes of this turn's anchors. Strings that an earlier document of the same
     slice has are settled at once; they carry their repeated windows and no text."""
-    def run(batches):
+    def suffixes(batches):
         for batch in batches:
             docs, hashes = (batch[c].to_numpy(zero_copy_only=False) for c in ("doc_id", "text_hash"))
-            for part in slices(batch["text"]):
-                first, last, place, anchor = _windows(part)
+            for part in slices(batch["text"], _SLICE):
+                if len(part.data) < LENGTH:
+                    continue
+                eights = _eights(part.data)
+                first, last, place, anchor = _windows(part, eights)
                 mine = anchor % np.uint64(turns) == turn
                 first, last, place, anchor = first[mine], last[mine], place[mine], anchor[mine].astype(np.int64)
+                run = place  # the windows of an anchor, also when they are split
                 split = np.isin(anchor, crowded)
                 if split.any():
                     counts = (last - first + 1)[split]
                     single = np.repeat(first[split] - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
-                    whole = _hashes(part.data, 32)
-                    window = mixed(whole[single] + mixed(whole[single + LENGTH - 32])).astype(np.int64)
-                    first, last, place, anchor = (np.append(x[~split], y) for x, y in (
-                        (first, single), (last, single), (place, single), (anchor, window)))
+                    window = _keys(eights, single, single + LENGTH).astype(np.int64)
+                    first, last, place, anchor, run = (np.append(x[~split], y) for x, y in (
+                        (first, single), (last, single), (place, single), (anchor, window), (run, np.repeat(run[split], counts))))
                 if not len(first):
                     continue
                 row = np.searchsorted(part.offsets, place, "right") - 1
                 doc = docs[part.first + row]
-                copied = _copies(part.data, first, last + LENGTH, doc)
-                for rows, settled in ((~copied, False), (copied, True)):
-                    f, l, p, r = first[rows], last[rows], place[rows], row[rows]
-                    # Bit i stands for the window that starts i bytes before the anchor.
-                    windows = (np.int64(2) << (p - f)) - (np.int64(1) << (p - l)) if settled else np.zeros(len(f), np.int64)
-                    none = pa.nulls(len(f), pa.binary())
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(mixed(f.astype(np.uint64)).astype(np.int64) if settled else anchor[rows]),
-                        none if settled else _binary(part.data, p, l + LENGTH), none if settled else _binary(part.data, f, p),
-                        pa.array(doc[rows]), pa.array(hashes[part.first + r]), pa.array((p - part.offsets[r]).astype(np.int32)), pa.array(windows),
-                    ], ["anchor", "suffix", "before", "doc_id", "text_hash", "place", "windows"])
-    return run
+                copied = _copies(eights, first, last + LENGTH, doc)
+                live = ~copied
+                f, l, p, r = first[live], last[live], place[live], row[live]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(anchor[live]), _binary(part.data, p, l + LENGTH), _binary(part.data, f, p), pa.array(doc[live]),
+                    pa.array(hashes[part.first + r]), pa.array((p - part.offsets[r]).astype(np.int32)), pa.array(np.zeros(len(f), np.int64)),
+                ], _COLUMNS)
+                if not copied.any():
+                    continue
+                # Settled windows of one anchor make one row. Bit i stands for the window that starts i bytes before it.
+                f, l, p, r = first[copied], last[copied], run[copied], row[copied]
+                new = np.flatnonzero(np.append(True, p[1:] != p[:-1]))
+                windows = np.add.reduceat((np.int64(2) << (p - f)) - (np.int64(1) << (p - l)), new)
+                p, r, none = p[new], r[new], pa.nulls(len(new), pa.binary())
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(mixed(p.astype(np.uint64)).astype(np.int64)), none, none, pa.array(docs[part.first + r]),
+                    pa.array(hashes[part.first + r]), pa.array((p - part.offsets[r]).astype(np.int32)), pa.array(windows),
+                ], _COLUMNS)
+    return suffixes
 
 
 def _matrix(strings: pa.Array, width: int, from_end: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Byte strings as rows of numbers, -1 beyond their end (or, read backwards, their start), and their lengths."""
     _, offsets, data = strings.buffers()
     ends = np.frombuffer(offsets, np.int32, len(strings) + 1, strings.offset * 4).astype(np.int64)
-    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(1, np.uint8)
+    data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     length = np.diff(ends)
-    at = ends[1:, None] - 1 - np.arange(width) if from_end else ends[:-1, None] + np.arange(width)
-    found = data[np.clip(at, 0, len(data) - 1)].astype(np.int16)
+    pieces = np.lib.stride_tricks.sliding_window_view(np.pad(data, width), width)
+    found = (pieces[ends[1:]][:, ::-1] if from_end else pieces[ends[:-1] + width]).astype(np.int16)
     found[np.arange(width) >= length[:, None]] = -1
     return found, length
 
@@ -210,7 +226,11 @@ def _compare(batches):
     for table in _whole_anchors(batches):
         table = table.combine_chunks()
         settled = table.filter(pc.is_null(table["suffix"]))
-        table = table.filter(pc.is_valid(table["suffix"])).combine_chunks()
+        # An anchor that only one row has is in no other document.
+        anchor = table["anchor"].to_numpy()
+        same = anchor[1:] == anchor[:-1]
+        shared = pa.array(np.append(False, same) | np.append(same, False))
+        table = table.filter(pc.and_(pc.is_valid(table["suffix"]), shared)).combine_chunks()
         if table.num_rows:
             column = lambda name: table[name].chunk(0)
             windows = repeated_windows(column("anchor").to_numpy(), column("suffix"), column("before"), column("doc_id").to_numpy())
@@ -225,8 +245,10 @@ def _crowded_anchors(texts: DataFrame) -> np.ndarray:
     dealt out, not what is found. At most ``MOST_CROWDED`` numbers."""
     def anchors(batches):
         for batch in batches:
-            for part in slices(batch["text"]):
-                value, count = np.unique(_windows(part)[3].astype(np.int64), return_counts=True)
+            for part in slices(batch["text"], _SLICE):
+                if len(part.data) < LENGTH:
+                    continue
+                value, count = np.unique(_windows(part, _eights(part.data))[3].astype(np.int64), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(value), pa.array(count)], ["anchor", "rows"])
 
     counts = stored(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLED)) == 0).select("text")

@@ -72,3 +72,15 @@ def test_windows_of_a_small_alphabet():
         for window, (_, _, doc) in zip(windows, rows):
             first[window] = min(doc, first.get(window, doc))
         assert [int(x) >> step & 1 for x in found] == [int(first[w] < r[2]) for w, r in zip(windows, rows)]
+
+
+def test_settled_windows_of_a_split_anchor_make_one_row():
+    text = "".join(words(7, 40))
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text_hash": pa.array([0, 0, 0], pa.int32()), "text": [text] * 3})
+    part = next(repeated_passages.slices(texts["text"]))
+    crowded = np.unique(repeated_passages._windows(part, repeated_passages._eights(part.data))[3].astype(np.int64))
+    rows = pa.Table.from_batches(repeated_passages._suffixes(crowded, 0, 1)([texts])).to_pylist()
+    settled = [r for r in rows if r["suffix"] is None]
+    assert sorted(r["doc_id"] for r in settled) == sorted([2, 3] * len(crowded))
+    starts = [(r["doc_id"], r["place"] - i) for r in settled for i in range(35) if r["windows"] >> i & 1]
+    assert sorted(starts) == [(doc, i) for doc in (2, 3) for i in range(len(text) - LENGTH + 1)]

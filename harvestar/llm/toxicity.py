@@ -6,8 +6,9 @@ the noisy-or of its sentences: the chance that at least one of them is toxic. Fi
 document score to the labels teaches the sentence scores, which then point at the offending
 sentences.
 
-The fit uses a bounded sample of labelled documents (``SAMPLE_PER_LABEL`` of each label),
-sent to the driver as hashed words. Scoring reads every document once, without a shuffle.
+The fit uses a bounded sample of labelled documents (``SAMPLE_PER_LABEL`` of each label). Spark
+finds the telling words among all words of the sample, and the driver gets only the places of these
+few. Scoring reads every document once, without a shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harvestar.llm.components import stored
 from harvestar.llm.words import NOT_ALPHANUMERIC, Slice, byte_values, slices, words
 from harvestar.sources.tables import read_table
 
@@ -102,50 +104,69 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER
         part = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
         picked = part if picked is None else picked.union(part)
     # At most 2 * per_label ids, so the broadcast has a fixed bound.
-    sample = (docs.select("doc_id", "text").where(F.col("text").isNotNull())
-              .join(F.broadcast(picked), "doc_id").select("toxic", "text")
-              .mapInArrow(_training_rows, "toxic int, words array<bigint>, firsts array<int>")
-              .toArrow())
-    return _fit(sample)
-
-
-def _telling(word: np.ndarray, of_doc: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Marks the words found in clearly more toxic documents than their number of documents
+    sample = stored(docs.select("doc_id", "text").where(F.col("text").isNotNull())
+                    .join(F.broadcast(picked), "doc_id").select("toxic", "text")
+                    .mapInArrow(_training_rows, "toxic int, words array<bigint>, firsts array<int>")
+                    .where(F.size("firsts") > 0).withColumn("at", F.monotonically_increasing_id()), "toxicity-sample")
+    telling = _telling(sample)
+    if not len(telling):
+        return ToxicityModel(telling, np.zeros(0))
+    places = sample.mapInArrow(_places(telling), "at bigint, toxic int, sentences int, sentence array<int>, word array<int>")
+    return _fit(telling, places.toArrow().sort_by("at"))
+
+
+def _telling(sample: DataFrame) -> np.ndarray:
+    """Hashes, in order, of the words found in clearly more toxic documents than their number of documents
     explains: by ``SIGNIFICANCE`` standard deviations, and by a quarter of what the best word
-    reaches."""
-    pairs = np.unique(word * len(toxic) + of_doc)
-    word, doc = pairs // len(toxic), pairs % len(toxic)
-    expected = np.bincount(word) * toxic.mean()
-    excess = (np.bincount(word, toxic[doc]) - expected) / np.sqrt(expected + 1)
-    return excess > max(SIGNIFICANCE, excess.max() / 4)
-
-
-def _fit(sample: pa.Table, steps: int = 600, rate: float = 0.5, shrink: float = 1e-5) -> ToxicityModel:
-    nothing = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0))
-    sample = sample.filter(pa.array([len(x) > 0 for x in sample["firsts"]], pa.bool_()))
-    toxic = sample["toxic"].to_numpy() == 1
-    if not toxic.any() or toxic.all():
-        return nothing
-    hashes, firsts = (sample[name].combine_chunks() for name in ("words", "firsts"))
-    word_counts = hashes.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    sentence_counts = firsts.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    first_words = firsts.flatten().to_numpy() + np.repeat(np.cumsum(word_counts) - word_counts, sentence_counts)
-    of_word = np.repeat(np.arange(len(first_words)), np.diff(np.append(first_words, word_counts.sum())))
-    known, word = np.unique(hashes.flatten().to_numpy().view(np.uint64), return_inverse=True)
-    telling = _telling(word, np.repeat(np.arange(len(toxic)), word_counts), toxic)
-    if not telling.any():
-        return nothing
-    of_word, local = of_word[telling[word]], (np.cumsum(telling) - 1)[word[telling[word]]]
+    reaches. None without any toxic or any clean document."""
+    count, toxic = sample.agg(F.count("toxic"), F.sum("toxic")).first()
+    if not toxic or toxic == count:
+        return np.zeros(0, np.uint64)
+    expected = F.col("docs") * F.lit(toxic / count)
+    excess = stored(sample.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
+                    .groupBy("word").agg(F.count("toxic").alias("docs"), F.sum("toxic").alias("toxic"))
+                    .select("word", ((F.col("toxic") - expected) / F.sqrt(expected + 1)).alias("excess")), "toxicity-words")
+    least = max(SIGNIFICANCE, excess.agg(F.max("excess")).first()[0] / 4)
+    found = excess.where(F.col("excess") > least).select("word").toArrow()["word"]
+    return np.sort(found.to_numpy().view(np.uint64))
+
+
+def _places(telling: np.ndarray):
+    """Task function: each document's number of sentences, and the sentence and number of each telling word."""
+    def run(batches):
+        for batch in batches:
+            sentences, sentence, word = [], [], []
+            for hashes, firsts in zip(batch["words"], batch["firsts"]):
+                hashes, firsts = hashes.values.to_numpy().view(np.uint64), firsts.values.to_numpy()
+                number = np.minimum(np.searchsorted(telling, hashes), len(telling) - 1)
+                at = np.flatnonzero(telling[number] == hashes)
+                sentences.append(len(firsts))
+                sentence.append((np.searchsorted(firsts, at, "right") - 1).astype(np.int32))
+                word.append(number[at].astype(np.int32))
+            whole = pa.list_(pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch["at"], batch["toxic"], pa.array(sentences, pa.int32()), pa.array(sentence, whole), pa.array(word, whole)],
+                ["at", "toxic", "sentences", "sentence", "word"])
+    return run
+
+
+def _fit(telling: np.ndarray, places: pa.Table, steps: int = 600, rate: float = 0.5, shrink: float = 1e-5) -> ToxicityModel:
+    """Weights of the telling words, from their places in the sample's sentences."""
+    toxic = places["toxic"].to_numpy() == 1
+    sentence_counts = places["sentences"].to_numpy().astype(np.int64)
+    sentence, local = (places[name].combine_chunks() for name in ("sentence", "word"))
     starts = np.cumsum(sentence_counts) - sentence_counts
+    of_word = sentence.flatten().to_numpy() + np.repeat(starts, sentence.value_lengths().to_numpy())
+    local = local.flatten().to_numpy()
     # Both labels weigh the same, whatever their share of the sample.
     weight = np.where(toxic, 0.5 / toxic.sum(), 0.5 / (~toxic).sum())
-    w = speed = np.zeros(telling.sum())
+    w = speed = np.zeros(len(telling))
     unit = 0.0
     # Gradient steps with momentum on the noisy-or likelihood. Once some words explain the
     # toxic documents, the pull on the others vanishes. A single document's pull is limited, as
     # some labels are wrong.
     for _ in range(steps):
-        z = np.clip(_BIAS + np.bincount(of_word, w[local], len(first_words)), -30, 30)
+        z = np.clip(_BIAS + np.bincount(of_word, w[local], sentence_counts.sum()), -30, 30)
         evidence = np.add.reduceat(_evidence(z), starts)
         pull = weight * np.where(toxic, -1 / np.expm1(np.clip(evidence, 0.4, 30)), 1.0)
         by_sentence = np.repeat(pull, sentence_counts) / (1 + np.exp(-z))
@@ -153,7 +174,7 @@ def _fit(sample: pa.Table, steps: int = 600, rate: float = 0.5, shrink: float =
         unit = unit or np.abs(slope).max()
         speed = 0.9 * speed - 0.1 * rate * slope / unit
         w = np.maximum(w + speed, 0)
-    return ToxicityModel(known[telling], w)
+    return ToxicityModel(telling, w)
 
 
 _SCORED = pa.struct([("score", pa.float64()), ("sentences", pa.list_(pa.struct(

@@ -6,6 +6,7 @@ from corpus_pipeline import drop_toxic, drop_unknown_language, encode, keep_one_
 from llm_data import words
 from pyspark.sql import functions as F
 
+from harvestar.llm import toxicity
 from harvestar.llm.chat import format_chats, read_chats
 from harvestar.llm.language_id import fit_languages, identify_language
 from harvestar.llm.licenses import find_licenses
@@ -231,3 +232,14 @@ def test_pipeline_keeps_columns_and_encodes_each_document_once(spark, odd_docume
     tokens = encode(spark, repeated, folder)
     assert tokens.count() == repeated.count()
     assert {r.n_tokens == len(r.ids) for r in tokens.collect()} == {True}
+
+
+def test_toxicity_fit_sends_only_telling_words_to_the_driver(spark, monkeypatch):
+    # "grubble" stands for an insult.
+    rows = [(i, " ".join(words(i, 300)) + ". grubble." * (i % 2), i % 2) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    sent, fit = [], toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda *given: sent.append(given[-1]) or fit(*given))
+    model = fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert len(model.words) == 1 and sent[0].num_rows == 40
+    assert sum(column.nbytes for column in sent[0].columns) < 40 * 50

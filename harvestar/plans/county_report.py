@@ -1,12 +1,12 @@
 """The county crop report as a stored table, kept up to date delivery by delivery.
 
-The table has one part for each delivery of census rows and state. A census delivery writes its own
-parts. A delivery of geocoder replies rewrites those parts that hold a county whose coordinates it
-changes. All others stay as they are.
+Every delivery writes parts of its own and leaves all others as they are. A census delivery writes
+its rows. A delivery of geocoder replies writes the rows of the counties whose coordinates it changes
+once more. The rows that these replace stay in their parts, and readers leave them out, as each county
+names the delivery that moved it last. So a delivery writes no more than it changes.
 
 Deliveries are numbered, and a log has a row for each that was finished. One that was stopped is
-repeated. As parts can't be read while they are replaced, their new rows are stored first, and a
-repeated delivery goes on from those.
+repeated and writes the same parts again; until then, readers see the report without it.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from harvestar.plans import census, geocode
 from harvestar.sources.store import TableStore
 from harvestar.sources.tables import read_table, with_source_row_id
 
-REPORT, CHANGES, COUNTIES, LOG = "county_report", "county_report_changes", "county_places", "county_report_log"
+REPORT, COUNTIES, LOG = "county_report", "county_places", "county_report_log"
 COUNTY = ["state_fips_code", "county_code"]
-PART = ["load", "state_fips_code"]
+PART = ["load", "placed"]  # the steps that added the rows and that wrote their coordinates
 # places is the step that wrote the counties' current coordinates.
 LOG_SCHEMA = "delivery STRING, added BIGINT, changed BIGINT, amount DOUBLE, places INT, step INT"
 
@@ -39,7 +39,7 @@ class CountyReport:
         if not self.log:
             place = geocode.county_locations(counties, states).select(*COUNTY, "place")
             self._store_places(counties.select(*geocode.COUNTY_COLUMNS).join(place, COUNTY, "left").withColumns(
-                {"answered_at": F.lit(None).cast("timestamp_ntz"), "moved": F.lit(False)}), 0)
+                {"answered_at": F.lit(None).cast("timestamp_ntz"), "moved_in": F.lit(0)}), 0)
 
     def _store_places(self, counties: DataFrame, step: int) -> None:
         self.store.append(counties, COUNTIES, partition=f"step={step}")
@@ -68,42 +68,36 @@ class CountyReport:
         counties = self._counties(self.places)
         facts = census.crop_totals_from_rows(census.kept_rows(dump, census.COUNTY, counties), self.industries, census.COUNTY,
                                              self.states, counties, keep=COUNTY)
-        self.store.replace_parts(facts.withColumn("load", F.lit(step)), REPORT, PART)
-        if not self.store.exists(REPORT):  # no fact so far
-            return 0, None
+        self.store.append(facts.hint("rebalance"), REPORT, partition=f"load={step}/placed={self.places}")
         return tuple(self.store.read(REPORT).where(F.col("load") == step).agg(F.count(F.lit(1)), F.sum("value")).first())
 
+    def _current(self, step: int) -> DataFrame:
+        """The stored rows of deliveries up to ``step`` that have their county's present coordinates."""
+        moved = self._counties(self.places).where("moved_in > 0").select(*[F.col(c).alias(f"_{c}") for c in COUNTY], "moved_in")
+        rows = self.store.read(REPORT).where((F.col("load") <= step) & (F.col("placed") <= self.places))
+        replaced = [F.col(c) == F.col(f"_{c}") for c in COUNTY] + [F.col("placed") < F.col("moved_in")]
+        return rows.join(sized_broadcast(moved), replaced, "left_anti")
+
     def _locate(self, step: int, replies: DataFrame) -> int:
         """Sets the coordinates of places with a later reply than before; returns the changed report rows."""
-        stored = f"{CHANGES}@{step}"
-        if not self.store.is_done(stored):
-            later = geocode.chosen_replies(replies).select("place", F.struct("latitude", "longitude").alias("_now"), "requested_at")
-            is_later = F.col("requested_at").isNotNull() & (F.col("answered_at").isNull() | (F.col("requested_at") > F.col("answered_at")))
-            old = F.struct("latitude", "longitude")
-            new = F.when(is_later, F.col("_now")).otherwise(old)
-            self._store_places(self._counties(self.places).join(later, "place", "left").select(
-                *COUNTY, "county_description", new["latitude"].alias("latitude"), new["longitude"].alias("longitude"), "place",
-                F.when(is_later, F.col("requested_at")).otherwise(F.col("answered_at")).alias("answered_at"),
-                (~old.eqNullSafe(new)).alias("moved")), step)
-            moved = self._counties(step).where("moved").select(*COUNTY, F.struct("latitude", "longitude").alias("_now"))
-            states = [r[0] for r in moved.select("state_fips_code").distinct().collect()]  # at most all states
-            if not states or not self.store.exists(REPORT):
-                return 0
-            report = self.store.read(REPORT).where(F.col("state_fips_code").isin(states))
-            moved = sized_broadcast(moved)
-            parts = report.join(moved, COUNTY, "left_semi").select(*PART).distinct()
-            rows = report.join(sized_broadcast(parts), PART, "left_semi").join(moved, COUNTY, "left")
-            is_moved = F.col("_now").isNotNull()
-            self.store.replace(rows.select(
-                *[F.when(is_moved, F.col("_now")[c]).otherwise(F.col(c)).alias(c) if c in ("latitude", "longitude") else F.col(c)
-                  for c in report.columns], is_moved.alias("_moved")), CHANGES, done_step=stored)
-        rows = self.store.read(CHANGES)
-        self.store.replace_parts(rows.drop("_moved"), REPORT, PART)
-        return rows.where("_moved").count()
+        later = geocode.chosen_replies(replies).select("place", F.struct("latitude", "longitude").alias("_now"), "requested_at")
+        is_later = F.col("requested_at").isNotNull() & (F.col("answered_at").isNull() | (F.col("requested_at") > F.col("answered_at")))
+        old = F.struct("latitude", "longitude")
+        new = F.when(is_later, F.col("_now")).otherwise(old)
+        self._store_places(self._counties(self.places).join(later, "place", "left").select(
+            *COUNTY, "county_description", new["latitude"].alias("latitude"), new["longitude"].alias("longitude"), "place",
+            F.when(is_later, F.col("requested_at")).otherwise(F.col("answered_at")).alias("answered_at"),
+            F.when(old.eqNullSafe(new), F.col("moved_in")).otherwise(step).alias("moved_in")), step)
+        moved = self._counties(step).where(F.col("moved_in") == step).select(*COUNTY, "latitude", "longitude")
+        if moved.isEmpty() or not self.store.exists(REPORT):
+            return 0
+        rows = self._current(step).drop("latitude", "longitude", "placed").join(sized_broadcast(moved), COUNTY)
+        self.store.replace_parts(rows.withColumn("placed", F.lit(step)), REPORT, PART)
+        return self.store.read(REPORT).where(F.col("placed") == step).count()
 
     def rows(self) -> DataFrame:
         """The report, in the columns of the county crop totals view."""
-        return self.store.read(REPORT).drop("load", *COUNTY)
+        return self._current(max(self.log, default=0)).drop(*PART, *COUNTY)
 
     def history(self) -> DataFrame:
         """What each delivery added and changed, and the report's rows and sum after it."""

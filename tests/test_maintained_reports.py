@@ -54,6 +54,21 @@ def test_county_report_equals_a_rebuild_after_each_delivery(spark, small):
     assert log.added == log.changed == 0
 
 
+def test_replies_write_only_the_rows_they_change(spark, small):
+    read = lambda name: read_table(spark, small, name)
+    store = TableStore.fresh(spark, "test-county-report-parts")
+    report = county_report.CountyReport(store, read("state_codes"), read("county_codes"), census.load_industry_codes(read("industry_sheet")))
+    report.deliver(1, "facts", dump=with_source_row_id(read("census_dump")))
+    facts = set(store.read(county_report.REPORT).inputFiles())
+    report.deliver(2, "replies", replies=read("geocode_replies"))
+    log = report.history().orderBy("step").collect()
+    stored = store.read(county_report.REPORT)
+    assert 0 < log[1].changed < log[0].added
+    assert facts <= set(stored.inputFiles())
+    assert stored.count() == log[0].added + log[1].changed
+    assert report.rows().count() == log[0].added
+
+
 def test_months_restate_the_yearly_report(spark, small):
     history, batches = read_table(spark, small, "oil_history"), read_table(spark, small, "oil_batches")
     log = price_restatements.price_report_restatements(spark, small).collect()

@@ -31,6 +31,7 @@ LANDMARKS_PER_LANGUAGE = 80
 _BITS = 14
 _SIZES = (1, 2, 3, 4)
 _ROWS = 256
+_WINDOW = 1 << 16  # bytes whose n-grams are hashed at once
 _STEPS = 10_000  # the floor is a multiple of 1 / _STEPS
 
 # Upper case counts as lower case; digits, punctuation and white space all count as a blank.
@@ -51,25 +52,24 @@ class LanguageModel(NamedTuple):
 def _presence(texts: pa.Array):
     """Blocks of (first row, matrix of texts by n-gram places with 1 where present)."""
     for part in slices(texts):
-        codes = _FOLDED[part.data]
-        count = len(part.offsets) - 1
-        row = np.repeat(np.arange(count), np.diff(part.offsets))
-        places = []
-        for size in _SIZES:
-            length = max(0, len(codes) - size + 1)
-            rolled = np.full(length, size * 0x01000193, np.uint32)
-            for k in range(size):
-                rolled = (rolled ^ codes[k:k + length]) * np.uint32(0x9E3779B1)
-                rolled ^= rolled >> np.uint32(15)
-            # An n-gram that runs on into the next text belongs to neither.
-            whole = row[:length] == row[size - 1:]
-            places.append((row[:length][whole], (rolled[whole] >> np.uint32(32 - _BITS)).astype(np.int64)))
-        for first in range(0, count, _ROWS):
-            last = min(count, first + _ROWS)
-            block = np.zeros((last - first, 1 << _BITS), np.float32)
-            for rows, at in places:
-                a, b = np.searchsorted(rows, (first, last))
-                block[rows[a:b] - first, at[a:b]] = 1
+        for first in range(0, len(part.offsets) - 1, _ROWS):
+            ends = part.offsets[first:first + _ROWS + 1]
+            count = len(ends) - 1
+            block = np.zeros((count, 1 << _BITS), np.float32)
+            # A window at a time, so that memory doesn't grow with the texts.
+            for start in range(int(ends[0]), int(ends[-1]), _WINDOW):
+                end = min(start + _WINDOW + max(_SIZES) - 1, int(ends[-1]))
+                codes = _FOLDED[part.data[start:end]]
+                row = np.repeat(np.arange(count), np.diff(np.clip(ends, start, end)))
+                for size in _SIZES:
+                    length = max(0, len(codes) - size + 1)
+                    rolled = np.full(length, size * 0x01000193, np.uint32)
+                    for k in range(size):
+                        rolled = (rolled ^ codes[k:k + length]) * np.uint32(0x9E3779B1)
+                        rolled ^= rolled >> np.uint32(15)
+                    # An n-gram that runs on into the next text belongs to neither.
+                    whole = row[:length] == row[size - 1:]
+                    block[row[:length][whole], rolled[whole] >> np.uint32(32 - _BITS)] = 1
             yield part.first + first, block
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 from corpus_pipeline import drop_toxic, drop_unknown_language, encode, keep_one_of_each_group, mix_sources
 from llm_data import words
 from pyspark.sql import functions as F
 
 from harvestar.llm import toxicity
 from harvestar.llm.chat import format_chats, read_chats
-from harvestar.llm.language_id import fit_languages, identify_language
+from harvestar.llm.language_id import _presence, fit_languages, identify_language
 from harvestar.llm.licenses import find_licenses
 from harvestar.llm.mixing import mix_documents, schedule
 from harvestar.llm.quality import judge_quality
@@ -162,6 +165,16 @@ def test_languages_held_out(spark):
     assert {r.lang_pred for r in identify_language(docs, fit_languages(docs.limit(0))).collect()} == {"und"}
 
 
+def test_language_features_take_little_memory():
+    texts = pa.array(["some words of a text " * 150] * 300)
+    tracemalloc.start()
+    rows = sum(len(block) for _, block in _presence(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 300
+    assert peak < 50e6  # two blocks of 256 texts take 34 MB
+
+
 def test_every_labelled_text_counts_for_its_language(spark):
     # Invented words; the texts of two languages differ in one word. Two more words in any single text
     # change what is learned.

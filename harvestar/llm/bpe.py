@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from harvestar.llm.components import broadcast_if_small, stored
 from harvestar.llm.pieces import PieceCodec, codec
-from harvestar.llm.words import byte_values, slices
+from harvestar.llm.words import byte_values, slices, small_batches
 from harvestar.sources.tables import read_table
 
 SHORTEST, LONGEST = 128, 8192
@@ -110,13 +110,13 @@ def shared_chunks(texts: DataFrame, path: str) -> DataFrame:
     wanted = stored(shared.groupBy("_doc", "_hash").agg(F.collect_set("chunk").alias("wanted")), "first-holders")
 
     def encoded(batches):
-        pieces = codec(path)
-        for batch in batches:
+        pieces, schema = codec(path), pa.schema([("chunk", pa.binary()), *((name, pa.string()) for name in Chunk._fields)])
+        for batch in small_batches(batches):
             found = []
             for (_, own), wanted in zip(chunk_texts(batch["text"]), batch["wanted"].to_pylist()):
                 own = {_digest(c): c for c in own}
                 found += [{"chunk": d, **encode_chunk(pieces, own[d])._asdict()} for d in wanted]
-            yield pa.RecordBatch.from_pylist(found, pa.schema([("chunk", pa.binary()), *((name, pa.string()) for name in Chunk._fields)]))
+            yield pa.RecordBatch.from_pylist(found, schema)
 
     keys = ["_doc", "_hash"]
     results = stored(texts.join(broadcast_if_small(wanted.select(keys)), keys, "left_semi").dropDuplicates(keys).join(wanted, keys)
@@ -125,6 +125,15 @@ def shared_chunks(texts: DataFrame, path: str) -> DataFrame:
                   .agg(F.collect_list(F.struct("chunk", *Chunk._fields)).alias("chunks")), "known-chunks")
 
 
+def _strings(data: bytearray, ends: list[int]) -> pa.Array:
+    return pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(data))
+
+
+def _int_lists(data: bytearray, ends: list[int]) -> pa.Array:
+    values = pa.Array.from_buffers(pa.int32(), len(data) // 4, [None, pa.py_buffer(data)])
+    return pa.ListArray.from_arrays(pa.array([end // 4 for end in ends], pa.int32()), values)
+
+
 def encode_documents(docs: DataFrame, path: str, digests: bool = False) -> DataFrame:
     """Adds ``tokens`` to every row of ``docs`` (doc_id, text): a struct of n_tokens, ids (array)
     and decoded (text), exactly as the tokenizer of the file ``path`` gives them for the whole
@@ -139,15 +148,19 @@ def encode_documents(docs: DataFrame, path: str, digests: bool = False) -> DataF
 
     @F.arrow_udf(f"struct<n_tokens: bigint, {second}: {'string' if digests else 'array<int>'}, {third}: string>")
     def tokens(texts: pa.Array, known: pa.Array) -> pa.Array:
-        pieces, counts, ids, decoded = codec(path), [], [], []
+        pieces, counts = codec(path), []
+        # Arrow takes these two as they are, so that a batch's results are in memory once.
+        ids, decoded, id_ends, decoded_ends = bytearray(), bytearray(), [0], [0]
         for row, chunks in chunk_texts(texts):
             ready = {c.pop("chunk"): Chunk(**c) for c in known[row].as_py() or ()}
             x, text = encode_chunks(pieces, chunks, ready)
             counts.append(x.count(" ") + 1 if x else 0)
-            ids.append(sha256(x.encode()).hexdigest() if digests else np.array(x.split(), np.int32))
-            decoded.append(sha256(text.encode()).hexdigest() if digests else text)
+            ids += sha256(x.encode()).hexdigest().encode() if digests else np.array(x.split(), np.int32).tobytes()
+            decoded += sha256(text.encode()).hexdigest().encode() if digests else text.encode()
+            id_ends.append(len(ids))
+            decoded_ends.append(len(decoded))
         return pa.StructArray.from_arrays(
-            [pa.array(counts, pa.int64()), pa.array(ids, pa.string() if digests else pa.list_(pa.int32())), pa.array(decoded, pa.string())],
+            [pa.array(counts, pa.int64()), _strings(ids, id_ends) if digests else _int_lists(ids, id_ends), _strings(decoded, decoded_ends)],
             ["n_tokens", second, third])
 
     # Documents without shared chunks stay where they are.

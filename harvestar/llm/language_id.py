@@ -100,14 +100,12 @@ def fit_languages(docs: DataFrame, landmarks: int = LANDMARKS_PER_LANGUAGE, ridg
     languages = sorted(counts)
     folded = _landmarks(known, {lang: landmarks / n for lang, n in counts.items()})
     # Copies of a text fall on the same side, as those of learned texts tell nothing about new ones.
-    copy = F.xxhash64("text")
-    held_out = F.lit(False) if below_floor is None else F.pmod(copy, F.lit(4)) == 3
+    held_out = F.lit(False) if below_floor is None else F.pmod(F.xxhash64("text"), F.lit(4)) == 3
     sums = _sums(known.select("text", "lang", held_out.alias("held_out")), folded, counts)
     model = _solved(languages, folded, sum(sums.values()), ridge)
     if below_floor is None or True not in sums or False not in sums:
         return model
-    scored = identify_language(known.where(held_out), _solved(languages, folded, sums[False], ridge)).where(F.col("lang_pred") != UNDETERMINED)
-    steps = (scored.groupBy(copy).agg(F.max("lang_score").alias("score"))
+    steps = (_best_scores(known.where(held_out), _solved(languages, folded, sums[False], ridge))
              .groupBy(F.floor(F.col("score") * _STEPS).alias("step")).count().orderBy("step").collect())  # at most _STEPS + 1 rows
     if not steps:
         return model
@@ -208,6 +206,13 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             .withColumn("lang_score", F.when(lettered, F.col("lang_score.score")).otherwise(0.0)))
 
 
+def _best_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """One ``score`` for each distinct text that is in a language."""
+    # A filter on the prediction would score every text twice, in two Python workers at once.
+    score = F.when(F.col("lang_pred") != UNDETERMINED, F.col("lang_score"))
+    return identify_language(docs, model).groupBy(F.xxhash64("text")).agg(F.max(score).alias("score")).where("score is not null")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from three quarters of them; the rest
     (``held_out``) measures the accuracy."""

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from harvestar.llm.components import broadcast_if_small, connected_components, stored
-from harvestar.llm.words import WHITE_SPACE, byte_values, mixed, slices, words
+from harvestar.llm.words import WHITE_SPACE, byte_values, mixed, slices, small_batches, words
 from harvestar.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -88,7 +88,7 @@ def _summaries(batches):
 def _prefixes(batches):
     """Rows of (shingle, class) for the first shingles of each class that the task meets."""
     seen: set[int] = set()
-    for batch in batches:
+    for batch in small_batches(batches):
         shingles, classes = [], []
         for _, found in shingle_sets(batch["text"]):
             signature = _signature(found)
@@ -102,7 +102,7 @@ def _prefixes(batches):
 
 
 def _sets(batches):
-    for batch in batches:
+    for batch in small_batches(batches):
         found = [shingles for _, shingles in shingle_sets(batch["text"])]
         yield pa.RecordBatch.from_arrays(
             [pa.array([_signature(x) for x in found], pa.int64()), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))],

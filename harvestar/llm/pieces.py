@@ -23,9 +23,9 @@ _plain = re.compile(r"[ \n]?([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?]*)").fullmatch
 # Python's split() also cuts at these, which are no white space to a tokenizer.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
-# Pieces that a task remembers, about 100 MB; beyond that it starts over. Longer pieces, such as whole
-# sentences in scripts without spaces, seldom come again and are not kept.
-REMEMBERED = 300_000
+# A task remembers the last pieces and those before them, at most this many each, in about 65 MB. Longer
+# pieces, such as whole sentences in scripts without spaces, seldom come again and are not kept.
+REMEMBERED = 100_000
 LONGEST_REMEMBERED = 64
 
 
@@ -55,22 +55,26 @@ class PieceCodec(dict):
         bare = [t.id for t in self.tokenizer.model.tokenize("tokenizer")]
         self.bare_words = all(self.tokenizer.encode(x, add_special_tokens=False).ids == bare for x in (" Tokenizer", "\ntokenizer"))
         self.words: dict[str, tuple[str, str]] = {}
+        self.before: dict[str, tuple[str, str]] = {}
 
     def __missing__(self, piece: str) -> tuple[str, str]:
         if len(self) >= REMEMBERED:
+            self.before = dict(self)
             self.clear()
             self.words.clear()
-        plain = self.bare_words and _plain(piece)
-        if plain:
-            (ids, text), (more, end) = self._word(plain[1].lower()), self._word(plain[2])
-            found = (f"{ids} {more}", f"{text}{self.between}{end}") if more else (ids, text)
-        else:
-            encoded = self.tokenizer.encode(piece, add_special_tokens=False).ids
-            found = " ".join(map(str, encoded)), self.tokenizer.decode(encoded, skip_special_tokens=False)
+        found = self.before.get(piece) or self._encoded(piece)
         if len(piece) <= LONGEST_REMEMBERED:
             self[piece] = found
         return found
 
+    def _encoded(self, piece: str) -> tuple[str, str]:
+        plain = self.bare_words and _plain(piece)
+        if plain:
+            (ids, text), (more, end) = self._word(plain[1].lower()), self._word(plain[2])
+            return (f"{ids} {more}", f"{text}{self.between}{end}") if more else (ids, text)
+        encoded = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return " ".join(map(str, encoded)), self.tokenizer.decode(encoded, skip_special_tokens=False)
+
     def _word(self, word: str) -> tuple[str, str]:
         found = self.words.get(word)
         if found is None:

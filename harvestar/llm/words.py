@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+ROWS_AT_ONCE = 500
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: list[np.ndarray] = []
 
@@ -75,6 +76,14 @@ def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterat
         at = to
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The batches of a task in parts of at most ``rows`` rows. A task that returns much for each
+    text then holds the results of one part, and so does Spark when it reads them."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     if not _POWERS or len(_POWERS[0]) < count:
         grown = max(count, SLICE_BYTES + 1)

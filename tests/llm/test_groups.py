@@ -6,12 +6,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from llm_data import by_id
 
 from harvestar.llm import near_duplicates
 from harvestar.llm.components import connected_components
 from harvestar.llm.embeddings import link_vectors
-from harvestar.llm.near_duplicates import group_near_duplicates
+from harvestar.llm.near_duplicates import _sets, group_near_duplicates
+from harvestar.llm.words import ROWS_AT_ONCE
 
 
 def _roots(count, links):
@@ -89,3 +91,10 @@ def test_vector_groups(spark):
     frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")
     assert by_id(link_vectors(frame).collect()) == by_id(want)
     assert link_vectors(frame.limit(0)).count() == 0
+
+
+def test_tasks_return_shingles_in_small_parts():
+    batch = pa.RecordBatch.from_pydict({"text": ["some words of a text that many hold"] * 3000})
+    parts = list(_sets([batch]))
+    assert sum(p.num_rows for p in parts) == 3000
+    assert max(p.num_rows for p in parts) <= ROWS_AT_ONCE

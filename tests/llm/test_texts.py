@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 from corpus_pipeline import drop_toxic, drop_unknown_language, encode, keep_one_of_each_group, mix_sources
 from llm_data import words
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from harvestar.llm import toxicity
 from harvestar.llm.chat import format_chats, read_chats
-from harvestar.llm.language_id import _presence, fit_languages, identify_language
+from harvestar.llm.language_id import LanguageModel, _best_scores, _presence, fit_languages, identify_language
 from harvestar.llm.licenses import find_licenses
 from harvestar.llm.mixing import mix_documents, schedule
 from harvestar.llm.quality import judge_quality
@@ -175,6 +176,13 @@ def test_language_features_take_little_memory():
     assert peak < 50e6  # two blocks of 256 texts take 34 MB
 
 
+def test_texts_are_scored_once_for_the_floor(spark):
+    docs = spark.createDataFrame([(1, "ab cd"), (2, "ab cd"), (3, "12"), (4, None)], "doc_id bigint, text string")
+    scores = _best_scores(docs, LanguageModel(["one"], np.ones((1 << 14, 1), np.float32)))
+    assert scores._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.score for r in scores.select("score").collect()] == [1.0]
+
+
 def test_every_labelled_text_counts_for_its_language(spark):
     # Invented words; the texts of two languages differ in one word. Two more words in any single text
     # change what is learned.

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 
 import pytest
 from llm_data import by_id
 from tokenizers import Tokenizer
 
 from harvestar.llm.bpe import encode_documents
+from harvestar.llm.pieces import PieceCodec
 from harvestar.llm.token_counts import count_tokens
 
 
@@ -39,3 +41,13 @@ def test_no_documents(odd_documents):
     none = odd_documents.limit(0)
     assert encode_documents(none, _path("word_bpe_49k.json")).count() == 0
     assert count_tokens(none, _path("byte_bpe_50k.json")).count() == 0
+
+
+def test_remembered_pieces_take_little_memory():
+    pieces = PieceCodec(_path("word_bpe_49k.json"))
+    tracemalloc.start()
+    for i in range(300_000):
+        pieces[f"{i:06d}".translate(str.maketrans("0123456789", "abcdefghij"))]  # invented words
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6  # all of them would take 109 MB
